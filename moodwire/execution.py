@@ -25,12 +25,19 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+    """Give a table that is read by few tasks one partition per core, ahead of heavy row work.
+
+    A few compressed megabytes can hold seconds of parsing. Any table that already keeps half
+    of the cores busy is returned as it is, so large inputs are never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for a block. Its lineage stays, so blocks of a lost executor are recomputed."""
-    if df.storageLevel.useMemory or df.storageLevel.useDisk:
-        yield df
-        return
     df.persist()
     try:
         yield df

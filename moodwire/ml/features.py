@@ -96,6 +96,21 @@ class TermStatistics:
         return scale_terms(df, buckets, self.idf[buckets], "features")
 
 
+@dataclass(frozen=True, eq=False)
+class TrainingSet:
+    """Examples with their statistics, which are counted once however many models are fitted.
+
+    Logistic regression and the forest read the examples again, so store them first.
+    """
+
+    examples: DataFrame
+    statistics: TermStatistics
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> "TrainingSet":
+        return cls(examples, term_statistics(examples))
+
+
 def term_statistics(examples: DataFrame) -> TermStatistics:
     """Count the terms of all `examples`."""
     return fold_statistics(examples.withColumn("fold", F.lit(0)), folds=1)[0]

@@ -10,25 +10,41 @@ if they pass its test and to ``2n`` if not.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.ml.features import TermStatistics
+from moodwire.ml.features import TrainingSet
 from moodwire.ml.models import Classifier, SentimentModel
 from moodwire.ml.splits import SEED, uniform
 
 # The most pairs of a node and a bucket that one level may try. They are broadcast.
-MAX_TRIALS_PER_LEVEL = 4_000_000
+MAX_TRIALS_PER_LEVEL = 5_000_000
 
 _NO_SPLIT = -1
+
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(n) for n in range(12)))
 
+_TEST = pa.struct({"bucket": pa.int32(), "min_count": pa.float64(), "passed": pa.bool_()})
+_NODE_SCHEMA = pa.schema(
+    {
+        "node": pa.int32(),
+        "forest": pa.int32(),
+        "tree": pa.int32(),
+        "path": pa.list_(_TEST),
+        "node_rows": pa.int64(),
+        "node_positives": pa.int64(),
+        "buckets": pa.list_(pa.int32()),
+    }
+)
+
 
 @dataclass(frozen=True, eq=False)
 class ForestModel(SentimentModel):
@@ -69,24 +85,24 @@ class ForestModel(SentimentModel):
 
 @dataclass(frozen=True)
 class _Node:
-    """A node, the tests on the way to it, and the bootstrap rows that it holds."""
+    """A node, the bootstrap rows that it holds, and the tests on the way to it."""
 
+    forest: int
     tree: int
-    number: int
-    path: tuple[dict, ...]
     rows: int
     positives: int
-
-    def children(self, split: Row) -> list["_Node"]:
-        sizes = {
-            False: (self.rows - split.rows, self.positives - split.positives),
-            True: (split.rows, split.positives),
-        }
-        test = {"bucket": split.bucket, "min_count": split.min_count}
-        return [
-            _Node(self.tree, 2 * self.number + side, (*self.path, {**test, "passed": side}), *size)
-            for side, size in sizes.items()
-        ]
+    number: int = 1
+    path: tuple[dict, ...] = ()
+
+    def child(self, split: Row, passed: bool) -> "_Node":
+        test = {"bucket": split.bucket, "min_count": split.min_count, "passed": passed}
+        return replace(
+            self,
+            rows=split.rows if passed else self.rows - split.rows,
+            positives=split.positives if passed else self.positives - split.positives,
+            number=2 * self.number + passed,
+            path=(*self.path, test),
+        )
 
 
 @dataclass(frozen=True)
@@ -106,100 +122,108 @@ class RandomForest(Classifier):
     def name(self) -> str:
         return "RandomForestClassifier[]"
 
-    def fit(self, examples: DataFrame, statistics: TermStatistics) -> ForestModel:
-        features = statistics.weighted_buckets
-        tried = min(len(features), self.buckets_per_node or math.ceil(math.sqrt(len(features))))
-        if self.trees * 2 ** (self.max_depth - 1) * max(tried, 1) > MAX_TRIALS_PER_LEVEL:
+    def fit(self, training: TrainingSet) -> ForestModel:
+        return self._grow([training])[0]
+
+    @classmethod
+    def fit_grid(
+        cls, settings: Sequence["RandomForest"], training_sets: Sequence[TrainingSet]
+    ) -> list[list[ForestModel]]:
+        """The forests of all training sets grow in the same passes."""
+        return [setting._grow(training_sets) for setting in settings]
+
+    def _grow(self, training_sets: Sequence[TrainingSet]) -> list[ForestModel]:
+        features = [training.statistics.weighted_buckets for training in training_sets]
+        widest_level = self.trees * 2 ** (self.max_depth - 1)
+        if widest_level * sum(map(self._buckets_to_try, features)) > MAX_TRIALS_PER_LEVEL:
             raise ValueError("too many trials per level: use fewer trees, levels or buckets")
 
+        examples = reduce(DataFrame.union, map(_sparse_rows, training_sets, range(len(features))))
         shape = (self.trees, 2 ** (self.max_depth + 1))
-        model = ForestModel(np.full(shape, _NO_SPLIT), np.zeros(shape), np.full(shape, 0.5))
+        models = [
+            ForestModel(np.full(shape, _NO_SPLIT), np.zeros(shape), np.full(shape, 0.5))
+            for _ in training_sets
+        ]
         level = self._roots(examples)
         while level:
             for node in level:
-                model.positive_share[node.tree, node.number] = node.positives / node.rows
+                share = node.positives / node.rows
+                models[node.forest].positive_share[node.tree, node.number] = share
             mixed = [n for n in level if len(n.path) < self.max_depth and 0 < n.positives < n.rows]
             level = []
-            for split in self._best_splits(examples, mixed, features, tried):
+            for split in self._best_splits(examples, mixed, features):
                 node = mixed[split.node]
-                model.split_bucket[node.tree, node.number] = split.bucket
-                model.min_count[node.tree, node.number] = split.min_count
-                level += node.children(split)
-        return model
+                models[node.forest].split_bucket[node.tree, node.number] = split.bucket
+                models[node.forest].min_count[node.tree, node.number] = split.min_count
+                level += [node.child(split, passed=False), node.child(split, passed=True)]
+        return models
 
     def _roots(self, examples: DataFrame) -> list[_Node]:
-        tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1)))
-        sizes = self._sample_sizes(examples.withColumn("tree", tree), "tree").collect()
-        return [_Node(size.tree, 1, (), size.rows, size.positives) for size in sizes]
+        every_tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1)))
+        sizes = self._sample_sizes(examples.withColumn("tree", every_tree), "forest", "tree")
+        return [_Node(**size.asDict()) for size in sizes.collect()]
 
     def _best_splits(
-        self, examples: DataFrame, nodes: list[_Node], features: np.ndarray, tried: int
+        self, examples: DataFrame, nodes: list[_Node], features: list[np.ndarray]
     ) -> list[Row]:
-        """For each of `nodes` that a split makes purer, the best one and what passes it."""
-        if not nodes or not tried:
+        """For each of `nodes` that a split makes purer, the best one and the rows that pass it."""
+        if not nodes:
             return []
-        tf = F.unwrap_udt("tf")
-        terms = examples.select(
-            "draw", "label", F.map_from_arrays(tf["indices"], tf["values"]).alias("counts")
-        ).select("*", F.explode_outer("counts").alias("bucket", "min_count"))
-
-        matches = terms.join(F.broadcast(self._trials(examples, nodes, features, tried)), "bucket")
-        for step in range(len(nodes[0].path)):
-            test = F.col("path")[step]
-            passes = F.zeroifnull(F.try_element_at("counts", test["bucket"])) >= test["min_count"]
-            matches = matches.where(passes == test["passed"])
+        described = self._describe(examples.sparkSession, nodes, features)
+        trials = described.selectExpr("forest", "explode(buckets) AS bucket", "node")
+        matches = (
+            examples.selectExpr("*", "explode_outer(counts) AS (bucket, min_count)")
+            .join(F.broadcast(trials), ["forest", "bucket"])
+            .join(F.broadcast(described.drop("forest", "buckets")), "node")
+        )
+        # Tests beyond the end of a path are null. Keeping them gives all levels the same code.
+        for test in (f"get(path, {step})" for step in range(self.max_depth - 1)):
+            passes = f"zeroifnull(try_element_at(counts, {test}.bucket)) >= {test}.min_count"
+            matches = matches.where(f"({passes}) <=> {test}.passed")
 
         keys = ("node", "node_rows", "node_positives", "bucket", "min_count")
         return _purest_splits(self._sample_sizes(matches, *keys)).collect()
 
-    def _trials(
-        self, examples: DataFrame, nodes: list[_Node], features: np.ndarray, tried: int
+    def _describe(
+        self, spark: SparkSession, nodes: list[_Node], features: list[np.ndarray]
     ) -> DataFrame:
-        """One row per node and bucket that the node has drawn."""
-        described = [
-            {
-                "node": index,
-                "tree": node.tree,
-                "node_rows": node.rows,
-                "node_positives": node.positives,
-                "path": node.path,
-                "bucket": np.random.default_rng([self.seed, node.tree, node.number]).choice(
-                    features, tried, replace=False
-                ),
-            }
-            for index, node in enumerate(nodes)
+        """One row per node, with the random ``buckets`` that it may split on."""
+
+        def drawn_buckets(node: _Node) -> np.ndarray:
+            random = np.random.default_rng([self.seed, node.tree, node.number])
+            available = features[node.forest]
+            return random.choice(available, self._buckets_to_try(available), replace=False)
+
+        rows = [
+            (index, n.forest, n.tree, n.path, n.rows, n.positives, drawn_buckets(n))
+            for index, n in enumerate(nodes)
         ]
-        table = examples.sparkSession.createDataFrame(pa.Table.from_pylist(described, _TRIALS))
-        return table.withColumn("bucket", F.explode("bucket"))
+        return spark.createDataFrame(pa.table(list(zip(*rows)), schema=_NODE_SCHEMA))
+
+    def _buckets_to_try(self, available: np.ndarray) -> int:
+        return min(len(available), self.buckets_per_node or math.ceil(math.sqrt(len(available))))
 
     def _sample_sizes(self, df: DataFrame, *keys: str) -> DataFrame:
         """``rows`` and ``positives`` per key, each row counted as often as its tree drew it."""
-        chance = uniform(F.col("draw"), F.lit(self.seed), F.col("tree"))
         steps = " ".join(f"WHEN chance < {edge}D THEN {n}" for n, edge in enumerate(_POISSON_CDF))
-        times = F.expr(f"CASE {steps} ELSE {len(_POISSON_CDF)} END") if self.bootstrap else F.lit(1)
+        times = f"CASE {steps} ELSE {len(_POISSON_CDF)} END" if self.bootstrap else "1"
         return (
-            df.withColumn("chance", chance)
-            .withColumn("times", times)
+            df.withColumn("chance", uniform(F.col("draw"), F.lit(self.seed), F.col("tree")))
+            .withColumn("times", F.expr(times))
             .groupBy(*keys)
-            .agg(
-                F.sum("times").alias("rows"),
-                F.sum(F.col("times") * F.col("label").cast("int")).alias("positives"),
-            )
-            .where(F.col("rows") > 0)
+            .agg(F.expr("sum(times) AS rows"), F.expr("sum(times * label) AS positives"))
+            .where("rows > 0")
         )
 
 
-_TEST = pa.struct([("bucket", pa.int32()), ("min_count", pa.float64()), ("passed", pa.bool_())])
-_TRIALS = pa.schema(
-    [
-        ("node", pa.int32()),
-        ("tree", pa.int32()),
-        ("node_rows", pa.int64()),
-        ("node_positives", pa.int64()),
-        ("path", pa.list_(_TEST)),
-        ("bucket", pa.list_(pa.int32())),
-    ]
-)
+def _sparse_rows(training: TrainingSet, forest: int) -> DataFrame:
+    tf = F.unwrap_udt("tf")
+    return training.examples.select(
+        F.lit(forest).alias("forest"),
+        "draw",
+        F.col("label").cast("int"),
+        F.map_from_arrays(tf["indices"], tf["values"]).alias("counts"),
+    )
 
 
 def _purest_splits(histogram: DataFrame) -> DataFrame:
@@ -209,13 +233,10 @@ def _purest_splits(histogram: DataFrame) -> DataFrame:
         {name: F.sum(name).over(at_least) for name in ("rows", "positives")}
     )
     # The fall in Gini impurity, up to a factor that is the same for all splits of a node.
-    gain = F.expr(
-        """
-        try_divide(
-            pow(double(positives) * node_rows - double(node_positives) * rows, 2),
-            double(rows) * (node_rows - rows)
-        )"""
+    gain = F.try_divide(
+        F.expr("pow(double(positives) * node_rows - double(node_positives) * rows, 2)"),
+        F.expr("double(rows) * (node_rows - rows)"),
     )
     best = F.max(F.struct("gain", "bucket", "min_count", "rows", "positives"))
-    useful = passing.withColumn("gain", gain).where(F.col("gain") > 0)
+    useful = passing.withColumn("gain", gain).where("gain > 0")
     return useful.groupBy("node").agg(best.alias("best")).select("node", "best.*")

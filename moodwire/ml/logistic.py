@@ -1,21 +1,26 @@
 """Elastic-net logistic regression on standardized TF-IDF features, fitted by MLlib."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import classification
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodwire.ml.features import NUM_BUCKETS, TermStatistics
+from moodwire.execution import map_concurrently
+from moodwire.ml.features import NUM_BUCKETS, TermStatistics, TrainingSet
 from moodwire.ml.models import Classifier, LinearModel
+from moodwire.workspace import materialize
 
 INTERCEPT_BUCKET = -1
 
-# Leaving out the unused buckets speeds up every optimizer step, but costs each row a scan of
-# the used ones. Beyond this many that no longer pays.
-_MAX_SLICED_BUCKETS = NUM_BUCKETS // 8
+# An optimizer step takes under a microsecond per row. Smaller tasks would be all overhead.
+_MIN_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,40 +55,86 @@ class LogisticRegression(Classifier):
     def name(self) -> str:
         return f"LogisticRegression[{self.penalty}, {self.l1_share}]"
 
-    def fit(self, examples: DataFrame, statistics: TermStatistics) -> LogisticModel:
+    def fit(self, training: TrainingSet) -> LogisticModel:
+        return self.fit_grid([self], [training])[0][0]
+
+    @classmethod
+    def fit_grid(
+        cls, settings: Sequence["LogisticRegression"], training_sets: Sequence[TrainingSet]
+    ) -> list[list[LogisticModel]]:
+        """The settings share each training set's features.
+
+        Fits run side by side while that fills idle cores. Large ones take turns, as each keeps
+        its own copy of the features in the cache.
+        """
+        spark = training_sets[0].examples.sparkSession
+        features = map_concurrently(spark, _packed_features, training_sets)
+        inputs = list(zip(features, (training.statistics for training in training_sets)))
+        tasks = max(_task_count(training.statistics) for training in training_sets)
+        models = map_concurrently(
+            spark,
+            lambda job: job[0]._optimize(*job[1]),
+            list(product(settings, inputs)),
+            parallelism=math.ceil(2 * spark.sparkContext.defaultParallelism / tasks),
+        )
+        return [models[at : at + len(inputs)] for at in range(0, len(models), len(inputs))]
+
+    def _optimize(self, features: DataFrame, statistics: TermStatistics) -> LogisticModel:
         buckets = statistics.frequent_buckets
-        coefficients = np.zeros(NUM_BUCKETS)
-        if statistics.has_both_classes and len(statistics.weighted_buckets):
-            inputs, input_buckets, per_feature = _optimizer_input(examples, statistics)
-            fitted = classification.LogisticRegression(
-                regParam=self.penalty,
-                elasticNetParam=self.l1_share,
-                maxIter=self.max_iterations,
-                tol=self.tolerance,
-            ).fit(inputs.select("label", "features"))
-            coefficients[input_buckets] = fitted.coefficients.toArray() * per_feature
-            intercept, objectives = fitted.intercept, fitted.summary.objectiveHistory
-        else:
-            intercept, objectives = _fit_intercept(statistics.class_sizes)
+        idf = statistics.idf[buckets]
+        if not statistics.has_both_classes or not idf.any():
+            intercept, log_loss = _fit_intercept(statistics.class_sizes)
+            return LogisticModel(buckets, idf, np.zeros_like(idf), intercept, np.array([log_loss]))
+
+        fitted = classification.LogisticRegression(
+            regParam=self.penalty,
+            elasticNetParam=self.l1_share,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+            # Enough levels that no task adds up more than about a hundred gradients.
+            aggregationDepth=max(2, math.ceil(math.log(_task_count(statistics), 100))),
+        ).fit(features)
+        objectives = np.array(fitted.summary.objectiveHistory)
         return LogisticModel(
-            buckets, statistics.idf[buckets], coefficients[buckets], intercept, np.array(objectives)
+            buckets, idf, fitted.coefficients.toArray(), fitted.intercept, objectives
         )
 
 
-def _optimizer_input(
-    examples: DataFrame, statistics: TermStatistics
-) -> tuple[DataFrame, np.ndarray, np.ndarray | float]:
-    """Rows with ``features``, the bucket of each one, and its size per unit of TF-IDF."""
-    used = statistics.weighted_buckets
-    if len(used) > _MAX_SLICED_BUCKETS:
-        return statistics.tfidf(examples), np.arange(NUM_BUCKETS), 1.0
-    # Standardizing cancels the IDF factor, so plain counts give the same fit.
-    slicer = VectorSlicer(inputCol="tf", outputCol="features", indices=used.tolist())
-    return slicer.transform(examples), used, 1 / statistics.idf[used]
+def _packed_features(training: TrainingSet) -> DataFrame:
+    """``label`` and TF-IDF ``features``, with a place for the frequent buckets only.
+
+    The others are always 0, yet would cost the optimizer as much in each of its steps.
+    """
+    frequent, idf = training.statistics.frequent_buckets, training.statistics.idf
+    size = len(frequent)
+    place = np.full(NUM_BUCKETS, -1, dtype=np.int32)
+    place[frequent] = np.arange(size)
+
+    @F.arrow_udf(VectorUDT())
+    def pack(buckets: pa.Array, counts: pa.Array) -> pa.Array:
+        bucket, count = buckets.flatten().to_numpy(), counts.flatten().to_numpy()
+        kept = place[bucket] >= 0
+        starts = np.append(0, np.cumsum(buckets.value_lengths().to_numpy()))
+        offsets = np.append(0, np.cumsum(kept))[starts].astype(np.int32)
+        sparse_vectors = {
+            "type": np.zeros(len(buckets), dtype=np.int8),
+            "size": np.full(len(buckets), size, dtype=np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, place[bucket][kept]),
+            "values": pa.ListArray.from_arrays(offsets, (count * idf[bucket])[kept]),
+        }
+        return pa.record_batch(sparse_vectors).to_struct_array()
+
+    tf = F.unwrap_udt("tf")
+    packed = training.examples.select("label", pack(tf["indices"], tf["values"]).alias("features"))
+    return materialize(packed, "features").coalesce(_task_count(training.statistics))
+
+
+def _task_count(statistics: TermStatistics) -> int:
+    return 1 + int(statistics.class_sizes.sum()) // _MIN_ROWS_PER_TASK
 
 
-def _fit_intercept(class_sizes: np.ndarray) -> tuple[float, list[float]]:
+def _fit_intercept(class_sizes: np.ndarray) -> tuple[float, float]:
     """The best model without features, and its log loss. A missing class counts half a row."""
     sizes = np.maximum(class_sizes, 0.5)
     shares = sizes / sizes.sum()
-    return float(np.log(sizes[1] / sizes[0])), [float(-shares @ np.log(shares))]
+    return float(np.log(sizes[1] / sizes[0])), float(-shares @ np.log(shares))

@@ -1,12 +1,13 @@
 """What every fitted sentiment model can do. Scoring never shuffles and works on streams."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.ml.features import TermStatistics, hashing_tf, scale_terms
+from moodwire.ml.features import TrainingSet, hashing_tf, scale_terms
 from moodwire.ml.labels import sentiment_name
 
 
@@ -58,8 +59,15 @@ class Classifier(ABC):
         """The family and its tuned settings, as leaderboards show them."""
 
     @abstractmethod
-    def fit(self, examples: DataFrame, statistics: TermStatistics) -> SentimentModel:
-        """Fit on `examples`, whose `statistics` are passed in so that classifiers share them.
+    def fit(self, training: TrainingSet) -> SentimentModel:
+        """Fit one model."""
 
-        Logistic regression and the forest read `examples` repeatedly, so cache them.
+    @classmethod
+    def fit_grid(
+        cls, settings: Sequence["Classifier"], training_sets: Sequence[TrainingSet]
+    ) -> list[list[SentimentModel]]:
+        """For each of a family's `settings`, a model per training set.
+
+        A family overrides this where those fits can share work.
         """
+        return [[setting.fit(training) for training in training_sets] for setting in settings]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.ml.features import NUM_BUCKETS, TermStatistics
+from moodwire.ml.features import NUM_BUCKETS, TrainingSet
 from moodwire.ml.labels import POLARITIES
 from moodwire.ml.models import Classifier, LinearModel
 
@@ -50,7 +50,8 @@ class NaiveBayes(Classifier):
     def name(self) -> str:
         return f"NaiveBayes[{self.smoothing}]"
 
-    def fit(self, examples: DataFrame, statistics: TermStatistics) -> NaiveBayesModel:
+    def fit(self, training: TrainingSet) -> NaiveBayesModel:
+        statistics = training.statistics
         buckets = statistics.frequent_buckets
         idf = statistics.idf[buckets]
         weights = statistics.term_counts[:, buckets] * idf

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.execution import DEFAULT_PARALLELISM, cached, map_concurrently
-from moodwire.ml.features import fold_statistics
+from moodwire.execution import map_concurrently
+from moodwire.ml.features import TrainingSet, fold_statistics
 from moodwire.ml.forest import RandomForest
 from moodwire.ml.logistic import LogisticRegression
 from moodwire.ml.models import Classifier, SentimentModel
@@ -48,40 +48,37 @@ def param_grid() -> list[Classifier]:
 
 
 def cross_validate(
-    examples: DataFrame,
-    candidates: Sequence[Classifier] | None = None,
-    folds: int = FOLDS,
-    parallelism: int = DEFAULT_PARALLELISM,
+    examples: DataFrame, candidates: Sequence[Classifier] | None = None, folds: int = FOLDS
 ) -> SearchResult:
     """Rank `candidates` by their mean held-out ROC area and refit the best.
 
-    `examples` need a ``draw`` and should be cached. All candidates see the same folds. Texts are
-    hashed and counted once, and a fold's IDF weights come from the counts of the other folds.
-    Areas are those of probabilities, since raw scores do not compare across model families.
+    `examples` need a ``draw``. All candidates see the same folds. Texts are hashed and counted
+    once, and a fold's IDF weights come from the counts of the other folds. Areas are those of
+    probabilities, since raw scores do not compare across model families.
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     spark = examples.sparkSession
     candidates = list(candidates or param_grid())
-    folded = examples.select("draw", "label", "tf", fold_number(folds).alias("fold"))
+    numbered = examples.select("draw", "label", "tf", fold_number(folds).alias("fold"))
+    folded = materialize(numbered, "examples")
     statistics = fold_statistics(folded, folds)
 
-    def fit_without(job: tuple[Classifier, int]) -> SentimentModel:
-        candidate, fold = job
+    def without(fold: int) -> TrainingSet:
         others = reduce(add, statistics[:fold] + statistics[fold + 1 :])
-        return candidate.fit(folded.where(F.col("fold") != fold), others)
+        return TrainingSet(folded.where(F.col("fold") != fold), others)
 
-    jobs = list(product(candidates, range(folds)))
-    models = map_concurrently(spark, fit_without, jobs, parallelism)
-    held_out = [
-        _score_with_each(folded.where(F.col("fold") == fold), models[fold::folds])
-        for fold in range(folds)
-    ]
-    predictions = materialize(reduce(DataFrame.unionByName, held_out), "held-out")
+    models = _fit_candidates(candidates, [without(fold) for fold in range(folds)])
 
-    leaderboard = model_leaderboard(predictions, candidates)
+    def score(fold: int) -> DataFrame:
+        held_out = folded.where(F.col("fold") == fold)
+        return _score_with_each(held_out, [models[candidate][fold] for candidate in candidates])
+
+    scored = reduce(DataFrame.union, map_concurrently(spark, score, range(folds)))
+    leaderboard = model_leaderboard(materialize(scored, "held-out"), candidates)
     winner = candidates[leaderboard.where("is_best").first().candidate - 1]
-    return SearchResult(leaderboard, winner, winner.fit(folded, reduce(add, statistics)))
+    refitted = winner.fit(TrainingSet(folded, reduce(add, statistics)))
+    return SearchResult(leaderboard, winner, refitted)
 
 
 def model_leaderboard(predictions: DataFrame, candidates: Sequence[Classifier]) -> DataFrame:
@@ -113,6 +110,19 @@ def holdout_report(model: SentimentModel, examples: DataFrame) -> DataFrame:
     )
 
 
+def _fit_candidates(
+    candidates: Sequence[Classifier], training_sets: Sequence[TrainingSet]
+) -> dict[Classifier, list[SentimentModel]]:
+    """Each candidate's model for each training set. The families are fitted side by side."""
+
+    def fit_family(family: type[Classifier]) -> dict[Classifier, list[SentimentModel]]:
+        settings = [candidate for candidate in candidates if type(candidate) is family]
+        return dict(zip(settings, family.fit_grid(settings, training_sets)))
+
+    spark = training_sets[0].examples.sparkSession
+    return reduce(or_, map_concurrently(spark, fit_family, list(set(map(type, candidates)))))
+
+
 def _score_with_each(examples: DataFrame, models: Sequence[SentimentModel]) -> DataFrame:
     """One row per example and ``candidate``, numbered from 1, from a single pass."""
     outputs = [f"score_{index}" for index in range(len(models))]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodwire.operators import cases, lookups, responses
 from moodwire.operators.ranking import sort_desc
 from moodwire.operators.relational import cast_int, cut_into_batches, drop_nulls, like_filter
-from moodwire.plans.inputs import lookup_from_csv
+from moodwire.plans.inputs import feed_documents, lookup_from_csv
 from moodwire.sources import feeds
 from moodwire.sources.keyed_table import KeyedTable
 from moodwire.sources.tables import read_table, store_table
@@ -25,7 +25,7 @@ _TOTALS = ("new_confirmed", "total_confirmed", "total_deaths", "total_recovered"
 
 def global_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worldwide totals of every summary response that has them."""
-    totals = feeds.global_totals(read_table(spark, data_dir, "feed_documents"))
+    totals = feeds.global_totals(feed_documents(spark, data_dir))
     return totals.select("fetch_id", "fetched_at", *_TOTALS)
 
 
@@ -33,7 +33,7 @@ def summary_country_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load every country record of the summary responses into a flat table."""
-    records = feeds.country_records(read_table(spark, data_dir, "feed_documents")).select(
+    records = feeds.country_records(feed_documents(spark, data_dir)).select(
         "fetch_id", "fetched_at", "country", "country_code", "report_date", *_TOTALS
     )
     return store_table(records, output or new_folder(spark, "country-records"))
@@ -41,13 +41,13 @@ def summary_country_records(
 
 def state_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the state responses, with its place in its response."""
-    records = feeds.state_records(read_table(spark, data_dir, "feed_documents"))
+    records = feeds.state_records(feed_documents(spark, data_dir))
     return records.select("fetch_id", "position", "province", "report_date", "confirmed", "deaths")
 
 
 def timeline_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the timeline responses, in the shape of the ``case_timeline`` table."""
-    return feeds.timeline_records(read_table(spark, data_dir, "feed_documents")).drop("position")
+    return feeds.timeline_records(feed_documents(spark, data_dir)).drop("position")
 
 
 def country_confirmed_report(
@@ -56,7 +56,7 @@ def country_confirmed_report(
     """Each country's confirmed total dated 2020, per summary response. Logs the records loaded."""
     loaded = Observation()
     records = (
-        feeds.country_records(read_table(spark, data_dir, "feed_documents"))
+        feeds.country_records(feed_documents(spark, data_dir))
         .select("fetch_id", "country", "total_confirmed", "report_date")
         .observe(loaded, F.count("*").alias("rows"))
     )
@@ -73,14 +73,14 @@ def world_case_map(
     dates_like: str = REPORTED_DATES,
 ) -> DataFrame:
     """The world map's table: country code and confirmed cases dated 2020, per summary response."""
-    records = feeds.country_records(read_table(spark, data_dir, "feed_documents"))
+    records = feeds.country_records(feed_documents(spark, data_dir))
     codes = lookup_from_csv(spark, data_dir, "country_codes", lookup_csv)
     return lookups.country_map(like_filter(records, "report_date", dates_like), codes)
 
 
 def newest_state_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 56 newest records of each state response, before any name is matched to the map."""
-    newest = responses.latest_top_k(read_table(spark, data_dir, "feed_documents"))
+    newest = responses.latest_top_k(feed_documents(spark, data_dir))
     return newest.select("fetch_id", "province", "report_date", "confirmed")
 
 
@@ -93,7 +93,7 @@ def state_case_map(spark: SparkSession, data_dir: str, lookup_csv: str | None =
 
 def cases_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart's table: total cases per date in each raw timeline response."""
-    records = feeds.timeline_records(read_table(spark, data_dir, "feed_documents"))
+    records = feeds.timeline_records(feed_documents(spark, data_dir))
     return cases.totals_by_date(records, ["cases"])
 
 
@@ -133,12 +133,12 @@ def state_daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_document_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed response is usable, and how many records it holds."""
-    return responses.check_responses(read_table(spark, data_dir, "feed_documents"))
+    return responses.check_responses(feed_documents(spark, data_dir))
 
 
 def summary_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each summary's worldwide total is from the sum of its countries."""
-    return responses.reconcile_totals(read_table(spark, data_dir, "feed_documents"))
+    return responses.reconcile_totals(feed_documents(spark, data_dir))
 
 
 def unmatched_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def unmatched_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
         unmatched = lookups.unmatched_names(names.toDF("name"), listed.toDF("name"))
         return unmatched.select(F.lit(kind).alias("kind"), "*")
 
-    countries = feeds.country_records(read_table(spark, data_dir, "feed_documents"))
+    countries = feeds.country_records(feed_documents(spark, data_dir))
     states = read_table(spark, data_dir, "state_reports").select("province")
     return check("country", countries.select("country")).unionByName(check("state", states))
 
@@ -163,7 +163,7 @@ def country_latest_upsert(
         named = drop_nulls(feeds.country_records(documents), ["country"])
         return named.select("country", *cases.COUNTRY_RECENCY)
 
-    arrivals = cut_into_batches(read_table(spark, data_dir, "feed_documents"), "fetch_id", batches)
+    arrivals = cut_into_batches(feed_documents(spark, data_dir), "fetch_id", batches)
     path = output or new_folder(spark, "country-latest")
     table = _merge_all([records(a) for a in arrivals], path, ["country"], cases.COUNTRY_RECENCY)
     return table.select("country", "report_date", "total_confirmed", "fetch_id")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.execution import spread_if_small
+from moodwire.ml.features import as_examples
 from moodwire.ml.labels import usable_posts
 from moodwire.sources import csv_files
 from moodwire.sources.statuses import from_stored
@@ -9,9 +11,19 @@ from moodwire.sources.tables import TABLE_SCHEMAS, read_table
 from moodwire.workspace import new_folder
 
 
+def feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses of all case-count feeds."""
+    return spread_if_small(read_table(spark, data_dir, "feed_documents"), "fetch_id")
+
+
 def stored_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered statuses, in the shape the collector takes."""
-    return from_stored(read_table(spark, data_dir, "statuses"))
+    return from_stored(spread_if_small(read_table(spark, data_dir, "statuses"), "status_id"))
+
+
+def archived_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweets that earlier collection runs stored."""
+    return spread_if_small(read_table(spark, data_dir, "tweet_archive"), "tweet_id")
 
 
 def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +31,11 @@ def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_posts(read_table(spark, data_dir, "training_posts"))
 
 
+def all_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled posts with their hashed term counts."""
+    return as_examples(spread_if_small(labelled_posts(spark, data_dir), "post_id"))
+
+
 def exported(tweets: DataFrame, output: str | None = None) -> DataFrame:
     """Export collected tweets as CSV, the form they are handed over in, and read them back."""
     spark = tweets.sparkSession
@@ -31,7 +48,7 @@ def archive_from_csv(spark: SparkSession, data_dir: str, path: str | None = None
     """Collected tweets from the CSV at `path`, by default from a new export of the archive."""
     if path:
         return csv_files.read_tweets(spark, path)
-    return exported(read_table(spark, data_dir, "tweet_archive"))
+    return exported(archived_tweets(spark, data_dir))
 
 
 def lookup_from_csv(

@@ -1,15 +1,12 @@
 """Training, choosing and applying sentiment models."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.execution import cached, map_concurrently
 from moodwire.ml import search
-from moodwire.ml.features import as_examples, hashing_tf, term_statistics
+from moodwire.ml.features import TrainingSet, as_examples
 from moodwire.ml.forest import RandomForest
 from moodwire.ml.labels import SENTIMENTS, polarity_of
 from moodwire.ml.logistic import LogisticRegression
@@ -20,9 +17,9 @@ from moodwire.ml.splits import random_split
 from moodwire.ml.store import load_model, save_model
 from moodwire.operators.cleaning import original_prose
 from moodwire.operators.words import top_words
-from moodwire.plans.inputs import archive_from_csv, labelled_posts
+from moodwire.plans.inputs import all_examples, archive_from_csv, archived_tweets, labelled_posts
 from moodwire.sources.tables import read_table
-from moodwire.workspace import new_folder
+from moodwire.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +29,12 @@ def search_models(spark: SparkSession, data_dir: str) -> SearchResult:
 
     The jobs that need the winner take this result as `searched`, to share one search.
     """
-    with _train_examples(spark, data_dir) as train:
-        return search.cross_validate(train)
+    return search.cross_validate(_examples_of_split(spark, data_dir, "train"))
 
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> NaiveBayesModel:
     """Naive Bayes on all labelled posts, from a single pass over them."""
-    examples = as_examples(labelled_posts(spark, data_dir))
-    return NaiveBayes().fit(examples, term_statistics(examples))
+    return NaiveBayes().fit(TrainingSet.of(all_examples(spark, data_dir)))
 
 
 def sentiment_model_search(
@@ -61,11 +56,10 @@ def sentiment_holdout_report(
 ) -> DataFrame:
     """How the winning model does on the test split, which had no part in choosing it."""
     searched = searched or search_models(spark, data_dir)
-    posts = labelled_posts(spark, data_dir)
-    test = as_examples(random_split(posts).where(F.col("split") == "test"))
+    test = _examples_of_split(spark, data_dir, "test")
     return search.holdout_report(searched.model, test).select(
         F.lit(searched.winner.name).alias("model"),
-        posts.groupBy().count().scalar().alias("usable_rows"),
+        labelled_posts(spark, data_dir).groupBy().count().scalar().alias("usable_rows"),
         "*",
     )
 
@@ -133,10 +127,9 @@ def logistic_regression_weights(spark: SparkSession, data_dir: str) -> DataFrame
 
     With a single class there is no finite optimum, and there are no rows.
     """
-    with _all_examples(spark, data_dir) as examples:
-        statistics = term_statistics(examples)
-        model = LogisticRegression(max_iterations=100, tolerance=1e-4).fit(examples, statistics)
-    return model.parameters(spark).where(F.lit(statistics.has_both_classes))
+    training = _stored_training_set(spark, data_dir)
+    model = LogisticRegression(max_iterations=100, tolerance=1e-4).fit(training)
+    return model.parameters(spark).where(F.lit(training.statistics.has_both_classes))
 
 
 def logistic_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +137,9 @@ def logistic_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fit that converges early repeats its last value. With a single class there are no rows.
     """
-    with _all_examples(spark, data_dir) as examples:
-        statistics = term_statistics(examples)
-        grid = search.logistic_grid() if statistics.has_both_classes else []
-        curves = map_concurrently(spark, lambda c: c.fit(examples, statistics).objectives, grid)
+    training = _stored_training_set(spark, data_dir)
+    grid = search.logistic_grid() if training.statistics.has_both_classes else []
+    curves = [model.objectives for (model,) in LogisticRegression.fit_grid(grid, [training])]
     rows = [
         (number, setting.penalty, setting.l1_share, step, float(curve[min(step, len(curve) - 1)]))
         for number, (setting, curve) in enumerate(zip(grid, curves), start=1)
@@ -158,26 +150,22 @@ def logistic_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict_all_splits(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
-    with _train_examples(spark, data_dir) as train:
-        model = classifier.fit(train, term_statistics(train))
-    predicted = model.predict(hashing_tf(random_split(labelled_posts(spark, data_dir))))
+    examples = materialize(as_examples(random_split(labelled_posts(spark, data_dir))), "examples")
+    model = classifier.fit(TrainingSet.of(examples.where(F.col("split") == "train")))
+    predicted = model.predict(examples)
     polarity = polarity_of(F.col("p_positive") > 0.5).alias("predicted")
     return predicted.select("post_id", "text", "target", "split", "p_positive", polarity)
 
 
 def _weighed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_naive_bayes(spark, data_dir)
-    return model.weigh_tweets(read_table(spark, data_dir, "tweet_archive"))
+    return model.weigh_tweets(archived_tweets(spark, data_dir))
 
 
-@contextmanager
-def _train_examples(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    train = random_split(labelled_posts(spark, data_dir)).where(F.col("split") == "train")
-    with cached(as_examples(train).select("draw", "label", "tf")) as examples:
-        yield examples
+def _examples_of_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    return as_examples(random_split(labelled_posts(spark, data_dir)).where(F.col("split") == split))
 
 
-@contextmanager
-def _all_examples(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    with cached(as_examples(labelled_posts(spark, data_dir)).select("label", "tf")) as examples:
-        yield examples
+def _stored_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    examples = all_examples(spark, data_dir).select("label", "tf")
+    return TrainingSet.of(materialize(examples, "examples"))

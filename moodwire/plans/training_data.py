@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodwire.ml import features, labels, splits
 from moodwire.operators.relational import completeness_counts, drop_nulls, row_count
-from moodwire.plans.inputs import labelled_posts
+from moodwire.plans.inputs import all_examples, labelled_posts
 from moodwire.sources.tables import read_table, store_table
 from moodwire.sources.training_file import parse_training_lines
 from moodwire.workspace import new_folder
@@ -54,14 +54,14 @@ def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled post's number of tokens per hash bucket."""
-    hashed = features.hashing_tf(labelled_posts(spark, data_dir))
+    hashed = all_examples(spark, data_dir)
     entries = hashed.select("post_id", F.inline(features.vector_entries("tf")))
     return entries.select("post_id", "bucket", F.col("value").cast("int").alias("tf"))
 
 
 def bucket_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document frequency and IDF weight of every hash bucket that the labelled posts use."""
-    statistics = features.term_statistics(features.as_examples(labelled_posts(spark, data_dir)))
+    statistics = features.term_statistics(all_examples(spark, data_dir))
     used = np.flatnonzero(statistics.doc_freq).astype(np.int32)
     columns = {"bucket": used, "doc_freq": statistics.doc_freq[used], "idf": statistics.idf[used]}
     return spark.createDataFrame(pa.table(columns))
@@ -69,7 +69,7 @@ def bucket_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero TF-IDF weights of each labelled post."""
-    examples = features.as_examples(labelled_posts(spark, data_dir))
+    examples = all_examples(spark, data_dir)
     weighted = features.term_statistics(examples).tfidf(examples)
     entries = F.inline(features.vector_entries("features")).alias("bucket", "weight")
     return weighted.select("post_id", "target", entries).where(F.col("weight") > 0)

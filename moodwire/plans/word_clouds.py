@@ -10,7 +10,13 @@ from moodwire.functions import text
 from moodwire.operators import cleaning, phrases, sketches, words
 from moodwire.operators.collection import collect_tweets
 from moodwire.operators.relational import drop_nulls
-from moodwire.plans.inputs import archive_from_csv, exported, labelled_posts, stored_statuses
+from moodwire.plans.inputs import (
+    archive_from_csv,
+    archived_tweets,
+    exported,
+    labelled_posts,
+    stored_statuses,
+)
 from moodwire.sources.tables import read_table
 from moodwire.workspace import materialize
 
@@ -53,7 +59,7 @@ def clean_tweets(spark: SparkSession, data_dir: str, tweets_csv: str | None = No
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned tweet's content words in their order, with how many were kept and dropped."""
-    prose = cleaning.original_prose(read_table(spark, data_dir, "tweet_archive"))
+    prose = cleaning.original_prose(archived_tweets(spark, data_dir))
     split = compute_once(prose, "words", text.words(F.col("tweet")))
     sized = split.select("tweet_id", "words", F.array_size("words").alias("all_words"))
     kept = F.array_size("words")
@@ -67,7 +73,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the cleaned archive, with its occurrences and the tweets that hold it."""
-    prose = cleaning.original_prose(read_table(spark, data_dir, "tweet_archive"))
+    prose = cleaning.original_prose(archived_tweets(spark, data_dir))
     return words.word_frequencies(prose, "tweet").withColumnRenamed("texts", "tweets")
 
 
@@ -81,7 +87,7 @@ def word_cloud_top_words(
 
 def word_cloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud's 150 terms as drawn: plurals merged, usual casing kept, set phrases joined."""
-    prose = cleaning.original_prose(read_table(spark, data_dir, "tweet_archive"))
+    prose = cleaning.original_prose(archived_tweets(spark, data_dir))
     return phrases.cloud_terms(prose, "tweet", _stop_words(spark, data_dir))
 
 
@@ -93,7 +99,7 @@ def statuses_to_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cloud of 150 words for each day of the archive."""
-    dated = drop_nulls(read_table(spark, data_dir, "tweet_archive"), ["created_at"])
+    dated = drop_nulls(archived_tweets(spark, data_dir), ["created_at"])
     prose = cleaning.original_prose(dated.withColumn("day", F.to_date("created_at")))
     return words.top_words(prose, "tweet", _stop_words(spark, data_dir), per=["day"])
 

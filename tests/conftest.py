@@ -23,6 +23,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            changed.append((name, spark.conf.get(name)))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(changed):
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,13 +1,18 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.plans.catalog import JOBS
 from moodwire.sources.tables import TABLE_SCHEMAS, table_path
 
 _SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -31,6 +36,18 @@ def evaluate(spark: SparkSession, function, texts: Iterable[str | None]) -> list
     return [row[0] for row in df.select(result).collect()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def stated_result(job: str) -> str | None:
+    """The SQL that stands beside a job's module under the job's name, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The typed columns and the rows of a DuckDB query over the tables in `data_dir`."""
     with duckdb.connect() as database:

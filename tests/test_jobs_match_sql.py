@@ -1,17 +1,9 @@
 """Every job whose result SQL can state is compared with that SQL, on three sets of tables."""
 
-import importlib
-from importlib.util import find_spec
-
 import pytest
 
 from moodwire.plans.catalog import JOBS
-from tests.helpers import assert_matches_sql
-
-
-def stated_result(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if find_spec(module) else None
+from tests.helpers import assert_matches_sql, stated_result
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_result(name)])
