@@ -25,14 +25,16 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+def spread_if_small(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Give a table that is read by few tasks one partition per core, ahead of heavy row work.
 
     A few compressed megabytes can hold seconds of parsing. Any table that already keeps half
-    of the cores busy is returned as it is, so large inputs are never shuffled for this.
+    of the cores busy is returned as it is, so large inputs are never shuffled for this. For a
+    stream, pass the table that it reads as `scan`.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = (df if scan is None else scan).rdd.getNumPartitions()
+    return df.repartition(cores, key) if 2 * tasks <= cores else df
 
 
 @contextmanager

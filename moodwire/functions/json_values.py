@@ -4,6 +4,8 @@
 to one stray element. Here a wrongly typed value is null and affects nothing around it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,6 +16,7 @@ from pyspark.sql.types import (
     LongType,
     StringType,
     StructType,
+    VariantType,
 )
 
 # For each declared scalar type, the variant types that count as a value of it.
@@ -24,46 +27,60 @@ _VARIANT_TYPES = {
 }
 
 
-def member(value: Column, key: str | None) -> Column:
-    """The value under a case-sensitive key of an object, or `value` itself without a key."""
-    return value if key is None else F.try_variant_get(value, f"$['{key}']", "variant")
-
-
-def elements(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")
+@dataclass(frozen=True, eq=False)
+class JsonValue:
+    """A place in a parsed document.
 
+    Spark copies a variant for each step into it, so steps only extend `path` until a read.
+    """
 
-def is_object(value: Column) -> Column:
-    """Whether `value` is a JSON object."""
-    return value.try_cast(StructType()).isNotNull()
+    document: Column
+    path: str = "$"
 
+    def member(self, key: str | None) -> "JsonValue":
+        """The value under a case-sensitive key of an object, or this value without a key."""
+        return self if key is None else JsonValue(self.document, f"{self.path}['{key}']")
 
-def is_present(value: Column) -> Column:
-    """Whether `value` is neither absent nor JSON's null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    def is_present(self) -> Column:
+        """Whether the value is neither absent nor JSON's null."""
+        value = self.extract(VariantType())
+        return value.isNotNull() & ~F.is_variant_null(value)
 
+    def read(self, declared: DataType) -> Column:
+        """The value as the declared type, with null wherever the JSON holds something else."""
+        return convert(self.extract(declared), declared)
 
-def objects(value: Column) -> Column:
-    """The elements of a JSON array that are objects; null if `value` is no array."""
-    return F.filter(elements(value), is_object)
+    def extract(self, declared: DataType) -> Column:
+        """The first half of `read`: the declared structs and arrays, with unconverted leaves.
 
+        Exploding this before `convert` lets Spark skip the fields that a job does not use.
+        """
+        return F.try_variant_get(self.document, self.path, _unconverted(declared))
 
-def declared_fields(value: Column, schema: StructType) -> list[Column]:
-    """One typed column per field of `schema`, read from a JSON object."""
-    return [as_declared(member(value, f.name), f.dataType).alias(f.name) for f in schema]
 
-
-def as_declared(value: Column, declared: DataType) -> Column:
-    """`value` as the declared type, or null where the JSON holds something else."""
+def convert(extracted: Column, declared: DataType) -> Column:
+    """The second half of `JsonValue.read`."""
     if isinstance(declared, StructType):
-        return F.when(is_object(value), F.struct(*declared_fields(value, declared)))
+        return F.when(extracted.isNotNull(), F.struct(*convert_fields(extracted, declared)))
     if isinstance(declared, ArrayType):
-        return F.transform(elements(value), lambda item: as_declared(item, declared.elementType))
+        return F.transform(extracted, lambda item: convert(item, declared.elementType))
     if isinstance(declared, StringType):
-        # Every variant casts to a string, but only a JSON string casts to binary.
-        return value.try_cast("binary").cast("string")
+        return extracted.cast("string")
     if declared not in _VARIANT_TYPES:
         raise TypeError(f"JSON has no values of type {declared.simpleString()}")
-    variant_type = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(variant_type.isin(*_VARIANT_TYPES[declared]), value.try_cast(declared))
+    variant_type = F.substring_index(F.schema_of_variant(extracted), "(", 1)
+    return F.when(variant_type.isin(*_VARIANT_TYPES[declared]), extracted.try_cast(declared))
+
+
+def convert_fields(extracted: Column, schema: StructType) -> list[Column]:
+    """One typed column per field of an extracted object."""
+    return [convert(extracted[f.name], f.dataType).alias(f.name) for f in schema]
+
+
+def _unconverted(declared: DataType) -> str:
+    if isinstance(declared, StructType):
+        return f"struct< {', '.join(f'`{f.name}` {_unconverted(f.dataType)}' for f in declared)}>"
+    if isinstance(declared, ArrayType):
+        return f"array<{_unconverted(declared.elementType)}>"
+    # Every variant casts to a string, but only a JSON string casts to binary.
+    return "binary" if isinstance(declared, StringType) else "variant"

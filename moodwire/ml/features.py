@@ -20,6 +20,8 @@ from moodwire.ml.labels import class_label
 NUM_BUCKETS = 2**18
 MIN_DOC_FREQ = 5
 
+_ARROW_BATCH_ROWS = 10_000
+
 
 def tokenize(df: DataFrame, column: str = "text") -> DataFrame:
     """Add ``tokens``, the tokens of the uncleaned text."""
@@ -37,10 +39,15 @@ def as_examples(posts: DataFrame) -> DataFrame:
     return hashing_tf(posts).withColumn("label", class_label(F.col("target")))
 
 
-def vector_entries(vector: str) -> Column:
-    """The stored entries of a sparse vector, as an array of ``bucket`` and ``value``."""
+def vector_parts(vector: str) -> tuple[Column, Column]:
+    """The stored entries of a sparse vector, as a ``bucket`` array and a ``value`` array."""
     parts = F.unwrap_udt(vector)
-    return F.arrays_zip(parts["indices"].alias("bucket"), parts["values"].alias("value"))
+    return parts["indices"].alias("bucket"), parts["values"].alias("value")
+
+
+def vector_entries(vector: str) -> Column:
+    """The stored entries of a sparse vector, as one array of ``bucket`` and ``value``."""
+    return F.arrays_zip(*vector_parts(vector))
 
 
 def scale_terms(df: DataFrame, buckets: np.ndarray, factors: np.ndarray, output: str) -> DataFrame:
@@ -100,7 +107,7 @@ class TermStatistics:
 class TrainingSet:
     """Examples with their statistics, which are counted once however many models are fitted.
 
-    Logistic regression and the forest read the examples again, so store them first.
+    Logistic regression and the forest read the examples again, so checkpoint them first.
     """
 
     examples: DataFrame
@@ -110,6 +117,14 @@ class TrainingSet:
     def of(cls, examples: DataFrame) -> "TrainingSet":
         return cls(examples, term_statistics(examples))
 
+    @property
+    def size(self) -> int:
+        return int(self.statistics.class_sizes.sum())
+
+    def in_full_batches(self) -> DataFrame:
+        """The examples in no more partitions than they fill Arrow batches, for NumPy steps."""
+        return self.examples.coalesce(1 + self.size // _ARROW_BATCH_ROWS)
+
 
 def term_statistics(examples: DataFrame) -> TermStatistics:
     """Count the terms of all `examples`."""

@@ -2,7 +2,8 @@
 
 MLlib's forest expands each row to one integer per feature: a megabyte for a post of fifteen
 words. This one grows the same kind of trees (bootstrap samples, random features per node, Gini
-impurity) from the terms that posts do contain, with one join and aggregate per tree level.
+impurity) from the terms that posts do contain. Each level of all trees takes one pass, whose
+counts Spark aggregates down to the best split of every node.
 
 A split asks whether a post has at least so many tokens in a bucket, which is the same as a
 threshold on its TF-IDF feature. Node 1 is a tree's root; posts go from node ``n`` to ``2n + 1``
@@ -10,40 +11,24 @@ if they pass its test and to ``2n`` if not.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from moodwire.ml.features import TrainingSet
+from moodwire.ml.batches import NO_BUCKET, TermBatch, bootstrap_weights, equal_pairs
+from moodwire.ml.features import TrainingSet, vector_parts
 from moodwire.ml.models import Classifier, SentimentModel
-from moodwire.ml.splits import SEED, uniform
+from moodwire.ml.splits import SEED
 
-# The most pairs of a node and a bucket that one level may try. They are broadcast.
+# The most pairs of a node and a bucket that one level may try. Every task receives them.
 MAX_TRIALS_PER_LEVEL = 5_000_000
 
-_NO_SPLIT = -1
-
-# The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(n) for n in range(12)))
-
-_TEST = pa.struct({"bucket": pa.int32(), "min_count": pa.float64(), "passed": pa.bool_()})
-_NODE_SCHEMA = pa.schema(
-    {
-        "node": pa.int32(),
-        "forest": pa.int32(),
-        "tree": pa.int32(),
-        "path": pa.list_(_TEST),
-        "node_rows": pa.int64(),
-        "node_positives": pa.int64(),
-        "buckets": pa.list_(pa.int32()),
-    }
-)
+_COUNT_COLUMNS = ["tree", "node", "bucket", "min_count", "rows", "positives"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,54 +40,14 @@ class ForestModel(SentimentModel):
     positive_share: np.ndarray
 
     def predict(self, df: DataFrame, output: str = "p_positive") -> DataFrame:
-        # The function below closes over plain arrays, so executors need not import this package.
-        min_count, positive_share = self.min_count, self.positive_share
-        is_split = self.split_bucket != _NO_SPLIT
-        tested = np.unique(self.split_bucket[is_split])
-        node_column = np.searchsorted(tested, self.split_bucket)
-        tree = np.arange(len(is_split))
-        depth = is_split.shape[1].bit_length() - 2
+        splits, shares = (self.split_bucket, self.min_count), self.positive_share
 
         @F.arrow_udf("double")
         def mean_vote(buckets: pa.Array, counts: pa.Array) -> pa.Array:
-            post = np.arange(len(buckets))
-            owner = np.repeat(post, buckets.value_lengths().to_numpy())
-            bucket, count = buckets.flatten().to_numpy(), counts.flatten().to_numpy()
-            kept = np.isin(bucket, tested)
-            tested_counts = np.zeros((len(post), len(tested) + 1), dtype=np.int32)
-            tested_counts[owner[kept], np.searchsorted(tested, bucket[kept])] = count[kept]
-
-            node = np.ones((len(post), len(tree)), dtype=np.int64)
-            for _ in range(depth):
-                found = tested_counts[post[:, None], node_column[tree, node]]
-                child = 2 * node + (found >= min_count[tree, node])
-                node = np.where(is_split[tree, node], child, node)
-            return pa.array(positive_share[tree, node].mean(axis=1))
-
-        tf = F.unwrap_udt("tf")
-        return df.withColumn(output, mean_vote(tf["indices"], tf["values"]))
-
+            leaves = TermBatch.of(buckets, counts).leaves(*splits)
+            return pa.array(sum(np.take_along_axis(shares, leaves, axis=1)) / len(shares))
 
-@dataclass(frozen=True)
-class _Node:
-    """A node, the bootstrap rows that it holds, and the tests on the way to it."""
-
-    forest: int
-    tree: int
-    rows: int
-    positives: int
-    number: int = 1
-    path: tuple[dict, ...] = ()
-
-    def child(self, split: Row, passed: bool) -> "_Node":
-        test = {"bucket": split.bucket, "min_count": split.min_count, "passed": passed}
-        return replace(
-            self,
-            rows=split.rows if passed else self.rows - split.rows,
-            positives=split.positives if passed else self.positives - split.positives,
-            number=2 * self.number + passed,
-            path=(*self.path, test),
-        )
+        return df.withColumn(output, mean_vote(*vector_parts("tf")))
 
 
 @dataclass(frozen=True)
@@ -123,120 +68,105 @@ class RandomForest(Classifier):
         return "RandomForestClassifier[]"
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        return self._grow([training])[0]
-
-    @classmethod
-    def fit_grid(
-        cls, settings: Sequence["RandomForest"], training_sets: Sequence[TrainingSet]
-    ) -> list[list[ForestModel]]:
-        """The forests of all training sets grow in the same passes."""
-        return [setting._grow(training_sets) for setting in settings]
-
-    def _grow(self, training_sets: Sequence[TrainingSet]) -> list[ForestModel]:
-        features = [training.statistics.weighted_buckets for training in training_sets]
-        widest_level = self.trees * 2 ** (self.max_depth - 1)
-        if widest_level * sum(map(self._buckets_to_try, features)) > MAX_TRIALS_PER_LEVEL:
+        features = training.statistics.weighted_buckets
+        tried = min(len(features), self.buckets_per_node or math.ceil(math.sqrt(len(features))))
+        if self.trees * 2 ** (self.max_depth - 1) * max(tried, 1) > MAX_TRIALS_PER_LEVEL:
             raise ValueError("too many trials per level: use fewer trees, levels or buckets")
 
-        examples = reduce(DataFrame.union, map(_sparse_rows, training_sets, range(len(features))))
+        examples = training.in_full_batches()
         shape = (self.trees, 2 ** (self.max_depth + 1))
-        models = [
-            ForestModel(np.full(shape, _NO_SPLIT), np.zeros(shape), np.full(shape, 0.5))
-            for _ in training_sets
+        model = ForestModel(np.full(shape, NO_BUCKET), np.full(shape, 0), np.full(shape, 0.5))
+
+        open_nodes = {tree: [1] for tree in range(self.trees)}
+        for _ in range(self.max_depth):
+            if not open_nodes:
+                break
+            trials = {t: self._draw(t, nodes, features, tried) for t, nodes in open_nodes.items()}
+            open_nodes = defaultdict(list)
+            for split in _purest_splits(self._count_trials(examples, model, trials)).collect():
+                for child in _apply_split(model, split):
+                    open_nodes[split.tree].append(child)
+        return model
+
+    def _draw(self, tree: int, nodes: Sequence[int], features: np.ndarray, size: int) -> np.ndarray:
+        """A tree's trials: a row of nodes, and below it the buckets that they may split on."""
+        drawn = [
+            np.random.default_rng([self.seed, tree, node]).choice(features, size, replace=False)
+            for node in nodes
         ]
-        level = self._roots(examples)
-        while level:
-            for node in level:
-                share = node.positives / node.rows
-                models[node.forest].positive_share[node.tree, node.number] = share
-            mixed = [n for n in level if len(n.path) < self.max_depth and 0 < n.positives < n.rows]
-            level = []
-            for split in self._best_splits(examples, mixed, features):
-                node = mixed[split.node]
-                models[node.forest].split_bucket[node.tree, node.number] = split.bucket
-                models[node.forest].min_count[node.tree, node.number] = split.min_count
-                level += [node.child(split, passed=False), node.child(split, passed=True)]
-        return models
-
-    def _roots(self, examples: DataFrame) -> list[_Node]:
-        every_tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1)))
-        sizes = self._sample_sizes(examples.withColumn("tree", every_tree), "forest", "tree")
-        return [_Node(**size.asDict()) for size in sizes.collect()]
-
-    def _best_splits(
-        self, examples: DataFrame, nodes: list[_Node], features: list[np.ndarray]
-    ) -> list[Row]:
-        """For each of `nodes` that a split makes purer, the best one and the rows that pass it."""
-        if not nodes:
-            return []
-        described = self._describe(examples.sparkSession, nodes, features)
-        trials = described.selectExpr("forest", "explode(buckets) AS bucket", "node")
-        matches = (
-            examples.selectExpr("*", "explode_outer(counts) AS (bucket, min_count)")
-            .join(F.broadcast(trials), ["forest", "bucket"])
-            .join(F.broadcast(described.drop("forest", "buckets")), "node")
-        )
-        # Tests beyond the end of a path are null. Keeping them gives all levels the same code.
-        for test in (f"get(path, {step})" for step in range(self.max_depth - 1)):
-            passes = f"zeroifnull(try_element_at(counts, {test}.bucket)) >= {test}.min_count"
-            matches = matches.where(f"({passes}) <=> {test}.passed")
-
-        keys = ("node", "node_rows", "node_positives", "bucket", "min_count")
-        return _purest_splits(self._sample_sizes(matches, *keys)).collect()
+        trials = np.stack([np.repeat(nodes, size), np.concatenate(drawn)]).astype(np.int32)
+        return trials[:, np.argsort(trials[1])]
 
-    def _describe(
-        self, spark: SparkSession, nodes: list[_Node], features: list[np.ndarray]
+    def _count_trials(
+        self, examples: DataFrame, model: ForestModel, trials: Mapping[int, np.ndarray]
     ) -> DataFrame:
-        """One row per node, with the random ``buckets`` that it may split on."""
+        """The bootstrap ``rows`` and ``positives`` per tree, node, tried bucket and exact count.
+
+        Those of the whole node are listed under `NO_BUCKET`.
+        """
+        splits, bootstrap = (model.split_bucket, model.min_count), self.bootstrap
+        salts = np.random.default_rng(self.seed).integers(2**64, size=self.trees, dtype=np.uint64)
+
+        def as_batch(*columns) -> pa.RecordBatch:
+            arrays = [column.astype(np.int64) for column in np.broadcast_arrays(*columns)]
+            return pa.record_batch(arrays, _COUNT_COLUMNS)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for draws, labels, *tf in (batch.columns for batch in batches):
+                terms = TermBatch.of(*tf)
+                terms, leaves = terms.take(np.argsort(terms.bucket)), terms.leaves(*splits)
+                for tree, (node, bucket) in trials.items():
+                    rows = np.ones(terms.posts)
+                    if bootstrap:
+                        rows = bootstrap_weights(draws.to_numpy(), salts[tree])
+                    sizes = (rows, rows * labels.to_numpy())
+                    totals = [np.bincount(leaves[tree], size) for size in sizes]
+                    yield as_batch(tree, np.arange(len(totals[0])), NO_BUCKET, 0, *totals)
+
+                    trial, entry = equal_pairs(bucket, terms.bucket)
+                    in_node = leaves[tree][terms.post[entry]] == node[trial]
+                    found, at = terms.take(entry[in_node]), node[trial[in_node]]
+                    weights = (size[found.post] for size in sizes)
+                    yield as_batch(tree, at, found.bucket, found.count, *weights)
 
-        def drawn_buckets(node: _Node) -> np.ndarray:
-            random = np.random.default_rng([self.seed, node.tree, node.number])
-            available = features[node.forest]
-            return random.choice(available, self._buckets_to_try(available), replace=False)
-
-        rows = [
-            (index, n.forest, n.tree, n.path, n.rows, n.positives, drawn_buckets(n))
-            for index, n in enumerate(nodes)
-        ]
-        return spark.createDataFrame(pa.table(list(zip(*rows)), schema=_NODE_SCHEMA))
-
-    def _buckets_to_try(self, available: np.ndarray) -> int:
-        return min(len(available), self.buckets_per_node or math.ceil(math.sqrt(len(available))))
-
-    def _sample_sizes(self, df: DataFrame, *keys: str) -> DataFrame:
-        """``rows`` and ``positives`` per key, each row counted as often as its tree drew it."""
-        steps = " ".join(f"WHEN chance < {edge}D THEN {n}" for n, edge in enumerate(_POISSON_CDF))
-        times = f"CASE {steps} ELSE {len(_POISSON_CDF)} END" if self.bootstrap else "1"
         return (
-            df.withColumn("chance", uniform(F.col("draw"), F.lit(self.seed), F.col("tree")))
-            .withColumn("times", F.expr(times))
-            .groupBy(*keys)
-            .agg(F.expr("sum(times) AS rows"), F.expr("sum(times * label) AS positives"))
-            .where("rows > 0")
+            examples.select("draw", "label", *vector_parts("tf"))
+            .mapInArrow(count, ", ".join(f"{name} BIGINT" for name in _COUNT_COLUMNS))
+            .where(F.col("rows") > 0)
+            .groupBy("tree", "node", "bucket", "min_count")
+            .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
         )
 
 
-def _sparse_rows(training: TrainingSet, forest: int) -> DataFrame:
-    tf = F.unwrap_udt("tf")
-    return training.examples.select(
-        F.lit(forest).alias("forest"),
-        "draw",
-        F.col("label").cast("int"),
-        F.map_from_arrays(tf["indices"], tf["values"]).alias("counts"),
-    )
-
-
-def _purest_splits(histogram: DataFrame) -> DataFrame:
-    """From rows per node, bucket and exact count to each node's split of the greatest gain."""
-    at_least = Window.partitionBy("node", "bucket").orderBy(F.desc("min_count"))
-    passing = histogram.repartition("node").withColumns(
-        {name: F.sum(name).over(at_least) for name in ("rows", "positives")}
+def _purest_splits(counts: DataFrame) -> DataFrame:
+    """One row per node: its size, its split of the greatest ``gain``, and the rows that pass."""
+    whole_node = Window.partitionBy("tree", "node")
+    at_least = Window.partitionBy("tree", "node", "bucket").orderBy(F.desc("min_count"))
+    sizes = ("rows", "positives")
+    splits = counts.repartition("tree", "node").withColumns(
+        {f"node_{name}": F.max(name).over(whole_node) for name in sizes}
+        | {name: F.sum(name).over(at_least) for name in sizes}
     )
     # The fall in Gini impurity, up to a factor that is the same for all splits of a node.
     gain = F.try_divide(
         F.expr("pow(double(positives) * node_rows - double(node_positives) * rows, 2)"),
         F.expr("double(rows) * (node_rows - rows)"),
     )
-    best = F.max(F.struct("gain", "bucket", "min_count", "rows", "positives"))
-    useful = passing.withColumn("gain", gain).where("gain > 0")
-    return useful.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+    described = ("bucket", "min_count", *sizes, "node_rows", "node_positives")
+    best = F.max(F.struct(gain.alias("gain"), *described)).alias("best")
+    return splits.groupBy("tree", "node").agg(best).select("tree", "node", "best.*")
+
+
+def _apply_split(model: ForestModel, split: Row) -> list[int]:
+    """Record a node and, if it gains anything, its split. Returns the children still mixed."""
+    at = (split.tree, split.node)
+    model.positive_share[at] = split.node_positives / split.node_rows
+    if not split.gain:
+        return []
+    model.split_bucket[at], model.min_count[at] = split.bucket, split.min_count
+    children = {
+        2 * split.node: (split.node_positives - split.positives) / (split.node_rows - split.rows),
+        2 * split.node + 1: split.positives / split.rows,
+    }
+    model.positive_share[split.tree, list(children)] = list(children.values())
+    return [child for child, share in children.items() if 0 < share < 1]

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.execution import map_concurrently
-from moodwire.ml.features import NUM_BUCKETS, TermStatistics, TrainingSet
+from moodwire.ml.batches import TermBatch
+from moodwire.ml.features import TrainingSet, vector_parts
 from moodwire.ml.models import Classifier, LinearModel
-from moodwire.workspace import materialize
+from moodwire.workspace import checkpointed
 
 INTERCEPT_BUCKET = -1
 
@@ -68,9 +69,8 @@ class LogisticRegression(Classifier):
         its own copy of the features in the cache.
         """
         spark = training_sets[0].examples.sparkSession
-        features = map_concurrently(spark, _packed_features, training_sets)
-        inputs = list(zip(features, (training.statistics for training in training_sets)))
-        tasks = max(_task_count(training.statistics) for training in training_sets)
+        inputs = list(zip(training_sets, map_concurrently(spark, _packed_features, training_sets)))
+        tasks = max(map(_task_count, training_sets))
         models = map_concurrently(
             spark,
             lambda job: job[0]._optimize(*job[1]),
@@ -79,7 +79,8 @@ class LogisticRegression(Classifier):
         )
         return [models[at : at + len(inputs)] for at in range(0, len(models), len(inputs))]
 
-    def _optimize(self, features: DataFrame, statistics: TermStatistics) -> LogisticModel:
+    def _optimize(self, training: TrainingSet, features: DataFrame) -> LogisticModel:
+        statistics = training.statistics
         buckets = statistics.frequent_buckets
         idf = statistics.idf[buckets]
         if not statistics.has_both_classes or not idf.any():
@@ -92,7 +93,7 @@ class LogisticRegression(Classifier):
             maxIter=self.max_iterations,
             tol=self.tolerance,
             # Enough levels that no task adds up more than about a hundred gradients.
-            aggregationDepth=max(2, math.ceil(math.log(_task_count(statistics), 100))),
+            aggregationDepth=max(2, math.ceil(math.log(_task_count(training), 100))),
         ).fit(features)
         objectives = np.array(fitted.summary.objectiveHistory)
         return LogisticModel(
@@ -105,32 +106,20 @@ def _packed_features(training: TrainingSet) -> DataFrame:
 
     The others are always 0, yet would cost the optimizer as much in each of its steps.
     """
-    frequent, idf = training.statistics.frequent_buckets, training.statistics.idf
-    size = len(frequent)
-    place = np.full(NUM_BUCKETS, -1, dtype=np.int32)
-    place[frequent] = np.arange(size)
+    frequent = training.statistics.frequent_buckets
+    idf = training.statistics.idf[frequent]
 
     @F.arrow_udf(VectorUDT())
     def pack(buckets: pa.Array, counts: pa.Array) -> pa.Array:
-        bucket, count = buckets.flatten().to_numpy(), counts.flatten().to_numpy()
-        kept = place[bucket] >= 0
-        starts = np.append(0, np.cumsum(buckets.value_lengths().to_numpy()))
-        offsets = np.append(0, np.cumsum(kept))[starts].astype(np.int32)
-        sparse_vectors = {
-            "type": np.zeros(len(buckets), dtype=np.int8),
-            "size": np.full(len(buckets), size, dtype=np.int32),
-            "indices": pa.ListArray.from_arrays(offsets, place[bucket][kept]),
-            "values": pa.ListArray.from_arrays(offsets, (count * idf[bucket])[kept]),
-        }
-        return pa.record_batch(sparse_vectors).to_struct_array()
+        return TermBatch.of(buckets, counts).as_vectors(frequent, idf)
 
-    tf = F.unwrap_udt("tf")
-    packed = training.examples.select("label", pack(tf["indices"], tf["values"]).alias("features"))
-    return materialize(packed, "features").coalesce(_task_count(training.statistics))
+    features = pack(*vector_parts("tf")).alias("features")
+    packed = checkpointed(training.in_full_batches().select("label", features))
+    return packed.coalesce(_task_count(training))
 
 
-def _task_count(statistics: TermStatistics) -> int:
-    return 1 + int(statistics.class_sizes.sum()) // _MIN_ROWS_PER_TASK
+def _task_count(training: TrainingSet) -> int:
+    return 1 + training.size // _MIN_ROWS_PER_TASK
 
 
 def _fit_intercept(class_sizes: np.ndarray) -> tuple[float, float]:

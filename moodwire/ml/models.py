@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.execution import map_concurrently
 from moodwire.ml.features import TrainingSet, hashing_tf, scale_terms
 from moodwire.ml.labels import sentiment_name
 
@@ -70,4 +71,5 @@ class Classifier(ABC):
 
         A family overrides this where those fits can share work.
         """
-        return [[setting.fit(training) for training in training_sets] for setting in settings]
+        spark = training_sets[0].examples.sparkSession
+        return [map_concurrently(spark, setting.fit, training_sets) for setting in settings]

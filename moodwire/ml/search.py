@@ -18,7 +18,8 @@ from moodwire.ml.naive_bayes import NaiveBayes
 from moodwire.ml.splits import fold_number
 from moodwire.operators.curves import TIE_DECIMALS, best_worst_model, mean_fold_auc, score_auc
 from moodwire.operators.tallies import hard_label_areas
-from moodwire.workspace import materialize
+from moodwire.sources.tables import small_table
+from moodwire.workspace import checkpointed
 
 FOLDS = 3
 
@@ -60,8 +61,7 @@ def cross_validate(
         raise ValueError("cross-validation needs at least two folds")
     spark = examples.sparkSession
     candidates = list(candidates or param_grid())
-    numbered = examples.select("draw", "label", "tf", fold_number(folds).alias("fold"))
-    folded = materialize(numbered, "examples")
+    folded = checkpointed(examples.select("draw", "label", "tf", fold_number(folds).alias("fold")))
     statistics = fold_statistics(folded, folds)
 
     def without(fold: int) -> TrainingSet:
@@ -75,7 +75,7 @@ def cross_validate(
         return _score_with_each(held_out, [models[candidate][fold] for candidate in candidates])
 
     scored = reduce(DataFrame.union, map_concurrently(spark, score, range(folds)))
-    leaderboard = model_leaderboard(materialize(scored, "held-out"), candidates)
+    leaderboard = model_leaderboard(checkpointed(scored), candidates)
     winner = candidates[leaderboard.where("is_best").first().candidate - 1]
     refitted = winner.fit(TrainingSet(folded, reduce(add, statistics)))
     return SearchResult(leaderboard, winner, refitted)
@@ -87,12 +87,12 @@ def model_leaderboard(predictions: DataFrame, candidates: Sequence[Classifier])
     areas = dict(means.collect())
     rows = [(number, c.name, areas.get(number)) for number, c in enumerate(candidates, start=1)]
     schema = "candidate INT, model STRING, avg_auc DOUBLE"
-    return best_worst_model(predictions.sparkSession.createDataFrame(rows, schema)).drop("position")
+    return best_worst_model(small_table(predictions.sparkSession, rows, schema)).drop("position")
 
 
 def holdout_report(model: SentimentModel, examples: DataFrame) -> DataFrame:
     """One row of curve areas and tallies for `model` on examples that it has not seen."""
-    scores = materialize(model.predict(examples, "score").select("label", "score"), "test-scores")
+    scores = checkpointed(model.predict(examples, "score").select("label", "score"))
     predictions = scores.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     return hard_label_areas(predictions).select(

@@ -10,6 +10,7 @@ from moodwire.functions.parsing import parse_day
 from moodwire.operators.ranking import latest_per_key
 from moodwire.operators.relational import cast_int, drop_nulls
 
+TIMELINE_KEY = ("country_code", "report_date")
 TIMELINE_COUNTS = ("cases", "recovered")
 
 # What makes one record newer than another. The figures come last, to settle ties repeatably.
@@ -24,13 +25,17 @@ def totals_by_date(timeline: DataFrame, counts: Sequence[str]) -> DataFrame:
     return cast_int(timeline, counts).groupBy("fetch_id", "report_date").agg(*sums)
 
 
+def timeline_revisions(timeline: DataFrame) -> DataFrame:
+    """The timeline rows that name a country and a date, with integer counts and their poll."""
+    typed = cast_int(drop_nulls(timeline, TIMELINE_KEY), TIMELINE_COUNTS)
+    return typed.select(*TIMELINE_KEY, *TIMELINE_COUNTS, "fetch_id", "fetched_at")
+
+
 def current_totals_by_day(timeline: DataFrame) -> DataFrame:
     """Worldwide figures per calendar day, from each country's newest revision of that day."""
-    dated = compute_once(timeline, "day", parse_day(F.col("report_date")))
-    keys = ["country_code", "day"]
-    revisions = cast_int(drop_nulls(dated, keys), TIMELINE_COUNTS).select(*keys, *TIMELINE_RECENCY)
+    newest = latest_per_key(timeline_revisions(timeline), TIMELINE_KEY, TIMELINE_RECENCY)
     return (
-        latest_per_key(revisions, keys, TIMELINE_RECENCY)
+        drop_nulls(compute_once(newest, "day", parse_day(F.col("report_date"))), ["day"])
         .groupBy("day")
         .agg(F.count("*").alias("countries"), *(F.sum(c).alias(c) for c in TIMELINE_COUNTS))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.workspace import materialize
+from moodwire.workspace import checkpointed
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     ranges before it. The ranges are stored first because their bounds come from a random
     sample, and counting and shifting must see the same ones.
     """
-    ranges = materialize(
+    ranges = checkpointed(
         # The input partition breaks ties, so that a flood of equal rows spans several ranges.
         df.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
@@ -51,8 +51,7 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
             *df.columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_serial"),
-        ),
-        "sorted",
+        )
     )
     # One row per shuffle partition, whatever the size of the data.
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from moodwire.execution import compute_once
-from moodwire.functions.json_values import as_declared, declared_fields, member, objects
 from moodwire.sources import feeds
-from moodwire.sources.json_documents import with_document
+from moodwire.sources.json_documents import document_root, with_document
 
 # The states and territories on the map: a complete day of the state feed has this many records.
 MAPPED_STATES = 56
@@ -15,20 +14,17 @@ MAPPED_STATES = 56
 
 def check_responses(documents: DataFrame) -> DataFrame:
     """Each response's ``verdict`` and, if that is ``ok``, the number of records in it."""
-    document = F.col("document")
-    record_array = F.coalesce(
-        *(
-            F.when(F.col("feed") == feed, member(document, key))
-            for feed, key in feeds.RECORDS_KEY.items()
-        )
-    )
+    counts = [
+        F.when(F.col("feed") == feed, F.array_size(_records(feed, StructType())))
+        for feed in feeds.RECORDS_KEY
+    ]
     verdict = (
         F.when(F.col("body").isNull() | ~F.col("body").rlike(r"[^ \t\r\n]"), "empty")
-        .when(document.isNull(), "invalid")
+        .when(F.col("document").isNull(), "invalid")
         .when(F.col("records").isNull(), "wrong_shape")
         .otherwise("ok")
     )
-    counted = with_document(documents).withColumn("records", F.array_size(objects(record_array)))
+    counted = with_document(documents).withColumn("records", F.coalesce(*counts))
     return counted.select(
         "fetch_id", "feed", verdict.alias("verdict"), F.col("records").cast("bigint")
     )
@@ -39,15 +35,15 @@ def reconcile_totals(documents: DataFrame) -> DataFrame:
 
     A sum or difference beyond 64 bits is null rather than an error.
     """
-    document = F.col("document")
+    confirmed = StructType([feeds.TOTALS_SCHEMA["TotalConfirmed"]])
     summaries = with_document(feeds.responses(documents, feeds.SUMMARY))
-    countries = objects(member(document, feeds.RECORDS_KEY[feeds.SUMMARY]))
-    listed = compute_once(summaries, "totals", F.transform(countries, _total_confirmed))
+    listed = compute_once(summaries, "totals", _records(feeds.SUMMARY, confirmed)["TotalConfirmed"])
+    worldwide = document_root().member(feeds.TOTALS_KEY).read(confirmed)
     figures = listed.where(F.col("totals").isNotNull()).select(
         "fetch_id",
         F.array_size("totals").cast("bigint").alias("countries"),
         _sum_of_known(F.col("totals")).alias("country_total"),
-        _total_confirmed(member(document, feeds.TOTALS_KEY)).alias("global_total"),
+        worldwide["TotalConfirmed"].alias("global_total"),
     )
     return figures.withColumn("difference", F.try_subtract("global_total", "country_total"))
 
@@ -59,18 +55,15 @@ def latest_top_k(documents: DataFrame, k: int = MAPPED_STATES) -> DataFrame:
     makes no such assumption.
     """
     in_sort_order = StructType([feeds.STATE_SCHEMA[f] for f in ("Date", "Province", "Confirmed")])
-    records = F.transform(
-        objects(F.col("document")), lambda item: F.struct(*declared_fields(item, in_sort_order))
-    )
-    newest = F.slice(F.sort_array(records, asc=False), 1, k)
+    newest = F.slice(F.sort_array(_records(feeds.STATES, in_sort_order), asc=False), 1, k)
     return with_document(feeds.responses(documents, feeds.STATES)).select(
         "fetch_id", F.inline(newest).alias("report_date", "province", "confirmed")
     )
 
 
-def _total_confirmed(record: Column) -> Column:
-    field = feeds.TOTALS_SCHEMA["TotalConfirmed"]
-    return as_declared(member(record, field.name), field.dataType)
+def _records(feed: str, fields: StructType) -> Column:
+    """The objects in a response's record array, or null if it has no such array."""
+    return F.array_compact(document_root().member(feeds.RECORDS_KEY[feed]).read(ArrayType(fields)))
 
 
 def _sum_of_known(numbers: Column) -> Column:

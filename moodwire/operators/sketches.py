@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions import text
 from moodwire.operators.lookups import broadcast_if_small
 from moodwire.operators.words import CLOUD_WORDS, without_stop_words
+from moodwire.sources.tables import small_table
 
 # A frequent-items sketch with m counters is off by at most this many times total / m.
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -46,7 +47,7 @@ def approx_top_words(
     )
     if len(frequent) < k:
         frequent += _any_other_words(occurrences, [row[0] for row in frequent], k - len(frequent))
-    return df.sparkSession.createDataFrame(frequent, "word STRING, estimate BIGINT")
+    return small_table(df.sparkSession, frequent, "word STRING, estimate BIGINT")
 
 
 def _any_other_words(occurrences: DataFrame, found: list[str], wanted: int) -> list[Row]:

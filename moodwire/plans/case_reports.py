@@ -13,13 +13,14 @@ from moodwire.plans.inputs import feed_documents, lookup_from_csv
 from moodwire.sources import feeds
 from moodwire.sources.keyed_table import KeyedTable
 from moodwire.sources.tables import read_table, store_table
-from moodwire.workspace import materialize, new_folder
+from moodwire.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
 REPORTED_DATES = "%2020%"
 MERGE_BATCHES = 2
 
+_CONFIRMED = ("country", "total_confirmed", "report_date")
 _TOTALS = ("new_confirmed", "total_confirmed", "total_deaths", "total_recovered")
 
 
@@ -56,12 +57,11 @@ def country_confirmed_report(
     """Each country's confirmed total dated 2020, per summary response. Logs the records loaded."""
     loaded = Observation()
     records = (
-        feeds.country_records(feed_documents(spark, data_dir))
-        .select("fetch_id", "country", "total_confirmed", "report_date")
+        feeds.country_records(feed_documents(spark, data_dir), *_CONFIRMED)
+        .select("fetch_id", *_CONFIRMED)
         .observe(loaded, F.count("*").alias("rows"))
     )
-    dated = like_filter(records, "report_date", dates_like).drop("report_date")
-    report = materialize(dated, "country-confirmed")
+    report = checkpointed(like_filter(records, "report_date", dates_like).drop("report_date"))
     log.info("loaded %d country records", loaded.get["rows"])
     return report
 
@@ -73,7 +73,7 @@ def world_case_map(
     dates_like: str = REPORTED_DATES,
 ) -> DataFrame:
     """The world map's table: country code and confirmed cases dated 2020, per summary response."""
-    records = feeds.country_records(feed_documents(spark, data_dir))
+    records = feeds.country_records(feed_documents(spark, data_dir), *_CONFIRMED)
     codes = lookup_from_csv(spark, data_dir, "country_codes", lookup_csv)
     return lookups.country_map(like_filter(records, "report_date", dates_like), codes)
 
@@ -149,7 +149,7 @@ def unmatched_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
         unmatched = lookups.unmatched_names(names.toDF("name"), listed.toDF("name"))
         return unmatched.select(F.lit(kind).alias("kind"), "*")
 
-    countries = feeds.country_records(feed_documents(spark, data_dir))
+    countries = feeds.country_records(feed_documents(spark, data_dir), "country")
     states = read_table(spark, data_dir, "state_reports").select("province")
     return check("country", countries.select("country")).unionByName(check("state", states))
 
@@ -160,7 +160,7 @@ def country_latest_upsert(
     """Merge the summary responses, batch by batch, into a table of each country's current total."""
 
     def records(documents: DataFrame) -> DataFrame:
-        named = drop_nulls(feeds.country_records(documents), ["country"])
+        named = drop_nulls(feeds.country_records(documents, *_CONFIRMED), ["country"])
         return named.select("country", *cases.COUNTRY_RECENCY)
 
     arrivals = cut_into_batches(feed_documents(spark, data_dir), "fetch_id", batches)
@@ -173,14 +173,10 @@ def timeline_revision_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = MERGE_BATCHES
 ) -> DataFrame:
     """Merge the timeline polls, batch by batch, into a table with a row per country and date."""
-    keys = ["country_code", "report_date"]
-    timeline = drop_nulls(read_table(spark, data_dir, "case_timeline"), keys)
-    revisions = cast_int(timeline, cases.TIMELINE_COUNTS).select(
-        *keys, *cases.TIMELINE_COUNTS, "fetch_id", "fetched_at"
-    )
+    revisions = cases.timeline_revisions(read_table(spark, data_dir, "case_timeline"))
     arrivals = cut_into_batches(revisions, "fetch_id", batches)
     path = output or new_folder(spark, "timeline-current")
-    return _merge_all(arrivals, path, keys, cases.TIMELINE_RECENCY)
+    return _merge_all(arrivals, path, cases.TIMELINE_KEY, cases.TIMELINE_RECENCY)
 
 
 def _merge_all(

@@ -18,8 +18,8 @@ from moodwire.ml.store import load_model, save_model
 from moodwire.operators.cleaning import original_prose
 from moodwire.operators.words import top_words
 from moodwire.plans.inputs import all_examples, archive_from_csv, archived_tweets, labelled_posts
-from moodwire.sources.tables import read_table
-from moodwire.workspace import materialize, new_folder
+from moodwire.sources.tables import read_table, small_table
+from moodwire.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -128,7 +128,7 @@ def logistic_regression_weights(spark: SparkSession, data_dir: str) -> DataFrame
     With a single class there is no finite optimum, and there are no rows.
     """
     training = _stored_training_set(spark, data_dir)
-    model = LogisticRegression(max_iterations=100, tolerance=1e-4).fit(training)
+    model = LogisticRegression(max_iterations=100, tolerance=1e-3).fit(training)
     return model.parameters(spark).where(F.lit(training.statistics.has_both_classes))
 
 
@@ -146,11 +146,11 @@ def logistic_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         for step in range(setting.max_iterations + 1)
     ]
     schema = "candidate INT, penalty DOUBLE, l1_share DOUBLE, iteration INT, objective DOUBLE"
-    return spark.createDataFrame(rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def _predict_all_splits(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
-    examples = materialize(as_examples(random_split(labelled_posts(spark, data_dir))), "examples")
+    examples = checkpointed(as_examples(random_split(labelled_posts(spark, data_dir))))
     model = classifier.fit(TrainingSet.of(examples.where(F.col("split") == "train")))
     predicted = model.predict(examples)
     polarity = polarity_of(F.col("p_positive") > 0.5).alias("predicted")
@@ -167,5 +167,4 @@ def _examples_of_split(spark: SparkSession, data_dir: str, split: str) -> DataFr
 
 
 def _stored_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    examples = all_examples(spark, data_dir).select("label", "tf")
-    return TrainingSet.of(materialize(examples, "examples"))
+    return TrainingSet.of(checkpointed(all_examples(spark, data_dir).select("label", "tf")))

@@ -18,7 +18,7 @@ from moodwire.plans.inputs import (
     stored_statuses,
 )
 from moodwire.sources.tables import read_table
-from moodwire.workspace import materialize
+from moodwire.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def clean_tweets(spark: SparkSession, data_dir: str, tweets_csv: str | None = No
     loaded = Observation()
     tweets = archive_from_csv(spark, data_dir, tweets_csv).select("tweet_id", "tweet")
     counted = tweets.observe(loaded, F.count("*").alias("rows"))
-    cleaned = materialize(cleaning.clean_tweets(counted).toDF("tweet_id", "cleaned"), "cleaned")
+    cleaned = checkpointed(cleaning.clean_tweets(counted).toDF("tweet_id", "cleaned"))
     log.info("loaded %d tweets", loaded.get["rows"])
     return cleaned
 

@@ -76,9 +76,11 @@ def global_totals(documents: DataFrame) -> DataFrame:
     return totals.withColumnsRenamed(_COLUMN_NAMES)
 
 
-def country_records(documents: DataFrame) -> DataFrame:
-    """Every country record of the summary responses."""
-    records = json_records_scan(responses(documents, SUMMARY), RECORDS_KEY[SUMMARY], COUNTRY_SCHEMA)
+def country_records(documents: DataFrame, *columns: str) -> DataFrame:
+    """Every country record of the summary responses. Name `columns` to decode only those."""
+    fields = [f for f in COUNTRY_SCHEMA if not columns or _COLUMN_NAMES[f.name] in columns]
+    summaries = responses(documents, SUMMARY)
+    records = json_records_scan(summaries, RECORDS_KEY[SUMMARY], StructType(fields))
     return records.withColumnsRenamed(_COLUMN_NAMES)
 
 

@@ -8,10 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from moodwire.execution import compute_once
-from moodwire.functions.json_values import declared_fields, elements, is_object, member
+from moodwire.functions.json_values import JsonValue, convert_fields
 
 _END_MARK = uuid.uuid4().hex
 
@@ -30,6 +30,8 @@ def read_json_documents(spark: SparkSession, path: str, feed: str) -> DataFrame:
 def with_document(df: DataFrame, column: str = "body") -> DataFrame:
     """Add ``document``: the parsed `column`, or null unless it is exactly one JSON value.
 
+    Read it through `document_root`.
+
     JSON lets an object repeat a key, and the last value wins. Spark accepts that only through
     a session setting, which this turns on so that such documents are not lost.
     """
@@ -39,20 +41,24 @@ def with_document(df: DataFrame, column: str = "body") -> DataFrame:
     marked = F.concat(F.lit("["), F.col(column), F.lit(f',"{_END_MARK}"]'))
     parsed = compute_once(df, "document", F.try_parse_json(marked))
     is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARK
-    value = F.try_variant_get("document", "$[0]", "variant")
-    return compute_once(parsed, "document", F.when(is_whole, value))
+    return compute_once(parsed, "document", F.when(is_whole, F.col("document")))
+
+
+def document_root() -> JsonValue:
+    """The top-level value in the column that `with_document` adds."""
+    return JsonValue(F.col("document"), "$[0]")
 
 
 def json_object_scan(documents: DataFrame, key: str, schema: StructType) -> DataFrame:
     """One row per document that holds an object under `key`."""
-    record = member(F.col("document"), key)
-    return _typed_objects(with_document(documents).withColumn("record", record), schema)
+    record = document_root().member(key).extract(schema)
+    return _typed_objects(compute_once(with_document(documents), "record", record), schema)
 
 
 def json_records_scan(documents: DataFrame, key: str | None, schema: StructType) -> DataFrame:
     """One row per object in the array under `key`, with its ``position`` there, from 1."""
-    items = F.posexplode(elements(member(F.col("document"), key))).alias("position", "record")
-    records = with_document(documents).select("*", items)
+    items = document_root().member(key).extract(ArrayType(schema))
+    records = with_document(documents).select("*", F.posexplode(items).alias("position", "record"))
     return _typed_objects(records.withColumn("position", F.col("position") + 1), schema)
 
 
@@ -64,4 +70,4 @@ def json_array_scan(documents: DataFrame, schema: StructType) -> DataFrame:
 def _typed_objects(records: DataFrame, schema: StructType) -> DataFrame:
     record = F.col("record")
     kept = [name for name in records.columns if name not in ("body", "document", "record")]
-    return records.where(is_object(record)).select(*kept, *declared_fields(record, schema))
+    return records.where(record.isNotNull()).select(*kept, *convert_fields(record, schema))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from moodwire.execution import cached
 from moodwire.operators.ranking import latest_per_key
+from moodwire.sources.tables import small_table
 from moodwire.workspace import glob_paths
 
 _FOLDER = re.compile(r"/version=(?P<version>\d+)(/shard=(?P<shard>-?\d+)|/_SUCCESS)?$")
@@ -43,13 +45,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of every key in `rows` by the rows given for it."""
-        with cached(rows):
-            new_keys = rows.select(*self.keys)
 
-            def replace(stored: DataFrame) -> DataFrame:
-                same_key = [stored[key].eqNullSafe(new_keys[key]) for key in self.keys]
-                return stored.join(new_keys, same_key, "left_anti").unionByName(rows)
+        def replace(stored: DataFrame) -> DataFrame:
+            same_key = [stored[key].eqNullSafe(rows[key]) for key in self.keys]
+            return stored.join(rows, same_key, "left_anti").unionByName(rows)
 
+        # The first batch, which may be a whole archive, is read only once.
+        with nullcontext() if self.is_empty() else cached(rows):
             self._rewrite(rows, replace)
 
     def merge_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
@@ -83,7 +85,7 @@ class KeyedTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _glob(self, pattern: str) -> list[str]:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from moodwire.execution import compute_once
-from moodwire.functions.json_values import declared_fields, is_object, is_present, member
+from moodwire.functions.json_values import convert
 from moodwire.functions.parsing import parse_status_time
 from moodwire.functions.text import full_text
-from moodwire.sources.json_documents import with_document
+from moodwire.sources.json_documents import document_root, with_document
 
 STATUS_COLUMNS = ("status_id", "created_at", "full_text", "screen_name", "source", "lang")
 FAILURE_REASONS = ("malformed", "no_id", "no_text", "no_user")
@@ -40,17 +40,18 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
     Keep-alives, whose ``payload`` is null or blank, are dropped.
     """
-    document = F.col("document")
     parsed = with_document(lines.where(F.col("payload").rlike(r"\S")), "payload")
-    typed = compute_once(parsed, "status", F.struct(*declared_fields(document, STATUS_SCHEMA)))
-
+    extracted = compute_once(parsed, "status", document_root().extract(STATUS_SCHEMA))
     status = F.col("status")
+    typed = compute_once(extracted, "status", convert(status, STATUS_SCHEMA))
+
     # A damaged extended_tweet must not let the cut-off text pass for the whole one.
-    is_extended = is_present(member(document, "extended_tweet"))
+    is_extended = document_root().member("extended_tweet").is_present()
     text = F.when(is_extended, status["extended_tweet"]["full_text"]).otherwise(status["text"])
     screen_name = status["user"]["screen_name"]
     reason = (
-        F.when(status["id"].isNull(), F.when(is_object(document), "no_id").otherwise("malformed"))
+        F.when(status.isNull(), "malformed")
+        .when(status["id"].isNull(), "no_id")
         .when(text.isNull(), "no_text")
         .when(screen_name.isNull(), "no_user")
     )

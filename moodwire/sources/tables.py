@@ -1,6 +1,11 @@
 """The stored Parquet tables: their schemas, and reading and writing them."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Times carry no zone and mean UTC.
 TABLE_SCHEMAS = {
@@ -41,6 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares every later use a Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Make `df` the content of the Parquet table at `path` and return the stored rows."""
     df.write.mode("overwrite").parquet(path)

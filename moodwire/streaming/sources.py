@@ -1,11 +1,11 @@
 """Streams over folders that files are delivered to, and replays of stored tables."""
 
 import math
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.execution import spread_if_small
 from moodwire.operators.relational import batch_number
 from moodwire.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from moodwire.workspace import new_folder
@@ -45,4 +45,5 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, deliveries: int
         maxFilesPerTrigger=max(1, math.ceil(files / deliveries)), recursiveFileLookup=True
     )
     # A file stream takes a folder or a glob, so a table that is one file is named by a glob.
-    return reader.parquet(re.sub(r"(.)$", r"[\1]", path))
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return spread_if_small(stream, rows.columns[0], scan=rows)

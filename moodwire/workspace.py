@@ -30,8 +30,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/moodwire/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared folder, so that every later use sees the same rows."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` to the shared folder and read it back, so that every use sees the same rows."""
+    """Like `checkpointed`, as Parquet: slower to write, but joins are planned by its true size."""
     spark = df.sparkSession
     path = new_folder(spark, purpose)
     df.write.parquet(path)

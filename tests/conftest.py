@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     """A session far from UTC and with daylight saving, on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
     }

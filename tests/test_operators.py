@@ -35,7 +35,8 @@ def test_numbering_is_gapless_and_splits_a_flood_of_equal_rows(spark, settings):
 
     in_order = sorted(values, key=lambda value: -1 if value is None else value, reverse=True)
     assert_rows(numbered, enumerate(in_order, start=1))
-    assert max(spark.read.parquet(path).count() for path in numbered.inputFiles()) < 2000
+    range_sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in range_sizes) < 2000
 
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
