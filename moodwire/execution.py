@@ -1,4 +1,4 @@
-"""Small helpers that control how often, and how concurrently, Spark computes something."""
+"""Small helpers that steer where, how often and how concurrently Spark computes something."""
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_PARALLELISM = 8
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_ROW_OVERHEAD_BYTES = 64
 
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -37,6 +40,16 @@ def spread_if_small(df: DataFrame, key: str, scan: DataFrame | None = None) -> D
     return df.repartition(cores, key) if 2 * tasks <= cores else df
 
 
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure one side of a join and mark it for broadcast if it is small.
+
+    A larger one is joined by a shuffle, where adaptive execution splits the hot keys.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    size = side.select(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(side) if size <= max_bytes else side
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for a block. Its lineage stays, so blocks of a lost executor are recomputed."""

@@ -13,7 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from moodwire.workspace import materialize
+from moodwire.execution import broadcast_if_small
+from moodwire.workspace import checkpointed
 
 CURVE_BINS = 1000
 # Mean areas that agree to this many decimals are tied.
@@ -38,14 +39,15 @@ def binned_score_auc(
     them. A crowded or tied stretch thus gets bins of its own, no bin of unequal scores holds
     more than 3 / `bins` of the rows, and the area is off by no more than that.
     """
-    scored = _scored(predictions, per)
+    # Joined on a struct, which unlike a plain key also matches where the key is null.
+    scored = _scored(predictions, per).withColumn("group", F.struct(*per))
     cuts = bins // 2
     shares = F.expr(f"array({', '.join(f'{(i + 1) / cuts}D' for i in range(cuts))})")
     quantiles = F.percentile_approx("score", shares, 2 * bins).alias("edges")
-    # Stored, so that Spark knows its size: it broadcasts few groups and splits hot ones of many.
-    edges = materialize(scored.groupBy(*per).agg(quantiles), "bin-edges")
-    counts = _label_counts(_with_bin(scored.join(edges, list(per)), cuts), [*per, "bin"])
-    return _with_area(_rank_sums(counts, per, "bin"))
+    # Computed again, the approximate quantiles could differ between the tasks that use them.
+    edges = checkpointed(scored.groupBy("group").agg(quantiles))
+    binned = _with_bin(scored.join(broadcast_if_small(edges), "group"), cuts)
+    return _with_area(_rank_sums(_label_counts(binned, [*per, "bin"]), per, "bin"))
 
 
 def roc_pr_curve(predictions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +69,8 @@ def roc_pr_curve(predictions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         return F.col(f"{name}_above") + F.sum(name).over(_running(["slice_key"], F.desc("score")))
 
     keyed = counts.withColumn("slice_key", F.struct(*within_slice))
-    points = keyed.join(offsets, "slice_key").withColumns(
+    # The join shuffles by slice, which the window needs anyway.
+    points = keyed.join(offsets.hint("shuffle_hash"), "slice_key").withColumns(
         {"position": so_far("points"), "tp": so_far("positives"), "fp": so_far("negatives")}
     )
     return points.select(

@@ -3,18 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 2**20
-_ROW_OVERHEAD_BYTES = 64
-
-
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table of text columns and mark it for broadcast if it is small.
-
-    A larger one is joined by a shuffle, where adaptive execution splits the hot names.
-    """
-    row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + _ROW_OVERHEAD_BYTES
-    size = lookup.select(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+from moodwire.execution import broadcast_if_small
 
 
 def country_map(countries: DataFrame, country_codes: DataFrame) -> DataFrame:

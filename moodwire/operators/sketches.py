@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from moodwire.execution import broadcast_if_small
 from moodwire.functions import text
-from moodwire.operators.lookups import broadcast_if_small
 from moodwire.operators.words import CLOUD_WORDS, without_stop_words
 from moodwire.sources.tables import small_table
 

@@ -3,7 +3,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators import collection, lookups, ranking, relational
+from moodwire.execution import broadcast_if_small
+from moodwire.operators import collection, ranking, relational
 from moodwire.operators.collection import CollectorRules
 from moodwire.sources.statuses import from_stored
 from tests.helpers import assert_rows, physical_plan, table
@@ -43,7 +44,7 @@ def test_numbering_is_gapless_and_splits_a_flood_of_equal_rows(spark, settings):
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, settings, max_bytes, is_broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     names = spark.range(20).select(F.col("id").cast("string").alias("name"))
-    joined = names.join(lookups.broadcast_if_small(names, max_bytes), "name")
+    joined = names.join(broadcast_if_small(names, max_bytes), "name")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
     assert joined.count() == 20
 

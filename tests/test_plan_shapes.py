@@ -67,6 +67,11 @@ def test_a_hot_group_is_reduced_before_it_is_shuffled(plan_of):
     assert "partial_max" in latest and "Window" not in latest
 
 
+def test_scores_are_never_the_broadcast_side(plan_of):
+    assert "Broadcast" not in plan_of("roc_pr_curve")
+    assert re.search("BroadcastHashJoin .* BuildRight", plan_of("binned_score_auc"))
+
+
 @pytest.mark.parametrize("job", ["score_auc", "roc_pr_curve"])
 def test_no_window_orders_all_scores_of_a_candidate(plan_of, job):
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of(job))
