@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one or all of them, or collect tweets from a folder."""
+"""The command line: import files, list and run jobs, or collect tweets from a folder."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from moodwire.operators.collection import DEFAULT_RULES, CollectorRules
 from moodwire.plans.catalog import JOBS
 from moodwire.plans.daily_run import run_all_jobs
 from moodwire.session import build_session
+from moodwire.sources.imports import FILE_KINDS, import_files
 from moodwire.sources.tables import store_table
 from moodwire.streaming import collector
 from moodwire.streaming.sinks import Schedule
@@ -24,6 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(arguments)
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    import_files(build_session(), arguments.kind, arguments.files, arguments.data)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -54,13 +59,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodwire", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
+    load = commands.add_parser("import", help="append files to the input table they belong in")
+    load.set_defaults(command=_import)
+    load.add_argument("kind", choices=FILE_KINDS)
+    load.add_argument("files", help="a file, a folder or a glob")
+    load.add_argument("--data", required=True, help="the folder of the input tables")
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--output", help="a folder whose content the result replaces; else show it")
+    run.add_argument("--output", help="a new folder for the result, which is otherwise shown")
     run.add_argument(
         "--option",
         nargs=2,

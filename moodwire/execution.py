@@ -28,6 +28,11 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that the session is set up to spread a shuffle over."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Give a table that is read by few tasks one partition per core, ahead of heavy row work.
 

@@ -10,6 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.execution import shuffle_partitions
+
 SEED = 2000
 SPLIT_WEIGHTS = {"train": 0.7, "validation": 0.01, "test": 0.29}
 
@@ -30,7 +32,7 @@ def with_draw(df: DataFrame, seed: int = SEED) -> DataFrame:
     frequent = (
         distinct.where(copies > _COPIES_PER_CHUNK)
         .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), row, first)
+        .repartition(shuffle_partitions(df), row, first)
     )
     last = F.least(copies, first + (_COPIES_PER_CHUNK - 1))
     numbered = rare.unionByName(frequent).withColumn("copy", F.explode(F.sequence(first, last)))

@@ -12,6 +12,7 @@ from moodwire.ml.labels import POLARITIES, SENTIMENTS
 from moodwire.ml.logistic import LogisticModel
 from moodwire.ml.models import SentimentModel
 from moodwire.ml.naive_bayes import NaiveBayesModel
+from moodwire.sources.tables import store_table
 
 _FAMILIES = {family.__name__: family for family in (ForestModel, LogisticModel, NaiveBayesModel)}
 
@@ -23,12 +24,14 @@ _CONVENTIONS = {
 }
 
 
-def save_model(spark: SparkSession, model: SentimentModel, path: str) -> None:
-    """Store `model` with its feature weights and class meanings, replacing any earlier one."""
+def save_model(
+    spark: SparkSession, model: SentimentModel, path: str, replace: bool = False
+) -> None:
+    """Store `model` with its feature weights and class meanings."""
     columns = {name: [value] for name, value in _CONVENTIONS.items()}
     columns["family"] = [type(model).__name__]
     columns |= {field.name: _as_cell(getattr(model, field.name)) for field in fields(model)}
-    spark.createDataFrame(pa.table(columns)).write.mode("overwrite").parquet(path)
+    store_table(spark.createDataFrame(pa.table(columns)), path, replace)
 
 
 def load_model(spark: SparkSession, path: str) -> SentimentModel:

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from moodwire.execution import broadcast_if_small
+from moodwire.execution import broadcast_if_small, shuffle_partitions
 from moodwire.workspace import checkpointed
 
 CURVE_BINS = 1000
@@ -21,6 +21,7 @@ CURVE_BINS = 1000
 TIE_DECIMALS = 9
 
 _SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 30
 
 
 def score_auc(predictions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -44,8 +45,10 @@ def binned_score_auc(
     cuts = bins // 2
     shares = F.expr(f"array({', '.join(f'{(i + 1) / cuts}D' for i in range(cuts))})")
     quantiles = F.percentile_approx("score", shares, 2 * bins).alias("edges")
+    # Each task sends one sketch per group, so fewer and longer tasks leave less to merge.
+    sketched = scored.coalesce(shuffle_partitions(scored)).groupBy("group").agg(quantiles)
     # Computed again, the approximate quantiles could differ between the tasks that use them.
-    edges = checkpointed(scored.groupBy("group").agg(quantiles))
+    edges = checkpointed(sketched)
     binned = _with_bin(scored.join(broadcast_if_small(edges), "group"), cuts)
     return _with_area(_rank_sums(_label_counts(binned, [*per, "bin"]), per, "bin"))
 
@@ -124,9 +127,11 @@ def _label_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _sliced_counts(predictions: DataFrame, per: Sequence[str]) -> DataFrame:
     """The label counts of each distinct score, with the ``slice`` of the axis it lies in."""
     scored = _scored(predictions, per)
-    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_PARTITION * partitions
-    cuts = scored.approxQuantile("score", [i / slices for i in range(1, slices)], 0.25 / slices)
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(scored)
+    # Any cuts give the same result and only balance the work, so a sample of fixed size will do.
+    wanted = _SAMPLES_PER_SLICE * slices
+    sample = scored.sample(wanted / max(wanted, predictions.count()), seed=0)
+    cuts = sample.approxQuantile("score", [i / slices for i in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     counts = _label_counts(scored, [*per, "score"])
     sliced = Bucketizer(splits=splits, inputCol="score", outputCol="slice").transform(counts)

@@ -1,11 +1,13 @@
 """The case reports, collection, cleaning, word cloud and sentiment jobs as one run."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.execution import map_concurrently
+from moodwire.ml.store import save_model
 from moodwire.plans import case_reports, replays, sentiment, training_data, word_clouds
 from moodwire.sources.csv_files import write_tweets
 from moodwire.sources.tables import read_table, store_table
@@ -23,14 +25,18 @@ def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None)
     tweets_csv, model_path = f"{output}/tweets_csv", f"{output}/model"
     write_tweets(read_table(spark, data_dir, "tweet_archive"), tweets_csv)
 
-    def run(job, **options) -> DataFrame:
-        stored = store_table(job(spark, data_dir, **options), f"{output}/{job.__name__}")
-        return stored.select(F.lit(job.__name__).alias("job"), F.count("*").alias("output_rows"))
+    def store(name: str, result: DataFrame) -> DataFrame:
+        stored = store_table(result, f"{output}/{name}", replace=True)
+        return stored.select(F.lit(name).alias("job"), F.count("*").alias("output_rows"))
+
+    def run(job: Callable[..., DataFrame], **options) -> DataFrame:
+        return store(job.__name__, job(spark, data_dir, **options))
 
     def run_sentiment_jobs() -> DataFrame:
         searched = sentiment.search_models(spark, data_dir)
+        save_model(spark, searched.model, model_path, replace=True)
         return (
-            run(sentiment.sentiment_model_search, searched=searched, model_path=model_path)
+            store("sentiment_model_search", searched.leaderboard)
             .union(run(sentiment.sentiment_holdout_report, searched=searched))
             .union(run(sentiment.score_tweets, tweets_csv=tweets_csv, model_path=model_path))
         )

@@ -25,10 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def search_models(spark: SparkSession, data_dir: str) -> SearchResult:
-    """Cross-validate the standard candidates on the train split and refit the best.
-
-    The jobs that need the winner take this result as `searched`, to share one search.
-    """
+    """Cross-validate the standard candidates on the train split and refit the best."""
     return search.cross_validate(_examples_of_split(spark, data_dir, "train"))
 
 
@@ -38,13 +35,10 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str) -> NaiveBayesModel:
 
 
 def sentiment_model_search(
-    spark: SparkSession,
-    data_dir: str,
-    model_path: str | None = None,
-    searched: SearchResult | None = None,
+    spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Compare seven classifiers in three folds, and store the refitted winner for scoring."""
-    searched = searched or search_models(spark, data_dir)
+    searched = search_models(spark, data_dir)
     model_path = model_path or new_folder(spark, "best-model")
     save_model(spark, searched.model, model_path)
     log.info("stored %s at %s", searched.winner.name, model_path)

@@ -24,7 +24,7 @@ def training_file_load(spark: SparkSession, data_dir: str, output: str | None =
     parsed = parse_training_lines(read_table(spark, data_dir, "training_lines"))
     complete = drop_nulls(parsed.observe(counts, *completeness_counts(needed)), needed)
     loaded = store_table(complete, output or new_folder(spark, "training-file"))
-    log.info("read %(rows_before)d labelled lines, of which %(rows_after)d are complete", counts.get)
+    log.info("read %(rows_before)d lines and kept %(rows_after)d complete ones", counts.get)
     return loaded
 
 

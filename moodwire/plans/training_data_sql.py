@@ -36,7 +36,7 @@ def _tokens(rows: str, column: str) -> str:
 
 
 def _buckets(tokens: str) -> str:
-    """Each distinct ``token`` with its ``bucket``: MurmurHash3 x86 32 with seed 42, modulo 2**18."""
+    """Each distinct ``token`` with its ``bucket``: 32-bit MurmurHash3, seed 42, modulo 2**18."""
     block = "bytes[4*i+1] + (bytes[4*i+2] << 8) + (bytes[4*i+3] << 16) + (bytes[4*i+4] << 24)"
     step = f"({_rotated('xor(h, k)', 13)} * 5 + {0xE6546B64}) % 4294967296"
     return f"""(

@@ -63,8 +63,7 @@ DAILY_TOP_WORDS = cloud(
 
 WORDS_BY_POLARITY = cloud(prose(USABLE_POSTS, "text"), "polarity")
 
+_STATUS_PROSE = f"(SELECT {without_links('tweet')} AS prose FROM ({DECODE_STATUS_TEXT}))"
+
 # The true numbers that `approx_top_words` estimates.
-EXACT_STATUS_WORD_COUNTS = f"""
-SELECT word, n
-FROM {content_word_counts(f"(SELECT {without_links('tweet')} AS prose FROM ({DECODE_STATUS_TEXT}))")}
-"""
+EXACT_STATUS_WORD_COUNTS = f"SELECT word, n FROM {content_word_counts(_STATUS_PROSE)}"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import count_character
+from moodwire.workspace import replacing_writer
 
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -46,7 +47,7 @@ TWEET_SCHEMA = ", ".join(f"{name} {data_type}" for name, _, data_type in _TWEET_
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Make `df` the content of a CSV folder. Every file starts with the header."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    replacing_writer(df, path).options(**WRITE_OPTIONS).csv(path)
 
 
 def csv_header_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodwire.workspace import replacing_writer
+
 # Times carry no zone and mean UTC.
 TABLE_SCHEMAS = {
     "statuses": """
@@ -53,7 +55,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def store_table(df: DataFrame, path: str) -> DataFrame:
-    """Make `df` the content of the Parquet table at `path` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+def store_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write `df` as Parquet and return the stored rows. Without `replace`, `path` must be new."""
+    (replacing_writer(df, path) if replace else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,11 +1,11 @@
 """The headerless CSV file of labelled posts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.execution import compute_once
 from moodwire.functions.parsing import parse_integer
-from moodwire.sources.csv_files import csv_fields
+from moodwire.sources.csv_files import csv_fields, csv_positional_scan
 
 # All text, so that a bad value in a field nobody uses cannot cost the line.
 TRAINING_FILE_SCHEMA = (
@@ -13,6 +13,19 @@ TRAINING_FILE_SCHEMA = (
 )
 
 
+def read_training_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read labelled files in the shape of ``training_posts``. A post without an id gets one."""
+    fields = csv_positional_scan(spark, path, TRAINING_FILE_SCHEMA)
+    return fields.select(
+        F.coalesce(F.col("id").try_cast("bigint"), F.xxhash64(*fields.columns)).alias("post_id"),
+        parse_integer(F.col("polarity")).alias("polarity"),
+        F.col("date").alias("posted"),
+        F.col("query").alias("search_term"),
+        F.col("user").alias("screen_name"),
+        "text",
+    )
+
+
 def parse_training_lines(lines: DataFrame) -> DataFrame:
     """Replace each line's ``payload`` by its ``text`` and integer ``target``, null if unusable."""
     fields = csv_fields(F.col("payload"), TRAINING_FILE_SCHEMA)

@@ -15,10 +15,7 @@ from moodwire.streaming.sinks import Schedule, csv_stream_sink, upsert_sink
 
 FAILED_LINES_METRIC = "failed_lines"
 
-# Tweet ids grow with time, so a run of 2**48 ids is a stretch of time and new tweets touch few
-# shards of the archive. Other ids give the same result with more rewriting.
-_SHARD_ID_BITS = 48
-_ARCHIVE_SHARDS = 256
+_ARCHIVE_SHARDS = 1024
 
 
 def status_stream(lines: DataFrame) -> DataFrame:
@@ -61,9 +58,15 @@ def quarantine_bad_records(
     return schedule.writer(decode_lines(lines)).foreachBatch(route).start()
 
 
-def open_archive(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
-    """The tweet archive at `path`, with one row per id. A new one starts with `initial`."""
-    shard = F.pmod(F.shiftright("tweet_id", _SHARD_ID_BITS), F.lit(_ARCHIVE_SHARDS))
+def open_archive(
+    spark: SparkSession, path: str, initial: DataFrame | None = None, shard_bits: int = 48
+) -> KeyedTable:
+    """The tweet archive at `path`, with one row per id. A new one starts with `initial`.
+
+    Ids grow with time, so runs of ``2**shard_bits`` ids share a shard and new tweets touch few
+    of them. Choose it so that a run is about a day, and keep it for the life of the archive.
+    """
+    shard = F.pmod(F.shiftright("tweet_id", shard_bits), F.lit(_ARCHIVE_SHARDS))
     archive = KeyedTable(spark, path, TWEET_SCHEMA, ["tweet_id"], shard)
     if initial is not None and archive.is_empty():
         archive.upsert(_without_redeliveries(initial))

@@ -4,22 +4,26 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from moodwire.execution import spread_if_small
 from moodwire.operators.relational import batch_number
 from moodwire.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from moodwire.workspace import new_folder
 
+# A long backlog is worked off in several micro-batches, so that a failure repeats only one.
+MAX_FILES_PER_BATCH = 10_000
+
 
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that a stream client drops into `folder`, as ``payload``."""
-    lines = spark.readStream.text(folder)
+    lines = _file_reader(spark).text(folder)
     return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload"))
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of the Parquet files that arrive in `folder`, which have the schema of `table`."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(folder)
+    return _file_reader(spark).schema(TABLE_SCHEMAS[table]).parquet(folder)
 
 
 def deliver(rows: DataFrame, folder: str) -> None:
@@ -28,7 +32,7 @@ def deliver(rows: DataFrame, folder: str) -> None:
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, deliveries: int = 1) -> DataFrame:
-    """A whole stored table as a stream that arrives in about `deliveries` micro-batches.
+    """A whole stored table as a stream that arrives in `deliveries` micro-batches or more.
 
     The table's own files are read in place. Only a table of too few files is copied into more.
     """
@@ -41,9 +45,12 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, deliveries: int
         cut.write.partitionBy("delivery").parquet(path)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
 
-    reader = spark.readStream.schema(rows.schema).options(
-        maxFilesPerTrigger=max(1, math.ceil(files / deliveries)), recursiveFileLookup=True
-    )
+    per_delivery = min(max(1, math.ceil(files / deliveries)), MAX_FILES_PER_BATCH)
+    reader = _file_reader(spark, per_delivery).schema(rows.schema)
     # A file stream takes a folder or a glob, so a table that is one file is named by a glob.
-    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    stream = reader.option("recursiveFileLookup", True).parquet(f"{path[:-1]}[{path[-1]}]")
     return spread_if_small(stream, rows.columns[0], scan=rows)
+
+
+def _file_reader(spark: SparkSession, max_files: int = MAX_FILES_PER_BATCH) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", max_files)

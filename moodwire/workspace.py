@@ -1,17 +1,19 @@
 """Working folders on storage that every executor can reach and that outlives any of them.
 
-Nothing here deletes: results are read lazily from these folders after a job has returned, so
-expiring them is left to the storage's retention rules.
+They are never deleted: results are read lazily from them after a job has returned, so expiring
+them is left to the storage's retention rules.
 """
 
 import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SPARK_OUTPUT = re.compile(r"/\.?(part-\d|_SUCCESS|_temporary)[^/]*$")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary one."""
@@ -46,8 +48,20 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `path`, provided nothing else lies there."""
+    spark = df.sparkSession
+    inside = glob_paths(spark, f"{path}/*")
+    foreign = [found for found in inside if not _SPARK_OUTPUT.search(found)]
+    foreign += glob_paths(spark, path, only_files=True)
+    if foreign:
+        raise FileExistsError(f"will not replace {path}: no job wrote {foreign[0]}")
+    return df.write.mode("overwrite")
+
+
+def glob_paths(spark: SparkSession, pattern: str, only_files: bool = False) -> list[str]:
     """The paths that match a glob, on whichever file system it names."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+    matches = file_system.globStatus(glob) or []
+    return [match.getPath().toString() for match in matches if not only_files or match.isFile()]

@@ -44,10 +44,10 @@ TEXTS = [
     "&#39;&#39;&#39; covid19 &amp;lt;3 &amp;amp; &AMP; wait\\u2026",
     'covid19 said "hi", \\ and\r\nleft\rearly\n',
     '"covid19',
-    "covid19\x00 a,\x00b ﻿   😀 café",
+    "covid19\x00 a,\x00b \ufeff \u2028 😀 café",
     "http://a.example/b http://a.example/bc?d=1 HTTPS://A.EXAMPLE covid19",
     "the THE of it's covid19 " + "long words again " * 3000 + "end",
-    "two  spaces\ttab\x0bvertical\x0cfeed no break ΟΔΟΣ ",
+    "two  spaces\ttab\x0bvertical\x0cfeed no\xa0break ΟΔΟΣ ",
     "\t\n",
 ]
 
@@ -56,7 +56,10 @@ COUNTS = [
     *("1,204", "1e3", "12\n", "\t12", "１２", "2147483647", "2147483648", "-2147483648"),
     *("2147483647.9", "0" * 30 + "7", "9" * 30),
 ]
-DATES = [None, "", "2020-04-01", "2020-04-02", "2020-4-2", "2020-02-30", "2020-04-01 ", "0000-01-01"]
+DATES = [
+    *("2020-04-01", "2020-04-02"),
+    *(None, "", "2020-4-2", "2020-02-30", "2020-04-01 ", "0000-01-01"),
+]
 NAMES = [None, "", "Avon", "avon", "Avon ", "Brook", "Émil", "￮", "😀", "a,\"b\"\nc"]
 
 
@@ -73,7 +76,7 @@ def _status(**changes) -> str:
 
 
 PAYLOADS = [
-    *(None, "", " \t\r\n\x0b\x0c", " ", "null", "420", "[]", "{}", '{"limit":{"track":3}}'),
+    *(None, "", " \t\r\n\x0b\x0c", "\xa0", "null", "420", "[]", "{}", '{"limit":{"track":3}}'),
     *(_status()[:-1], _status() + "x", _status() * 2, _status() + "]", f"{_status()},{_status()}"),
     *(f"[{_status()}]", f" {_status()}\r\n", _status().replace('"', "'")),
     _status().replace('"id"', '"ID"'),

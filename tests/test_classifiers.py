@@ -1,14 +1,18 @@
 import random
+import subprocess
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import classification
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from moodwire.ml import search
+from moodwire.ml.batches import TermBatch
 from moodwire.ml.features import TrainingSet, as_examples, feature_pipeline, term_statistics
 from moodwire.ml.forest import RandomForest
 from moodwire.ml.logistic import LogisticRegression
@@ -141,6 +145,11 @@ def test_a_forest_too_wide_to_broadcast_is_refused(training):
         RandomForest(max_depth=20).fit(training)
 
 
+def test_batch_steps_load_where_the_package_cannot_be_imported():
+    load = "import pickle, sys; sys.modules['moodwire'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(TermBatch), check=True)
+
+
 def test_cross_validation_never_shows_a_model_the_fold_it_is_scored_on(training):
     seen = []
 

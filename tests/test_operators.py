@@ -12,7 +12,8 @@ from tests.helpers import assert_rows, physical_plan, table
 
 def test_flatten_goes_to_any_depth_and_leaves_arrays(spark):
     schema = "id INT, a STRUCT<`b.c`: STRUCT<d: INT>, e: ARRAY<STRUCT<f: INT>>>"
-    flat = relational.flatten_struct(spark.createDataFrame([(1, ((2,), [(3,)])), (4, None)], schema))
+    nested = spark.createDataFrame([(1, ((2,), [(3,)])), (4, None)], schema)
+    flat = relational.flatten_struct(nested)
     assert flat.dtypes == [("id", "int"), ("a.b.c.d", "int"), ("a.e", "array<struct<f:int>>")]
     assert_rows(relational.project_rename(flat, {"a.b.c.d": "d", "id": "n"}), [(2, 1), (None, 4)])
 

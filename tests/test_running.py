@@ -12,6 +12,8 @@ from moodwire.plans.case_reports_sql import SUMMARY_COUNTRY_RECORDS
 from moodwire.plans.catalog import JOBS
 from moodwire.plans.training_data_sql import TRAINING_FILE_LOAD
 from moodwire.sources.csv_files import read_tweets
+from moodwire.sources.imports import FILE_KINDS
+from moodwire.sources.tables import read_table
 from tests.helpers import assert_rows, run_sql
 
 
@@ -28,6 +30,29 @@ def test_a_job_takes_options_and_stores_its_result(spark, tiny_data, tmp_path):
     assert {row.stripped for row in spark.read.parquet(output).collect()} - {None} == {""}
 
 
+@pytest.mark.parametrize(
+    ("kind", "content", "expected"),
+    [
+        ("state_codes_csv", "State,Code\nAvon,NA\n", [("Avon", "NA")]),
+        ("stop_words_text", "The\n\nthe \nof\n", [("the",), ("of",)]),
+        (
+            "training_csv",
+            '"4","7","d","q","ann","a ""b"""\nx,8,d,q,bo,\n',
+            [(7, 4, "d", "q", "ann", 'a "b"'), (8, None, "d", "q", "bo", None)],
+        ),
+        (
+            "tweets_csv",
+            "Tweet,Matched Keywords,Date,User,Source,Tweet ID,Tweet URL\nhi,,,ann,web,7,u\n",
+            [(7, "hi", None, None, "ann", "web", "u")],
+        ),
+    ],
+)
+def test_imported_files_become_table_rows(spark, tmp_path, kind, content, expected):
+    (tmp_path / "file").write_text(content)
+    main(["import", kind, str(tmp_path / "file"), "--data", str(tmp_path)])
+    assert_rows(read_table(spark, str(tmp_path), FILE_KINDS[kind][0]), expected)
+
+
 def test_collecting_twice_from_the_command_line_adds_nothing(spark, tmp_path):
     # A made-up status.
     status = {"id": 7, "text": "new masks", "user": {"screen_name": "ann"}, "lang": "en"}

@@ -13,6 +13,8 @@ from moodwire.plans.daily_run import run_all_jobs
 from moodwire.plans.training_data_sql import FITTED_FEATURES
 from tests.helpers import assert_rows, pairwise_auc, run_sql, stated_result
 
+TWEETS_WITH_TEXT = "SELECT tweet_id, tweet FROM tweet_archive WHERE tweet IS NOT NULL"
+
 
 @pytest.mark.parametrize(
     ("job", "min_area", "min_accuracy"),
@@ -107,7 +109,7 @@ def stored(spark, run, job: str) -> list:
 
 
 def test_the_run_counts_what_each_job_returns(sample_data, run):
-    _, tweets = run_sql(sample_data, "SELECT * FROM tweet_archive WHERE tweet IS NOT NULL")
+    _, tweets = run_sql(sample_data, TWEETS_WITH_TEXT)
     expected = {"sentiment_model_search": 7, "sentiment_holdout_report": 1}
     expected["score_tweets"] = len(tweets)
     for job in run[1].keys() - expected.keys():
@@ -164,7 +166,7 @@ def test_the_winner_broadly_agrees_with_naive_bayes_on_tweets(spark, sample_data
     _, by_naive_bayes = run_sql(sample_data, sentiment_sql.NAIVE_BAYES_SCORES)
     positive_ids = {tweet_id for tweet_id, log_odds, _ in by_naive_bayes if log_odds > 0}
     scored = stored(spark, run, "score_tweets")
-    _, tweets = run_sql(sample_data, "SELECT tweet_id, tweet FROM tweet_archive WHERE tweet NOTNULL")
+    _, tweets = run_sql(sample_data, TWEETS_WITH_TEXT)
 
     assert_rows([row[:2] for row in scored], tweets)
     assert all((row.sentiment == "positive") == (row.p_positive > 0.5) for row in scored)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.plans import case_reports, tweet_collection
-from moodwire.sources import csv_files, feeds
-from moodwire.sources.json_documents import json_object_scan, read_json_documents
+from moodwire.sources import csv_files
+from moodwire.sources.imports import import_files
+from moodwire.sources.json_documents import json_object_scan
 from moodwire.sources.tables import read_table
 from tests.helpers import assert_rows
 
 # Pieces of made-up texts: everything that CSV readers and writers tend to treat specially.
-PIECES = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "﻿", "😀", "null"]
+PIECES = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "😀", "null"]
 
 
 def random_texts(seed: int):
@@ -44,8 +45,8 @@ def test_fields_of_a_line_do_not_depend_on_quoting_or_on_the_line_before(spark):
     texts, coin = random_texts(2), random.Random(3)
 
     def written(value: str) -> str:
-        needs_quotes = '"' in value or "," in value
-        return '"' + value.replace('"', '""') + '"' if needs_quotes or coin.random() < 0.5 else value
+        is_quoted = '"' in value or "," in value or coin.random() < 0.5
+        return '"' + value.replace('"', '""') + '"' if is_quoted else value
 
     lines = []
     for _ in range(5000):
@@ -69,6 +70,14 @@ def test_exporting_twice_leaves_one_copy_under_the_header(spark, tiny_data, tmp_
     assert headers == {"Tweet,Matched Keywords,Date,User,Source,Tweet ID,Tweet URL"}
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_an_export_never_replaces_what_no_job_wrote(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        csv_files.csv_sink(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_tweets_written_by_another_program_are_read_typed(spark, tmp_path):
     path = tmp_path / "tweets.csv"
     tweet = ('said "hi",\nleft', "Covid19", datetime(2020, 4, 1, 8, 30), "ann", "web", 2**60, "u")
@@ -99,15 +108,14 @@ def test_world_map_from_landed_files(spark, tmp_path):
     records = [{"Country": name, "TotalConfirmed": 3, "Date": "2020"} for name in ("Avon", "Brook")]
     (tmp_path / "summary.json").write_text(json.dumps({"Countries": records}, indent=2))
     (tmp_path / "codes.csv").write_text("Country,Code\nAvon,007\nbrook,BR\n")
-    documents = read_json_documents(spark, str(tmp_path / "*.json"), feeds.SUMMARY)
-    documents.write.parquet(str(tmp_path / "feed_documents.parquet"))
+    import_files(spark, "summary_json", str(tmp_path / "*.json"), str(tmp_path))
 
     world = case_reports.world_case_map(spark, str(tmp_path), str(tmp_path / "codes.csv"))
     assert_rows(world.drop("fetch_id"), [("007", 3)])
 
 
 def test_a_wrongly_typed_json_value_is_null_and_spoils_nothing_else(spark):
-    schema = StructType.fromDDL("s STRING, n BIGINT, x DOUBLE, b BOOLEAN, a ARRAY<STRUCT<n BIGINT>>")
+    schema = "s STRING, n BIGINT, x DOUBLE, b BOOLEAN, a ARRAY<STRUCT<n BIGINT>>"
     bodies = [
         '{"k": {"s": "7", "n": 0, "n": 7, "x": 7.5, "b": true, "a": [{"n": 1}, 5, {"n": "1"}]}}',
         '{"k": {"s": 7, "n": "7", "x": "7.5", "b": 1, "a": {"n": 1}}}',
@@ -117,7 +125,7 @@ def test_a_wrongly_typed_json_value_is_null_and_spoils_nothing_else(spark):
     ]
     documents = spark.createDataFrame([(body,) for body in bodies], "body STRING")
     assert_rows(
-        json_object_scan(documents, "k", schema),
+        json_object_scan(documents, "k", StructType.fromDDL(schema)),
         [
             ("7", 7, 7.5, True, [Row(n=1), None, Row(n=None)]),
             (None, None, None, None, None),

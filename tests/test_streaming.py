@@ -111,7 +111,8 @@ def test_a_running_collector_picks_up_new_files_and_reports_bad_lines(spark, sit
     line = json.dumps({"id": 7, "text": "covid19", "user": {"screen_name": "ann"}, "lang": "en"})
     Path(site.inbox).mkdir()
     statuses = collector.status_stream(line_stream(spark, site.inbox))
-    query = collector.collect_to_csv(statuses, site.output, Schedule(str(site.progress), "0 second"))
+    until_stopped = Schedule(str(site.progress), every="0 seconds")
+    query = collector.collect_to_csv(statuses, site.output, until_stopped)
     try:
         for number, content in enumerate([f"{line}\n\n{line[:-1]}\n", f'{{"limit":1}}\n{line}\n']):
             unfinished = Path(site.inbox, f".{number}")
