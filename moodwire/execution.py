@@ -23,9 +23,10 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expression into it, once
     per mention. It cannot do that to the output of a generator, while filters on the other
-    columns still reach the scan.
+    columns still reach the scan. The value is projected first because only a projection
+    shares the work of its repeated subexpressions.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def shuffle_partitions(df: DataFrame) -> int:

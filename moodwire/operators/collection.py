@@ -52,8 +52,8 @@ def track_filter(statuses: DataFrame, rules: CollectorRules = DEFAULT_RULES) ->
 
 def keyword_mentions(statuses: DataFrame, rules: CollectorRules = DEFAULT_RULES) -> DataFrame:
     """One row per status and ``keyword`` that it mentions."""
-    hits = F.explode(text.keyword_hits(F.col("full_text"), rules.keywords))
-    return statuses.withColumn("keyword", hits).where(F.col("keyword").isNotNull())
+    hits = statuses.withColumn("keyword", text.keyword_hits(F.col("full_text"), rules.keywords))
+    return hits.withColumn("keyword", F.explode_outer("keyword")).dropna(subset="keyword")
 
 
 def collect_tweets(statuses: DataFrame, rules: CollectorRules = DEFAULT_RULES) -> DataFrame:

@@ -2,10 +2,10 @@ import csv
 import json
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.plans import case_reports, tweet_collection
@@ -13,7 +13,7 @@ from moodwire.sources import csv_files
 from moodwire.sources.imports import import_files
 from moodwire.sources.json_documents import json_object_scan
 from moodwire.sources.tables import read_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, evaluate
 
 # Pieces of made-up texts: everything that CSV readers and writers tend to treat specially.
 PIECES = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "😀", "null"]
@@ -55,9 +55,9 @@ def test_fields_of_a_line_do_not_depend_on_quoting_or_on_the_line_before(spark):
         line = line.removesuffix('"') if coin.random() < 0.3 else line
         lines.append((line, *[value or None for value in [*values, "", ""][:3]]))
 
-    df = spark.createDataFrame([line[:1] for line in lines], "line STRING")
-    fields = csv_files.csv_fields(F.col("line"), "a STRING, b STRING, c STRING")
-    assert_rows(df.select("line", fields.alias("fields")).select("line", "fields.*"), lines)
+    after_garbage = [text for line in lines for text in (next(texts) + next(texts), line[0])]
+    parse = partial(csv_files.csv_fields, schema="a STRING, b STRING, c STRING")
+    assert evaluate(spark, parse, after_garbage)[1::2] == [line[1:] for line in lines]
 
 
 def test_exporting_twice_leaves_one_copy_under_the_header(spark, tiny_data, tmp_path):

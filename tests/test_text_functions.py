@@ -62,6 +62,7 @@ CASES = {
         {
             "Fri May 01 18:03:11 +0200 2020": datetime(2020, 5, 1, 16, 3, 11),
             "Tue Mar 08 02:30:00 +0000 2020": datetime(2020, 3, 8, 2, 30),
+            "Fri May 01 18:03:11 -0000 2020": datetime(2020, 5, 1, 18, 3, 11),
             "Fri Apr 31 10:00:00 +0000 2020": None,
             "Fri May 01 24:00:00 +0000 2020": None,
         },
