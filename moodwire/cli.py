@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from moodwire.operators.collection import DEFAULT_RULES, CollectorRules
 from moodwire.plans.catalog import JOBS
@@ -15,7 +15,7 @@ from moodwire.streaming import collector
 from moodwire.streaming.sinks import Schedule
 from moodwire.streaming.sources import line_stream
 
-log = logging.getLogger(__name__)
+_OPTION_READERS = {str: str, str | None: str, int: int}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,13 +35,27 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = JOBS[arguments.job](build_session(), arguments.data, **dict(arguments.option))
+    options = _job_options(arguments.job, dict(arguments.option))
+    result = JOBS[arguments.job](build_session(), arguments.data, **options)
     if arguments.output:
         store_table(result, arguments.output)
     else:
         result.show(truncate=60)
 
 
+def _job_options(job: str, given: Mapping[str, str]) -> dict[str, str | int]:
+    """Check `given` against the job's optional text and number parameters, and convert it."""
+    readers = {
+        name: _OPTION_READERS[parameter.annotation]
+        for name, parameter in inspect.signature(JOBS[job]).parameters.items()
+        if parameter.default is not parameter.empty and parameter.annotation in _OPTION_READERS
+    }
+    try:
+        return {name: readers[name](value) for name, value in given.items()}
+    except (KeyError, ValueError) as error:
+        raise SystemExit(f"bad option {error}; {job} takes {sorted(readers) or 'none'}") from error
+
+
 def _run_all(arguments: argparse.Namespace) -> None:
     run_all_jobs(build_session(), arguments.data, arguments.output).show(truncate=False)
 
@@ -50,9 +64,7 @@ def _collect(arguments: argparse.Namespace) -> None:
     rules = CollectorRules(arguments.keywords, arguments.languages, arguments.url_prefix)
     statuses = collector.status_stream(line_stream(build_session(), arguments.lines))
     schedule = Schedule(arguments.checkpoint, arguments.every)
-    query = collector.collect_to_csv(statuses, arguments.output, schedule, rules)
-    query.awaitTermination()
-    log.info("skipped failing lines: %s", collector.failed_lines(query))
+    collector.watch(collector.collect_to_csv(statuses, arguments.output, schedule, rules))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar=("NAME", "VALUE"),
-        help="a text parameter of the job, such as model_path or tweets_csv",
+        help="a parameter of the job, such as model_path or tweets_csv",
     )
 
     run_all = commands.add_parser("run-all", help="run and store the thirteen main jobs")

@@ -87,7 +87,8 @@ def model_leaderboard(predictions: DataFrame, candidates: Sequence[Classifier])
     areas = dict(means.collect())
     rows = [(number, c.name, areas.get(number)) for number, c in enumerate(candidates, start=1)]
     schema = "candidate INT, model STRING, avg_auc DOUBLE"
-    return best_worst_model(small_table(predictions.sparkSession, rows, schema)).drop("position")
+    ranked = best_worst_model(small_table(predictions.sparkSession, rows, schema))
+    return ranked.orderBy("position").drop("position")
 
 
 def holdout_report(model: SentimentModel, examples: DataFrame) -> DataFrame:

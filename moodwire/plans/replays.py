@@ -3,7 +3,6 @@
 A replay backfills a new output from history, and shows what the live job would have produced.
 """
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,6 @@ from moodwire.streaming.sinks import Schedule, parquet_stream_sink
 from moodwire.streaming.sources import deliver, folder_stream, replay_table
 from moodwire.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 DELIVERIES = 2
 
 
@@ -45,9 +42,7 @@ def collect_tweets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect tweets from the stream of raw JSON lines into CSV. Logs the lines it skips."""
     output, schedule = _new_run(spark, "collected")
     statuses = collector.status_stream(replay_table(spark, data_dir, "status_lines"))
-    query = collector.collect_to_csv(statuses, output, schedule)
-    query.awaitTermination()
-    log.info("skipped failing lines: %s", collector.failed_lines(query))
+    collector.watch(collector.collect_to_csv(statuses, output, schedule))
     return read_tweets(spark, output)
 
 

@@ -1,5 +1,6 @@
 """The collector as a long-running job, from raw lines or statuses to stored tweets."""
 
+import logging
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from moodwire.sources.keyed_table import KeyedTable
 from moodwire.sources.statuses import FAILURE_REASONS, bad_records, decode_lines, good_records
 from moodwire.streaming.sinks import Schedule, csv_stream_sink, upsert_sink
 
+log = logging.getLogger(__name__)
+
 FAILED_LINES_METRIC = "failed_lines"
 
 _ARCHIVE_SHARDS = 1024
@@ -37,6 +40,16 @@ def failed_lines(query: StreamingQuery) -> dict[str, int]:
     return dict(totals)
 
 
+def watch(query: StreamingQuery, report_seconds: int = 60) -> None:
+    """Wait for a query over `status_stream` to end, and keep logging the lines that it skips."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(report_seconds)
+        failures = failed_lines(query)
+        if any(failures.values()):
+            log.warning("failing lines skipped in recent micro-batches: %s", failures)
+
+
 def collect_to_csv(
     statuses: DataFrame, path: str, schedule: Schedule, rules: CollectorRules = DEFAULT_RULES
 ) -> StreamingQuery:

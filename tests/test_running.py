@@ -30,6 +30,12 @@ def test_a_job_takes_options_and_stores_its_result(spark, tiny_data, tmp_path):
     assert {row.stripped for row in spark.read.parquet(output).collect()} - {None} == {""}
 
 
+@pytest.mark.parametrize("option", [("colour", "red"), ("batches", "many"), ("data_dir", "x")])
+def test_a_bad_option_is_answered_with_the_good_ones(option):
+    with pytest.raises(SystemExit, match="takes .'batches', 'output'."):
+        main(["run", "country_latest_upsert", "--data", "unread", "--option", *option])
+
+
 @pytest.mark.parametrize(
     ("kind", "content", "expected"),
     [
