@@ -6,6 +6,7 @@ It must therefore import nothing from the package.
 
 import math
 import sys
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_BUCKET = -1
+TRIAL_COLUMNS = ["tree", "node", "bucket", "min_count", "rows", "positives"]
 
 # The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
@@ -74,7 +76,46 @@ class TermBatch:
         return leaves
 
 
-def bootstrap_weights(draws: np.ndarray, salt: np.uint64) -> np.ndarray:
+@dataclass(frozen=True)
+class TrialCounter:
+    """Turns batches of draws, labels, buckets and counts into `TRIAL_COLUMNS` for Spark to sum.
+
+    A post gives a row for each of its terms that its node is trying, weighted by how often the
+    tree's bootstrap sample holds the post. Each node's total is listed under `NO_BUCKET`.
+    """
+
+    split_bucket: np.ndarray
+    min_count: np.ndarray
+    trials: Mapping[int, np.ndarray]
+    """Per tree, a row of nodes and a row of the buckets that they try."""
+    salts: np.ndarray | None
+    """Per tree, what sets its bootstrap sample apart. Without, every tree sees every post once."""
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = zip(*(np.broadcast_arrays(*part) for part in self._parts(*batch.columns)))
+            arrays = [np.concatenate(column).astype(np.int64) for column in columns]
+            yield pa.record_batch(arrays, TRIAL_COLUMNS)
+
+    def _parts(self, draws: pa.Array, labels: pa.Array, *tf: pa.ListArray) -> Iterator[tuple]:
+        unsorted = TermBatch.of(*tf)
+        terms = unsorted.take(np.argsort(unsorted.bucket))
+        leaves = terms.leaves(self.split_bucket, self.min_count)
+        for tree, (trial_node, trial_bucket) in self.trials.items():
+            node, rows = leaves[tree], np.ones(terms.posts)
+            if self.salts is not None:
+                rows = _bootstrap_weights(draws.to_numpy(), self.salts[tree])
+            positives = rows * labels.to_numpy()
+            totals = np.bincount(node, rows), np.bincount(node, positives)
+            yield tree, np.arange(node.max() + 1), NO_BUCKET, 0, *totals
+
+            trial, entry = _equal_pairs(trial_bucket, terms.bucket)
+            found = terms.take(entry[node[terms.post[entry]] == trial_node[trial]])
+            post = found.post
+            yield tree, node[post], found.bucket, found.count, rows[post], positives[post]
+
+
+def _bootstrap_weights(draws: np.ndarray, salt: np.uint64) -> np.ndarray:
     """How often a bootstrap sample holds each row: Poisson(1), fixed by its draw and the salt."""
     # The finalizer of the SplitMix64 generator.
     mixed = draws.view(np.uint64) + salt
@@ -83,7 +124,7 @@ def bootstrap_weights(draws: np.ndarray, salt: np.uint64) -> np.ndarray:
     return np.searchsorted(_POISSON_CDF, mixed / 2.0**64)
 
 
-def equal_pairs(wanted: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _equal_pairs(wanted: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All positions ``i`` and ``j`` at which ``wanted[i] == ascending[j]``."""
     first = np.searchsorted(ascending, wanted, side="left")
     matches = np.searchsorted(ascending, wanted, side="right") - first

@@ -12,15 +12,15 @@ if they pass its test and to ``2n`` if not.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from moodwire.ml.batches import NO_BUCKET, TermBatch, bootstrap_weights, equal_pairs
+from moodwire.ml.batches import NO_BUCKET, TRIAL_COLUMNS, TermBatch, TrialCounter
 from moodwire.ml.features import TrainingSet, vector_parts
 from moodwire.ml.models import Classifier, SentimentModel
 from moodwire.ml.splits import SEED
@@ -28,7 +28,30 @@ from moodwire.ml.splits import SEED
 # The most pairs of a node and a bucket that one level may try. Every task receives them.
 MAX_TRIALS_PER_LEVEL = 5_000_000
 
-_COUNT_COLUMNS = ["tree", "node", "bucket", "min_count", "rows", "positives"]
+# The gain is the fall in Gini impurity, up to a factor that all splits of a node share.
+_PUREST_SPLITS = """
+WITH summed AS (
+    SELECT /*+ REPARTITION(tree, node) */
+           tree, node, bucket, min_count, sum(rows) AS rows, sum(positives) AS positives
+    FROM {counts}
+    WHERE rows > 0
+    GROUP BY tree, node, bucket, min_count
+), splits AS (
+    SELECT tree, node, bucket, min_count,
+           sum(rows) OVER at_least AS rows, sum(positives) OVER at_least AS positives,
+           max(rows) OVER whole_node AS node_rows, max(positives) OVER whole_node AS node_positives
+    FROM summed
+    WINDOW whole_node AS (PARTITION BY tree, node),
+           at_least AS (PARTITION BY tree, node, bucket ORDER BY min_count DESC)
+), gains AS (
+    SELECT try_divide(
+               pow(double(positives) * node_rows - double(node_positives) * rows, 2),
+               double(rows) * (node_rows - rows)
+           ) AS gain, *
+    FROM splits
+)
+SELECT best.* FROM (SELECT max(struct(*)) AS best FROM gains GROUP BY tree, node)
+"""
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,7 +96,9 @@ class RandomForest(Classifier):
         if self.trees * 2 ** (self.max_depth - 1) * max(tried, 1) > MAX_TRIALS_PER_LEVEL:
             raise ValueError("too many trials per level: use fewer trees, levels or buckets")
 
-        examples = training.in_full_batches()
+        examples = training.in_full_batches().select("draw", "label", *vector_parts("tf"))
+        random = np.random.default_rng(self.seed)
+        salts = random.integers(2**64, size=self.trees, dtype=np.uint64) if self.bootstrap else None
         shape = (self.trees, 2 ** (self.max_depth + 1))
         model = ForestModel(np.full(shape, NO_BUCKET), np.full(shape, 0), np.full(shape, 0.5))
 
@@ -82,8 +107,9 @@ class RandomForest(Classifier):
             if not open_nodes:
                 break
             trials = {t: self._draw(t, nodes, features, tried) for t, nodes in open_nodes.items()}
+            counter = TrialCounter(model.split_bucket, model.min_count, trials, salts)
             open_nodes = defaultdict(list)
-            for split in _purest_splits(self._count_trials(examples, model, trials)).collect():
+            for split in _purest_splits(examples, counter):
                 for child in _apply_split(model, split):
                     open_nodes[split.tree].append(child)
         return model
@@ -97,64 +123,12 @@ class RandomForest(Classifier):
         trials = np.stack([np.repeat(nodes, size), np.concatenate(drawn)]).astype(np.int32)
         return trials[:, np.argsort(trials[1])]
 
-    def _count_trials(
-        self, examples: DataFrame, model: ForestModel, trials: Mapping[int, np.ndarray]
-    ) -> DataFrame:
-        """The bootstrap ``rows`` and ``positives`` per tree, node, tried bucket and exact count.
-
-        Those of the whole node are listed under `NO_BUCKET`.
-        """
-        splits, bootstrap = (model.split_bucket, model.min_count), self.bootstrap
-        salts = np.random.default_rng(self.seed).integers(2**64, size=self.trees, dtype=np.uint64)
-
-        def as_batch(*columns) -> pa.RecordBatch:
-            arrays = [column.astype(np.int64) for column in np.broadcast_arrays(*columns)]
-            return pa.record_batch(arrays, _COUNT_COLUMNS)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for draws, labels, *tf in (batch.columns for batch in batches):
-                terms = TermBatch.of(*tf)
-                terms, leaves = terms.take(np.argsort(terms.bucket)), terms.leaves(*splits)
-                for tree, (node, bucket) in trials.items():
-                    rows = np.ones(terms.posts)
-                    if bootstrap:
-                        rows = bootstrap_weights(draws.to_numpy(), salts[tree])
-                    sizes = (rows, rows * labels.to_numpy())
-                    totals = [np.bincount(leaves[tree], size) for size in sizes]
-                    yield as_batch(tree, np.arange(len(totals[0])), NO_BUCKET, 0, *totals)
-
-                    trial, entry = equal_pairs(bucket, terms.bucket)
-                    in_node = leaves[tree][terms.post[entry]] == node[trial]
-                    found, at = terms.take(entry[in_node]), node[trial[in_node]]
-                    weights = (size[found.post] for size in sizes)
-                    yield as_batch(tree, at, found.bucket, found.count, *weights)
-
-        return (
-            examples.select("draw", "label", *vector_parts("tf"))
-            .mapInArrow(count, ", ".join(f"{name} BIGINT" for name in _COUNT_COLUMNS))
-            .where(F.col("rows") > 0)
-            .groupBy("tree", "node", "bucket", "min_count")
-            .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
-        )
-
-
-def _purest_splits(counts: DataFrame) -> DataFrame:
-    """One row per node: its size, its split of the greatest ``gain``, and the rows that pass."""
-    whole_node = Window.partitionBy("tree", "node")
-    at_least = Window.partitionBy("tree", "node", "bucket").orderBy(F.desc("min_count"))
-    sizes = ("rows", "positives")
-    splits = counts.repartition("tree", "node").withColumns(
-        {f"node_{name}": F.max(name).over(whole_node) for name in sizes}
-        | {name: F.sum(name).over(at_least) for name in sizes}
-    )
-    # The fall in Gini impurity, up to a factor that is the same for all splits of a node.
-    gain = F.try_divide(
-        F.expr("pow(double(positives) * node_rows - double(node_positives) * rows, 2)"),
-        F.expr("double(rows) * (node_rows - rows)"),
-    )
-    described = ("bucket", "min_count", *sizes, "node_rows", "node_positives")
-    best = F.max(F.struct(gain.alias("gain"), *described)).alias("best")
-    return splits.groupBy("tree", "node").agg(best).select("tree", "node", "best.*")
+
+def _purest_splits(examples: DataFrame, counter: TrialCounter) -> list[Row]:
+    """For each node on trial: its size, its split of the greatest gain, and the rows that pass."""
+    schema = ", ".join(f"{name} BIGINT" for name in TRIAL_COLUMNS)
+    counts = examples.mapInArrow(counter, schema)
+    return examples.sparkSession.sql(_PUREST_SPLITS, counts=counts).collect()
 
 
 def _apply_split(model: ForestModel, split: Row) -> list[int]:

@@ -50,6 +50,20 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(*completeness_counts(df.columns))
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column with its type, the number of rows and its nulls, from a single pass."""
+    profiles = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(_column(name).isNull()).alias("null_count"),
+        )
+        for name, data_type in df.dtypes
+    ]
+    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
 def flatten_struct(df: DataFrame, separator: str = ".") -> DataFrame:
     """Replace structs at any depth by their fields, named parent, separator, child.
 

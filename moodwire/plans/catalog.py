@@ -44,6 +44,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         tweet_collection.status_filter_flags,
         tweet_collection.collect_tweets_batch,
         tweet_collection.tweet_csv_export,
+        tweet_collection.tweet_csv_profile,
         tweet_collection.collection_funnel,
         tweet_collection.author_filter_profile,
         tweet_collection.collection_outages,

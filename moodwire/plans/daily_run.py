@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from moodwire.execution import map_concurrently
 from moodwire.ml.store import save_model
 from moodwire.plans import case_reports, replays, sentiment, training_data, word_clouds
+from moodwire.plans.inputs import archived_tweets
 from moodwire.sources.csv_files import write_tweets
-from moodwire.sources.tables import read_table, store_table
+from moodwire.sources.tables import store_table
 from moodwire.workspace import new_folder
 
 
@@ -23,7 +24,7 @@ def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     output = (output or new_folder(spark, "all-jobs")).rstrip("/")
     tweets_csv, model_path = f"{output}/tweets_csv", f"{output}/model"
-    write_tweets(read_table(spark, data_dir, "tweet_archive"), tweets_csv)
+    write_tweets(archived_tweets(spark, data_dir), tweets_csv)
 
     def store(name: str, result: DataFrame) -> DataFrame:
         stored = store_table(result, f"{output}/{name}", replace=True)

@@ -44,11 +44,16 @@ def exported(tweets: DataFrame, output: str | None = None) -> DataFrame:
     return csv_files.read_tweets(spark, path)
 
 
+def export_archive(spark: SparkSession, data_dir: str) -> str:
+    """Export the tweet archive to a new CSV folder and return its path."""
+    path = new_folder(spark, "tweets-csv")
+    csv_files.write_tweets(archived_tweets(spark, data_dir), path)
+    return path
+
+
 def archive_from_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Collected tweets from the CSV at `path`, by default from a new export of the archive."""
-    if path:
-        return csv_files.read_tweets(spark, path)
-    return exported(archived_tweets(spark, data_dir))
+    return csv_files.read_tweets(spark, path or export_archive(spark, data_dir))
 
 
 def lookup_from_csv(

@@ -8,8 +8,9 @@ from moodwire.operators import collection, sketches
 from moodwire.operators.cases import current_totals_by_day
 from moodwire.operators.collection import DEFAULT_RULES, CollectorRules
 from moodwire.operators.outages import find_outages
-from moodwire.operators.relational import drop_nulls, flatten_struct
-from moodwire.plans.inputs import exported, stored_statuses
+from moodwire.operators.relational import column_profile, drop_nulls, flatten_struct
+from moodwire.plans.inputs import export_archive, exported, stored_statuses
+from moodwire.sources.csv_files import csv_infer_scan
 from moodwire.sources.tables import read_table
 
 
@@ -58,6 +59,14 @@ def tweet_csv_export(spark: SparkSession, data_dir: str, output: str | None = No
     return exported(read_table(spark, data_dir, "tweet_archive"), output)
 
 
+def tweet_csv_profile(
+    spark: SparkSession, data_dir: str, tweets_csv: str | None = None
+) -> DataFrame:
+    """The types that a CSV of tweets appears to have, and its nulls, to vet it before an import."""
+    path = tweets_csv or export_archive(spark, data_dir)
+    return column_profile(csv_infer_scan(spark, path))
+
+
 def collection_funnel(
     spark: SparkSession, data_dir: str, rules: CollectorRules = DEFAULT_RULES
 ) -> DataFrame:

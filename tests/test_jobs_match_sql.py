@@ -15,5 +15,10 @@ def test_job_matches_its_sql(spark, request, tables, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not stated_result(name)])
 def test_other_jobs_survive_empty_tables(spark, empty_data, name):
-    fixed_rows = {"sentiment_model_search": 7, "sentiment_holdout_report": 1, "run_all_jobs": 13}
+    fixed_rows = {
+        "sentiment_model_search": 7,
+        "sentiment_holdout_report": 1,
+        "tweet_csv_profile": 7,
+        "run_all_jobs": 13,
+    }
     assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)

@@ -91,6 +91,16 @@ def test_tweets_written_by_another_program_are_read_typed(spark, tmp_path):
     assert_rows(inferred.select("Tweet", "Tweet ID"), [(tweet[0], 2**60)])
 
 
+def test_profile_infers_the_types_of_an_export_and_counts_its_nulls(spark, sample_data):
+    profile = tweet_collection.tweet_csv_profile(spark, sample_data).collect()
+    archive = read_table(spark, sample_data, "tweet_archive").select(*csv_files.TWEET_COLUMNS)
+    counts = [(len(column), column.count(None)) for column in zip(*archive.collect())]
+
+    assert [(row.row_count, row.null_count) for row in profile] == counts
+    typed = {row.column_name: row.data_type for row in profile if row.data_type != "string"}
+    assert typed == {"Date": "timestamp", "Tweet ID": "bigint"}
+
+
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "other.csv").write_text("a,b,c,d,e,f,g\n1,2,3,4,5,6,7\n")
     with pytest.raises(Exception, match="header does not conform"):
