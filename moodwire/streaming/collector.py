@@ -12,7 +12,7 @@ from moodwire.operators.collection import DEFAULT_RULES, CollectorRules, collect
 from moodwire.sources.csv_files import TWEET_COLUMNS, TWEET_SCHEMA, with_tweet_header
 from moodwire.sources.keyed_table import KeyedTable
 from moodwire.sources.statuses import FAILURE_REASONS, bad_records, decode_lines, good_records
-from moodwire.streaming.sinks import Schedule, csv_stream_sink, upsert_sink
+from moodwire.streaming.sinks import Schedule, csv_stream_sink
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,11 @@ def collect_to_archive(
     The archive itself remembers the ids, so the query keeps no state and a redelivery may come
     at any delay.
     """
-    return upsert_sink(collect_tweets(statuses, rules), archive, schedule, _without_redeliveries)
+
+    def merge(tweets: DataFrame, _batch_id: int) -> None:
+        archive.upsert(_without_redeliveries(tweets))
+
+    return schedule.writer(collect_tweets(statuses, rules)).foreachBatch(merge).start()
 
 
 def _without_redeliveries(tweets: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Tables that are kept current from a stream.
 
 None has a watermark, so a row counts however late it comes. Their state is one entry per word,
-state or ten-minute window, and each micro-batch writes only the entries that it changed.
+state or ten-minute window, and each micro-batch merges the entries it changed into the table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from moodwire.operators.collection import DEFAULT_RULES, CollectorRules
 from moodwire.operators.lookups import state_map
 from moodwire.operators.words import without_stop_words, word_counts
 from moodwire.sources.keyed_table import KeyedTable
-from moodwire.streaming.sinks import Schedule, upsert_sink
+from moodwire.streaming.sinks import Schedule, aggregate_sink
 
 KEYWORD_WINDOW = "10 minutes"
 
@@ -28,7 +30,8 @@ def live_word_counts(
     """Each content word's occurrences in the collected tweets since the stream began."""
     counts = word_counts(original_prose(tweets), "tweet")
     table = KeyedTable(tweets.sparkSession, path, counts.schema, ["word"])
-    return table, upsert_sink(counts, table, schedule, lambda c: without_stop_words(c, stop_words))
+    content_words = partial(without_stop_words, stop_words=stop_words)
+    return table, aggregate_sink(counts, table, schedule, content_words)
 
 
 def live_keyword_windows(
@@ -42,7 +45,7 @@ def live_keyword_windows(
         .select(F.col("window.start").alias("window_start"), "keyword", "n")
     )
     table = KeyedTable(statuses.sparkSession, path, counts.schema, ["window_start", "keyword"])
-    return table, upsert_sink(counts, table, schedule)
+    return table, aggregate_sink(counts, table, schedule)
 
 
 def live_state_map(
@@ -55,4 +58,4 @@ def live_state_map(
 
     schema = "province STRING, state STRING, report_date STRING, value BIGINT"
     table = KeyedTable(reports.sparkSession, path, schema, ["province"])
-    return table, upsert_sink(latest_state_reports(reports), table, schedule, map_rows)
+    return table, aggregate_sink(latest_state_reports(reports), table, schedule, map_rows)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodwire.sources.csv_files import WRITE_OPTIONS
 from moodwire.sources.keyed_table import KeyedTable
+from moodwire.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -36,15 +37,16 @@ def parquet_stream_sink(stream: DataFrame, path: str, schedule: Schedule) -> Str
     return schedule.writer(stream).format("parquet").start(path)
 
 
-def upsert_sink(
-    stream: DataFrame,
+def aggregate_sink(
+    aggregate: DataFrame,
     table: KeyedTable,
     schedule: Schedule,
-    prepare: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch's new and changed rows into `table`, after `prepare`."""
+    """Upsert the rows of a running aggregate that each micro-batch changed, after `prepare`."""
 
     def upsert(changes: DataFrame, _batch_id: int) -> None:
-        table.upsert(prepare(changes))
+        # State is saved only if the changes are read, which a join to nothing would skip.
+        table.upsert(prepare(checkpointed(changes)) if prepare else changes)
 
-    return schedule.writer(stream).outputMode("update").foreachBatch(upsert).start()
+    return schedule.writer(aggregate).outputMode("update").foreachBatch(upsert).start()

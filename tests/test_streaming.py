@@ -94,6 +94,21 @@ def test_a_very_late_status_still_counts_in_its_window(site):
     assert_rows(live.read(), [(NOON, "Covid19", 2), (later, "Covid19", 1)])
 
 
+def test_the_state_map_remembers_reports_that_came_while_the_lookup_was_empty(spark, site):
+    def map_after(report_date: str, codes: list[dict]):
+        report = {"province": "Avon", "report_date": report_date, "confirmed": 5}
+        deliver(table(spark, "state_reports", [report]).coalesce(1), site.inbox)
+        reports = folder_stream(spark, site.inbox, "state_reports")
+        lookup = table(spark, "state_codes", codes)
+        live, query = live_tables.live_state_map(reports, lookup, site.output, site.schedule)
+        query.awaitTermination()
+        return live.read()
+
+    assert_rows(map_after("2020-04-02", []), [])
+    late_and_older = map_after("2020-04-01", [{"state": "Avon", "code": "AV"}])
+    assert_rows(late_and_older, [("Avon", "AV", "2020-04-02", 5)])
+
+
 def test_every_line_is_either_a_status_or_in_quarantine(spark, site, awkward_data):
     good, bad = f"{site.output}/good", f"{site.output}/bad"
     for _ in range(2):
