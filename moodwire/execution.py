@@ -34,7 +34,7 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_if_small(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+def spread_if_small(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give a table that is read by few tasks one partition per core, ahead of heavy row work.
 
     A few compressed megabytes can hold seconds of parsing. Any table that already keeps half
@@ -43,7 +43,7 @@ def spread_if_small(df: DataFrame, key: str, scan: DataFrame | None = None) -> D
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = (df if scan is None else scan).rdd.getNumPartitions()
-    return df.repartition(cores, key) if 2 * tasks <= cores else df
+    return df.repartition(cores) if 2 * tasks <= cores else df
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -79,7 +79,9 @@ def convert_fields(extracted: Column, schema: StructType) -> list[Column]:
 
 def _unconverted(declared: DataType) -> str:
     if isinstance(declared, StructType):
-        return f"struct< {', '.join(f'`{f.name}` {_unconverted(f.dataType)}' for f in declared)}>"
+        members = ", ".join(f"`{f.name}` {_unconverted(f.dataType)}" for f in declared)
+        # The spaces keep an empty struct from reading as the operator <>.
+        return f"struct< {members} >"
     if isinstance(declared, ArrayType):
         return f"array<{_unconverted(declared.elementType)}>"
     # Every variant casts to a string, but only a JSON string casts to binary.

@@ -43,8 +43,8 @@ def binned_score_auc(
     # Joined on a struct, which unlike a plain key also matches where the key is null.
     scored = _scored(predictions, per).withColumn("group", F.struct(*per))
     cuts = bins // 2
-    shares = F.expr(f"array({', '.join(f'{(i + 1) / cuts}D' for i in range(cuts))})")
-    quantiles = F.percentile_approx("score", shares, 2 * bins).alias("edges")
+    shares = ", ".join(f"{cut / cuts}D" for cut in range(1, cuts + 1))
+    quantiles = F.percentile_approx("score", F.expr(f"array({shares})"), 2 * bins).alias("edges")
     # Each task sends one sketch per group, so fewer and longer tasks leave less to merge.
     sketched = scored.coalesce(shuffle_partitions(scored)).groupBy("group").agg(quantiles)
     # Computed again, the approximate quantiles could differ between the tasks that use them.

@@ -22,27 +22,27 @@ def cloud_terms(
 ) -> DataFrame:
     """The `k` heaviest terms: ``position``, ``term``, ``is_phrase``, ``n`` and ``weight``.
 
-    Stop words, numbers and single characters are no terms. A plural counts as its singular if
-    that occurs too, and a term is shown in its commonest casing. Two content words that follow
-    each other far more often than chance would have it become a phrase, whose occurrences are
-    taken away from both words. ``weight`` is ``n`` relative to the heaviest term.
+    Stop words, numbers and single characters are no terms. A plural is merged with its singular
+    if that occurs too. A term is shown in its commonest spelling, singular or not, so that one
+    cut-off ``viru`` cannot rename ``virus``. Two content words that follow each other far more
+    often than chance would have it become a phrase, whose occurrences are taken away from both
+    words. ``weight`` is ``n`` relative to the heaviest term.
 
     The texts are read once. Everything after that works on counts of distinct neighbours.
     """
     neighbours = materialize(_neighbour_counts(df, column), "neighbours")
     spellings = materialize(_content_spellings(neighbours, stop_words), "spellings")
 
-    singular = F.substring("spelling", 1, F.length("stem"))
-    words = _under_commonest_term(spellings.withColumn("term", singular), ["stem"])
+    words = _under_commonest_term(spellings.withColumnRenamed("spelling", "term"), ["stem"])
     phrases = _phrases(neighbours, spellings, threshold)
 
     members = F.explode(F.array("first_stem", "second_stem")).alias("stem")
     taken = phrases.select(members, "n").groupBy("stem").agg(F.sum("n").alias("taken"))
     lone_words = (
         words.join(taken, "stem", "left")
-        .select("term", F.lit(False).alias("is_phrase"), (F.col("n") - F.zeroifnull("taken")))
-        .toDF("term", "is_phrase", "n")
+        .withColumn("n", F.col("n") - F.zeroifnull("taken"))
         .where(F.col("n") > 0)
+        .select("term", F.lit(False).alias("is_phrase"), "n")
     )
     terms = lone_words.unionByName(phrases.select("term", F.lit(True).alias("is_phrase"), "n"))
 

@@ -30,22 +30,24 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, per: Sequence[str] = (
     return df.withColumn("position", position).where(F.col("position") <= k)
 
 
-def sort_desc(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort by `columns`, descending with nulls last, and put the row's ``position`` in front."""
-    return number_rows(df, [F.desc_nulls_last(name) for name in columns])
+def sort_desc(df: DataFrame, columns: Sequence[str], salt: Column | None = None) -> DataFrame:
+    """`number_rows` by `columns`, descending with nulls last."""
+    return number_rows(df, [F.desc_nulls_last(name) for name in columns], salt)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number all rows by `order` from 1, without gaps and without a single-task sort.
+def number_rows(df: DataFrame, order: Sequence[Column], salt: Column | None = None) -> DataFrame:
+    """Put each row's ``position`` by `order` in front, from 1, without a single-task sort.
 
     Each range of the order is sorted and numbered by itself, then shifted by the size of the
     ranges before it. The ranges are stored first because their bounds come from a random
     sample, and counting and shifting must see the same ones.
+
+    A flood of equal rows is spread over several ranges by `salt`, which must be the same when a
+    task is rerun. By default it is the input partition.
     """
     ranges = checkpointed(
-        # The input partition breaks ties, so that a flood of equal rows spans several ranges.
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        df.withColumn("_salt", F.spark_partition_id() if salt is None else salt)
+        .repartitionByRange(*order, "_salt")
         .sortWithinPartitions(*order)
         .select(
             *df.columns,

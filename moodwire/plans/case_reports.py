@@ -117,7 +117,8 @@ def state_reports_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All state reports, numbered from the newest."""
     reports = read_table(spark, data_dir, "state_reports")
     listed = reports.select("fetch_id", "province", "report_date", "confirmed")
-    return sort_desc(listed, ["report_date", "province", "confirmed", "fetch_id"])
+    place_in_file = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return sort_desc(listed, ["report_date", "province", "confirmed", "fetch_id"], place_in_file)
 
 
 def latest_per_state(spark: SparkSession, data_dir: str) -> DataFrame:

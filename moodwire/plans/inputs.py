@@ -13,17 +13,17 @@ from moodwire.workspace import new_folder
 
 def feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses of all case-count feeds."""
-    return spread_if_small(read_table(spark, data_dir, "feed_documents"), "fetch_id")
+    return spread_if_small(read_table(spark, data_dir, "feed_documents"))
 
 
 def stored_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered statuses, in the shape the collector takes."""
-    return from_stored(spread_if_small(read_table(spark, data_dir, "statuses"), "status_id"))
+    return from_stored(spread_if_small(read_table(spark, data_dir, "statuses")))
 
 
 def archived_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweets that earlier collection runs stored."""
-    return spread_if_small(read_table(spark, data_dir, "tweet_archive"), "tweet_id")
+    return spread_if_small(read_table(spark, data_dir, "tweet_archive"))
 
 
 def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled posts with their hashed term counts."""
-    return as_examples(spread_if_small(labelled_posts(spark, data_dir), "post_id"))
+    return as_examples(spread_if_small(labelled_posts(spark, data_dir)))
 
 
 def exported(tweets: DataFrame, output: str | None = None) -> DataFrame:

@@ -48,7 +48,10 @@ def sentiment_model_search(
 def sentiment_holdout_report(
     spark: SparkSession, data_dir: str, searched: SearchResult | None = None
 ) -> DataFrame:
-    """How the winning model does on the test split, which had no part in choosing it."""
+    """How the winning model does on the test split, which had no part in choosing it.
+
+    Pass the result of `search_models` as `searched` to spare another search.
+    """
     searched = searched or search_models(spark, data_dir)
     test = _examples_of_split(spark, data_dir, "test")
     return search.holdout_report(searched.model, test).select(

@@ -30,10 +30,8 @@ def read_json_documents(spark: SparkSession, path: str, feed: str) -> DataFrame:
 def with_document(df: DataFrame, column: str = "body") -> DataFrame:
     """Add ``document``: the parsed `column`, or null unless it is exactly one JSON value.
 
-    Read it through `document_root`.
-
-    JSON lets an object repeat a key, and the last value wins. Spark accepts that only through
-    a session setting, which this turns on so that such documents are not lost.
+    Read it through `document_root`. JSON lets an object repeat a key, which Spark accepts only
+    through a session setting. This turns it on so that such documents are not lost.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. In an array that ends with a mark no document

@@ -48,7 +48,7 @@ class KeyedTable:
 
         def replace(stored: DataFrame) -> DataFrame:
             same_key = [stored[key].eqNullSafe(rows[key]) for key in self.keys]
-            return stored.join(rows, same_key, "left_anti").unionByName(rows)
+            return stored.join(rows, same_key, "left_anti").unionByName(self._clustered(rows))
 
         # The first batch, which may be a whole archive, is read only once.
         with nullcontext() if self.is_empty() else cached(rows):
@@ -56,9 +56,11 @@ class KeyedTable:
 
     def merge_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep each key's greatest row by `order`, whether it is stored or in `rows`."""
-        self._rewrite(
-            rows, lambda stored: latest_per_key(stored.unionByName(rows), self.keys, order)
-        )
+
+        def keep_latest(stored: DataFrame) -> DataFrame:
+            return self._clustered(latest_per_key(stored.unionByName(rows), self.keys, order))
+
+        self._rewrite(rows, keep_latest)
 
     def superseded_folders(self) -> list[str]:
         """The folders that newer versions have replaced, for a retention job to expire."""
@@ -73,11 +75,15 @@ class KeyedTable:
         else:
             touched = rows.select(F.collect_set(self.shard)).first()[0] if current else []
             stored = self._read([current[shard] for shard in touched if shard in current])
-            merged = merge(stored).withColumn("shard", self.shard).hint("rebalance", "shard")
+            merged = merge(stored).withColumn("shard", self.shard)
         version = 1 + max(map(_version, self._glob("version=*")), default=0)
         writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy("shard").parquet(f"{self.path}/version={version}")
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Equally large partitions that each span few shards, so a write makes few files."""
+        return rows if self.shard is None else rows.repartitionByRange(self.shard, *self.keys)
+
     def _current_folders(self) -> dict[int, str]:
         complete = set(map(_version, self._glob("version=*/_SUCCESS")))
         oldest_first = sorted(self._glob("version=*/shard=*"), key=_version)

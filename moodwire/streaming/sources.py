@@ -49,7 +49,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, deliveries: int
     reader = _file_reader(spark, per_delivery).schema(rows.schema)
     # A file stream takes a folder or a glob, so a table that is one file is named by a glob.
     stream = reader.option("recursiveFileLookup", True).parquet(f"{path[:-1]}[{path[-1]}]")
-    return spread_if_small(stream, rows.columns[0], scan=rows)
+    return spread_if_small(stream, scan=rows)
 
 
 def _file_reader(spark: SparkSession, max_files: int = MAX_FILES_PER_BATCH) -> DataStreamReader:

@@ -69,10 +69,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(left) == len(right)
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
+    """Both have the same typed columns and rows. Returns the number of rows compared."""
     columns, rows = run_sql(data_dir, sql)
     assert df.dtypes == columns
     assert_rows(df, rows)
+    return len(rows)
 
 
 def pairwise_auc(scored: Iterable[tuple[bool, float]]) -> float | None:

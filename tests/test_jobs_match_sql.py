@@ -10,7 +10,8 @@ from tests.helpers import assert_matches_sql, stated_result
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data"])
 def test_job_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, stated_result(name))
+    compared = assert_matches_sql(JOBS[name](spark, data_dir), data_dir, stated_result(name))
+    assert compared or tables == "empty_data"
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not stated_result(name)])

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from moodwire.execution import broadcast_if_small
 from moodwire.operators import collection, ranking, relational
 from moodwire.operators.collection import CollectorRules
+from moodwire.plans import case_reports
 from moodwire.sources.statuses import from_stored
-from tests.helpers import assert_rows, physical_plan, table
+from tests.helpers import assert_rows, physical_plan, table, write_tables
 
 
 def test_flatten_goes_to_any_depth_and_leaves_arrays(spark):
@@ -41,6 +42,16 @@ def test_numbering_is_gapless_and_splits_a_flood_of_equal_rows(spark, settings):
     assert max(size for _, size in range_sizes) < 2000
 
 
+def test_equal_reports_of_one_file_are_sorted_by_many_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    data_dir = write_tables(spark, tmp_path, state_reports=[{"fetch_id": 1}] * 4000)
+    numbered = case_reports.state_reports_sorted(spark, data_dir)
+
+    assert_rows(numbered.select("position"), zip(range(1, 4001)))
+    range_sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in range_sizes) < 1000
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, settings, max_bytes, is_broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

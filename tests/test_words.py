@@ -28,8 +28,9 @@ def test_stop_words_go_and_the_others_keep_their_order(spark, stop_words, max_in
 
 
 def test_cloud_merges_plurals_and_casings_and_joins_set_phrases(spark, stop_words):
-    texts = ["New York"] * 20 + ["new york", "new", "Mask", "Masks", "Masks of the mask", None]
-    texts += ["glass", "glas", "2020 x"] + [f"filler{n}" for n in range(200)]
+    texts = ["New York"] * 20 + ["new york", "new", "Mask", "Mask", "Masks of the mask", None]
+    texts += ["glass", "glas", "virus", "virus", "viru", "2020 x"]
+    texts += [f"filler{n}" for n in range(200)]
     df = spark.createDataFrame([(text,) for text in texts], "text STRING")
     assert_rows(
         phrases.cloud_terms(df, "text", stop_words, k=1000)
@@ -38,6 +39,7 @@ def test_cloud_merges_plurals_and_casings_and_joins_set_phrases(spark, stop_word
         [
             ("New York", True, 21, 1.0),
             ("Mask", False, 4, 4 / 21),
+            ("virus", False, 3, 3 / 21),
             *((word, False, 1, 1 / 21) for word in ("New", "glass", "glas")),
         ],
     )
@@ -57,7 +59,7 @@ def cloud_by_brute_force(texts: list[str], stop_list: set[str]) -> list[tuple]:
 
     spellings = defaultdict(Counter)
     for run in content:
-        spellings[stem(run),][run[: len(stem(run))]] += 1
+        spellings[stem(run),][run] += 1
     for pair in (pair for text in runs for pair in pairwise(text) if all(map(is_content, pair))):
         spellings[tuple(map(stem, pair))][" ".join(pair)] += 1
 
