@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_PARALLELISM = 8
+BROADCAST_LIMIT_SETTING = "spark.moodwire.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _ROW_OVERHEAD_BYTES = 64
@@ -46,14 +47,20 @@ def spread_if_small(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return df.repartition(cores) if 2 * tasks <= cores else df
 
 
-def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure one side of a join and mark it for broadcast if it is small.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job may send to every executor at once."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(MAX_BROADCAST_BYTES)))
 
-    A larger one is joined by a shuffle, where adaptive execution splits the hot keys.
-    """
+
+def fits_broadcast(side: DataFrame) -> bool:
+    """Measure one side of a join against the broadcast limit."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size = side.select(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(side) if size <= max_bytes else side
+    return (side.select(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(side.sparkSession)
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it fits. For hot keys see `lookup_join`."""
+    return F.broadcast(side) if fits_broadcast(side) else side
 
 
 @contextmanager

@@ -7,6 +7,7 @@ them is left to the storage's retention rules.
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -61,7 +62,24 @@ def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
 
 def glob_paths(spark: SparkSession, pattern: str, only_files: bool = False) -> list[str]:
     """The paths that match a glob, on whichever file system it names."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, glob = _locate(spark, pattern)
     matches = file_system.globStatus(glob) or []
     return [match.getPath().toString() for match in matches if not only_files or match.isFile()]
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` made absolute, with the scheme of the file system that Spark takes it to be on."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

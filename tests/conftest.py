@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from moodwire.execution import BROADCAST_LIMIT_SETTING
 from moodwire.session import build_session
 from moodwire.sources.tables import TABLE_SCHEMAS
 from tests.awkward_tables import awkward_tables
@@ -30,12 +31,21 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            changed.append((name, spark.conf.get(name)))
+            changed.append((name, spark.conf.get(name, None)))
             spark.conf.set(name, value)
 
     yield change
     for name, value in reversed(changed):
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(settings):
+    """Make joins take the way that they take when both sides are large."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"})
 
 
 @pytest.fixture(scope="session")

@@ -3,9 +3,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.execution import broadcast_if_small
+from moodwire.execution import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from moodwire.operators import collection, ranking, relational
 from moodwire.operators.collection import CollectorRules
+from moodwire.operators.joins import lookup_join
 from moodwire.plans import case_reports
 from moodwire.sources.statuses import from_stored
 from tests.helpers import assert_rows, physical_plan, table, write_tables
@@ -54,13 +55,31 @@ def test_equal_reports_of_one_file_are_sorted_by_many_tasks(spark, settings, tmp
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, settings, max_bytes, is_broadcast):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: max_bytes})
     names = spark.range(20).select(F.col("id").cast("string").alias("name"))
-    joined = names.join(broadcast_if_small(names, max_bytes), "name")
+    joined = names.join(broadcast_if_small(names), "name")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
     assert joined.count() == 20
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_join_equals_a_plain_join(spark, without_broadcasts, how):
+    key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 7 > 0, F.col("id") % 50)
+    rows = spark.range(900).withColumn("key", key)
+    lookup = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (None, 13)], "key LONG, v INT")
+    salted = lookup_join(rows, lookup, "key", ["id"], how, min_hot_rows=20)
+    assert_rows(salted, rows.join(lookup, "key", how))
+
+
+def test_a_hot_key_is_joined_by_many_tasks(spark, settings, without_broadcasts):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).withColumn("key", F.greatest(F.col("id") - 20_000, F.lit(0)))
+    joined = lookup_join(rows, spark.range(10_000).toDF("key"), "key", ["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 10_000
+
+
 def test_collector_rules_are_parameters(spark):
     posts = ["Maske auf", "ALERT maske", "RT maske", "@a @b maske", "nichts"]
     statuses = from_stored(
