@@ -30,6 +30,11 @@ ASCII_WHITESPACE = " \t\n\v\f\r"
 _LOWER_TO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode lower-casing. Spark's plain `lower` follows the JVM's locale: Turkish gives `ı`."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def full_text(text: Column, extended_tweet: Column) -> Column:
     """The uncut text of a status: long posts carry it in a nested record."""
     return F.when(extended_tweet.isNotNull(), extended_tweet["full_text"]).otherwise(text)
@@ -48,7 +53,7 @@ def fold_case(text: Column) -> Column:
     """Lower-case `text` without turning any look-alike into an ASCII letter."""
     for look_alike in _LOWER_TO_ASCII:
         text = F.replace(text, F.lit(look_alike), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.lower(text)
+    return lower_case(text)
 
 
 def keyword_hits(text: Column, keywords: Sequence[str]) -> Column:
@@ -121,4 +126,4 @@ def tokens(text: Column) -> Column:
     """
     trimmed = F.rtrim(text, F.lit(ASCII_WHITESPACE))
     is_blank = (trimmed == "") & (text != "")
-    return F.when(is_blank, F.array()).otherwise(F.split(F.lower(trimmed), r"\s"))
+    return F.when(is_blank, F.array()).otherwise(F.split(lower_case(trimmed), r"\s"))
