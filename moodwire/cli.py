@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from moodwire.operators.collection import DEFAULT_RULES, CollectorRules
 from moodwire.plans.catalog import JOBS
@@ -19,41 +19,67 @@ _OPTION_READERS = {str: str, str | None: str, int: int}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    execute(_parser(), argv)
+
+
+def execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the command that `argv` names, with the jobs' log shown."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moodwire").setLevel(logging.INFO)
-    arguments = _parser().parse_args(argv)
+    arguments = parser.parse_args(argv)
     arguments.command(arguments)
 
 
+def add_job_commands(commands, jobs: Mapping[str, Callable]) -> None:
+    """Add the commands ``list`` and ``run`` for a catalog of jobs."""
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list, jobs=jobs)
+
+    run = commands.add_parser("run", help="run one job")
+    run.set_defaults(command=_run, jobs=jobs)
+    run.add_argument("job", choices=jobs, metavar="JOB")
+    run.add_argument("--data", required=True, help="the folder of the input tables")
+    run.add_argument("--output", help="a new folder for the result, which is otherwise shown")
+    run.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an optional parameter of the job's function",
+    )
+
+
 def _import(arguments: argparse.Namespace) -> None:
     import_files(build_session(), arguments.kind, arguments.files, arguments.data)
 
 
-def _list(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
+def _list(arguments: argparse.Namespace) -> None:
+    for name, job in arguments.jobs.items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    options = _job_options(arguments.job, dict(arguments.option))
-    result = JOBS[arguments.job](build_session(), arguments.data, **options)
+    job = arguments.jobs[arguments.job]
+    options = _job_options(job, dict(arguments.option))
+    result = job(build_session(), arguments.data, **options)
     if arguments.output:
         store_table(result, arguments.output)
     else:
         result.show(truncate=60)
 
 
-def _job_options(job: str, given: Mapping[str, str]) -> dict[str, str | int]:
+def _job_options(job: Callable, given: Mapping[str, str]) -> dict[str, str | int]:
     """Check `given` against the job's optional text and number parameters, and convert it."""
     readers = {
         name: _OPTION_READERS[parameter.annotation]
-        for name, parameter in inspect.signature(JOBS[job]).parameters.items()
+        for name, parameter in inspect.signature(job).parameters.items()
         if parameter.default is not parameter.empty and parameter.annotation in _OPTION_READERS
     }
     try:
         return {name: readers[name](value) for name, value in given.items()}
     except (KeyError, ValueError) as error:
-        raise SystemExit(f"bad option {error}; {job} takes {sorted(readers) or 'none'}") from error
+        taken = sorted(readers) or "none"
+        raise SystemExit(f"bad option {error}; {job.__name__} takes {taken}") from error
 
 
 def _run_all(arguments: argparse.Namespace) -> None:
@@ -77,21 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files", help="a file, a folder or a glob")
     load.add_argument("--data", required=True, help="the folder of the input tables")
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
-
-    run = commands.add_parser("run", help="run one job")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--output", help="a new folder for the result, which is otherwise shown")
-    run.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="a parameter of the job, such as model_path or tweets_csv",
-    )
+    add_job_commands(commands, JOBS)
 
     run_all = commands.add_parser("run-all", help="run and store the thirteen main jobs")
     run_all.set_defaults(command=_run_all)

@@ -51,11 +51,9 @@ def stated_result(job: str) -> str | None:
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The typed columns and the rows of a DuckDB query over the tables in `data_dir`."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(t), str(t).lower()) for t in result.types]
         return list(zip(result.columns, types)), result.fetchall()
