@@ -1,7 +1,6 @@
 """Prefix sums over a whole table, without passing it through one task."""
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -9,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.documents import unused_name
 from moodwire.llm.workers import Batches, map_batches
 from moodwire.sources.tables import small_table
 from moodwire.workspace import materialize
@@ -28,26 +26,23 @@ def with_running_total(
     ranges, one per task, meet. `ties` refines the order by values too large to be range bounds.
     A null weight counts as 0.
     """
-    part, end, base = (unused_name(df, helper) for helper in ("_range", "_end", "_base"))
-    ranges = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order, *ties)
-        .withColumn(name, F.coalesce(weight.cast("long"), F.lit(0)))
-        .withColumn(part, F.spark_partition_id())
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order, *ties).select(
+        F.struct("*").alias("row"),
+        F.coalesce(weight.cast("long"), F.lit(0)).alias("weight"),
+        F.spark_partition_id().alias("part"),
     )
-    schema = ranges.withColumn(end, F.col(name)).schema
-    summed = materialize(map_batches(ranges, partial(_add_sums, name, end), schema), "ranges")
-    totals = dict(sorted(summed.groupBy(part).agg(F.sum(name)).collect()))
+    schema = ranges.withColumn("before", F.col("weight")).schema
+    summed = materialize(map_batches(ranges, _add_sums, schema), "ranges")
+    totals = dict(sorted(summed.groupBy("part").agg(F.sum("weight")).collect()))
     starts = list(zip(totals, accumulate(totals.values(), initial=0)))
-    bases = small_table(df.sparkSession, starts, f"{part} INT, {base} BIGINT")
-    before = F.col(base) + F.col(end) - F.col(name)
-    placed = summed.join(F.broadcast(bases), part).withColumn(name, before)
-    return placed.drop(part, end, base), sum(totals.values())
+    bases = small_table(df.sparkSession, starts, "part INT, base BIGINT")
+    row = F.col("row").withField(name, F.col("base") + F.col("before")).alias("row")
+    return summed.join(F.broadcast(bases), "part").select(row).select("row.*"), sum(totals.values())
 
 
-def _add_sums(weight: str, end: str, batches: Batches) -> Batches:
+def _add_sums(batches: Batches) -> Batches:
     carried = 0
     for batch in batches:
-        weights = batch[weight].to_numpy()
-        yield batch.append_column(end, pa.array(carried + np.cumsum(weights)))
+        weights = batch["weight"].to_numpy()
+        yield batch.append_column("before", pa.array(carried + np.cumsum(weights) - weights))
         carried += int(weights.sum())
