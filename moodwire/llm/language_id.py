@@ -1,13 +1,13 @@
 """The language of web pages, by Bayesian fusion of four kinds of evidence.
 
-    P(language | page) ~ P(text | language) P(declared | language) P(suffix | language)
-                         P(language | host)
+    P(language | page) ~ P(text | language) P(declared | language) P(language | host, suffix)
 
 A long text decides alone. For a short or empty one, the page's declaration, its address and its
 neighbours do. How far those can be trusted is learned from the crawl itself: the pages' text-only
 posteriors are summed per declaration, suffix, domain and host. A host's prior is smoothed towards
-its domain's, and that towards the whole crawl's. Each sum leaves out what a closer one already
-counts, so no page confirms itself.
+its domain's, that towards its address suffix's, and that towards the whole crawl's, so the suffix
+matters most where little else is known. Each sum leaves out what a closer one already counts, so
+no page confirms itself.
 """
 
 from collections import defaultdict
@@ -125,14 +125,13 @@ def identify_languages(
         )
         return _normalized(leaning)
 
-    host_prior = smoothed("host_sum", "own", smoothed("domain_sum", "host_sum", crawl))
-    given_suffix = smoothed("suffix_sum", "domain_sum", leaning_to(F.col("suffix_language")))
+    suffix_prior = smoothed("suffix_sum", "domain_sum", leaning_to(F.col("suffix_language")))
+    host_prior = smoothed("host_sum", "own", smoothed("domain_sum", "host_sum", suffix_prior))
     given_declared = smoothed("declared_sum", "own", leaning_to(F.col("declared")))
-    scores = F.zip_with("text_scores", host_prior, lambda score, prior: score + F.log(prior))
-    for given in (given_suffix, given_declared):
-        # By Bayes' rule, P(hint | language) is proportional to P(language | hint) / P(language).
-        likelihood = F.zip_with(given, crawl, lambda after, before: F.log(after / before))
-        scores = F.zip_with(scores, likelihood, lambda score, more: score + more)
+    # By Bayes' rule, P(declared | language) is in proportion to this ratio.
+    declared_likelihood = F.zip_with(given_declared, crawl, lambda after, before: after / before)
+    context = F.zip_with(declared_likelihood, host_prior, lambda a, b: F.log(a * b))
+    scores = F.zip_with("text_scores", context, lambda a, b: a + b)
 
     def likeliest(column: str) -> Column:
         return F.element_at(languages, F.array_position(column, F.array_max(column)).cast("int"))
