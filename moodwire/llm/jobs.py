@@ -132,3 +132,20 @@ def token_files(
     write_token_files(docs, DocumentEncoder.load(spark, tokenizer), path)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        page_languages,
+        quality_verdicts,
+        deduplicated_lines,
+        near_duplicates,
+        benchmark_contamination,
+        formatted_conversations,
+        packed_pieces,
+        token_files,
+        document_shards,
+    )
+}
