@@ -103,3 +103,15 @@ def test_cleaning_keeps_case_inner_spaces_and_ordinary_words(spark):
     df = spark.createDataFrame([(value,) for value in tweets], "tweet STRING")
     cleaned = [row.tweet for row in cleaning.clean_tweets(df).collect()]
     assert cleaned == ["Stay home  all    Covid19", "Rowling Tweets"]
+
+
+def test_tokens_keywords_and_words_ignore_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        functions = [text.tokens, partial(text.match_keywords, keywords=["Covid19"]), text.words]
+        results = [evaluate(spark, function, ["COVID19 IS here é"])[0] for function in functions]
+    finally:
+        locale.setDefault(usual)
+    assert results == [["covid19", "is", "here", "é"], "Covid19", ["covid19", "is", "here"]]
