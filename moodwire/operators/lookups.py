@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.execution import broadcast_if_small
+from moodwire.operators.joins import lookup_join
 
 
 def country_map(countries: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -12,7 +12,7 @@ def country_map(countries: DataFrame, country_codes: DataFrame) -> DataFrame:
     Names must match exactly. Unmatched ones vanish and repeated lookup names multiply rows;
     `unmatched_names` lists both.
     """
-    return countries.join(broadcast_if_small(country_codes), "country").select(
+    return lookup_join(countries, country_codes, "country", countries.columns).select(
         "fetch_id", F.col("code").alias("country"), F.col("total_confirmed").alias("value")
     )
 
@@ -23,7 +23,7 @@ def state_map(reports: DataFrame, state_codes: DataFrame) -> DataFrame:
     Names match as in `country_map`.
     """
     codes = state_codes.select(F.col("state").alias("province"), F.col("code").alias("state"))
-    mapped = reports.join(broadcast_if_small(codes), "province")
+    mapped = lookup_join(reports, codes, "province", reports.columns)
     return mapped.withColumnRenamed("confirmed", "value")
 
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.text import lower_case
+from moodwire.operators.joins import lookup_join
 from moodwire.operators.ranking import top_k
-from moodwire.operators.words import CLOUD_WORDS, without_stop_words
+from moodwire.operators.words import CLOUD_WORDS
 from moodwire.workspace import materialize
 
 # The log-likelihood ratio above which two neighbouring words count as one phrase.
@@ -25,19 +27,23 @@ def cloud_terms(
     Stop words, numbers and single characters are no terms. A plural is merged with its singular
     if that occurs too. A term is shown in its commonest spelling, singular or not, so that one
     cut-off ``viru`` cannot rename ``virus``. Two content words that follow each other far more
-    often than chance would have it become a phrase, whose occurrences are taken away from both
-    words. ``weight`` is ``n`` relative to the heaviest term.
+    often than chance would have it become a phrase. A word then counts only where it stands in no
+    phrase. ``weight`` is ``n`` relative to the heaviest term.
 
-    The texts are read once. Everything after that works on counts of distinct neighbours.
+    The texts are read twice: for the counts of neighbours, and for the overlaps of phrases.
     """
-    neighbours = materialize(_neighbour_counts(df, column), "neighbours")
-    spellings = materialize(_content_spellings(neighbours, stop_words), "spellings")
+    occurrences = _occurrences(df, column)
+    neighbours = materialize(_neighbour_counts(occurrences, stop_words), "neighbours")
+    spellings = materialize(_spellings(neighbours), "spellings")
+    pairs = materialize(_phrase_pairs(neighbours, spellings, threshold), "phrases")
 
     words = _under_commonest_term(spellings.withColumnRenamed("spelling", "term"), ["stem"])
-    phrases = _phrases(neighbours, spellings, threshold)
+    phrases = _under_commonest_term(pairs, ["first_stem", "second_stem"])
 
-    members = F.explode(F.array("first_stem", "second_stem")).alias("stem")
-    taken = phrases.select(members, "n").groupBy("stem").agg(F.sum("n").alias("taken"))
+    # The middle word of two overlapping phrases is a member of both, but only one occurrence.
+    members = pairs.select(F.explode(F.array("first_stem", "second_stem")).alias("stem"), "n")
+    middles = _middle_words(occurrences, pairs).select("stem", F.lit(-1))
+    taken = members.union(middles).groupBy("stem").agg(F.sum("n").alias("taken"))
     lone_words = (
         words.join(taken, "stem", "left")
         .withColumn("n", F.col("n") - F.zeroifnull("taken"))
@@ -52,23 +58,47 @@ def cloud_terms(
     )
 
 
-def _neighbour_counts(df: DataFrame, column: str) -> DataFrame:
-    """How often each spelling is followed by each other one, or by the end of its text (null)."""
-    runs = df.select(F.regexp_extract_all(column, F.lit(r"\p{Alnum}+"), 0).alias("runs"))
-    placed = runs.select("runs", F.posexplode_outer("runs").alias("place", "first"))
-    second = F.get("runs", F.col("place") + 1).alias("second")
-    return placed.groupBy("first", second).agg(F.count("*").alias("n"))
+def _occurrences(df: DataFrame, column: str) -> DataFrame:
+    """Each possible term as ``first``, between ``before`` and ``second`` if those are such too."""
+    found = F.regexp_extract_all(column, F.lit(r"\p{Alnum}+"), 0)
+    masked = F.transform(found, lambda run: F.when((F.length(run) > 1) & run.rlike(r"\D"), run))
+    runs = df.select(masked.alias("runs"), F.xxhash64(column).alias("text_hash"))
+    placed = runs.select("*", F.posexplode_outer("runs").alias("place", "first"))
+    return placed.where(F.col("first").isNotNull()).select(
+        "text_hash",
+        F.get("runs", F.col("place") - 1).alias("before"),
+        "first",
+        F.get("runs", F.col("place") + 1).alias("second"),
+    )
+
+
+def _neighbour_counts(occurrences: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """How often each content word's spelling is followed by each other one, or by none (null)."""
+    listed = stop_words.select("word", F.lit(True).alias("is_stop_word")).distinct()
+    firsts = occurrences.withColumn("word", lower_case(F.col("first")))
+    content = lookup_join(firsts, listed, "word", ["text_hash"], "left_anti")
+    seconds = content.withColumn("word", lower_case(F.col("second")))
+    marked = lookup_join(seconds, listed, "word", ["text_hash"], "left")
+    second = F.when(F.col("is_stop_word").isNull(), F.col("second")).alias("second")
+    return marked.groupBy("first", second).agg(F.count("*").alias("n"))
 
 
-def _content_spellings(neighbours: DataFrame, stop_words: DataFrame) -> DataFrame:
+def _middle_words(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The occurrences that end one phrase and start another, with their ``stem``."""
+    starts = pairs.select("term", F.col("first_stem").alias("stem"))
+    left = occurrences.dropna().withColumn("term", F.concat_ws(" ", "before", "first"))
+    ending = lookup_join(left, starts, "term", ["text_hash"], "left_semi")
+    right = ending.withColumn("term", F.concat_ws(" ", "first", "second"))
+    return lookup_join(right, starts, "term", ["text_hash"])
+
+
+def _spellings(neighbours: DataFrame) -> DataFrame:
     """Each ``spelling`` of a content word, its count ``n`` and the ``stem`` it counts under."""
     word = F.col("word")
-    spellings = without_stop_words(
+    spellings = (
         neighbours.groupBy(F.col("first").alias("spelling"))
         .agg(F.sum("n").alias("n"))
-        .withColumn("word", F.lower("spelling"))
-        .where((F.length(word) > 1) & word.rlike(r"\D")),
-        stop_words,
+        .withColumn("word", lower_case(F.col("spelling")))
     )
     plurals = (
         spellings.where(~word.endswith("s"))
@@ -80,28 +110,28 @@ def _content_spellings(neighbours: DataFrame, stop_words: DataFrame) -> DataFram
     )
 
 
-def _phrases(neighbours: DataFrame, spellings: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of stems that attract each other, with their ``term`` and count ``n``."""
+def _phrase_pairs(neighbours: DataFrame, spellings: DataFrame, threshold: float) -> DataFrame:
+    """Each spelling ``term``, with its count ``n``, of two stems that attract each other."""
     stem_counts = spellings.groupBy("stem").agg(F.sum("n").cast("double").alias("stem_n"))
-    stems = spellings.join(stem_counts, "stem").select("spelling", "stem", "stem_n")
-    pairs = (
-        neighbours.join(stems.toDF("first", "first_stem", "first_n"), "first")
-        .join(stems.toDF("second", "second_stem", "second_n"), "second")
-        .withColumn("term", F.concat_ws(" ", "first", "second"))
-    )
-    merged = _under_commonest_term(pairs, ["first_stem", "second_stem", "first_n", "second_n"])
+    counted = spellings.join(stem_counts, "stem").select("spelling", "stem", "stem_n")
+    stems, pairs = materialize(counted, "stems"), neighbours.dropna()
+    for side, other in (("first", "second"), ("second", "first")):
+        pairs = lookup_join(pairs, stems.toDF(side, f"{side}_stem", f"{side}_n"), side, [other])
+    of_stems = Window.partitionBy("first_stem", "second_stem")
+    merged = pairs.withColumn("both", F.sum("n").over(of_stems).cast("double"))
 
     total = F.lit(float(spellings.select(F.sum("n")).first()[0] or 0))
-    both, first, second = F.col("n").cast("double"), F.col("first_n"), F.col("second_n")
+    both, first, second = F.col("both"), F.col("first_n"), F.col("second_n")
     above_chance = both * total > first * second
-    return merged.where(above_chance & (_likelihood_ratio(both, first, second, total) > threshold))
+    attracted = above_chance & (_likelihood_ratio(both, first, second, total) > threshold)
+    term = F.concat_ws(" ", "first", "second").alias("term")
+    return merged.where(attracted).select("first_stem", "second_stem", term, "n")
 
 
 def _under_commonest_term(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum ``n`` per key and name it by its commonest ``term``. Lower case wins a tie."""
-    per_term = counts.groupBy(*keys, "term").agg(F.sum("n").alias("n"))
     commonest = F.max(F.struct("n", "term"))["term"]
-    return per_term.groupBy(*keys).agg(commonest.alias("term"), F.sum("n").alias("n"))
+    return counts.groupBy(*keys).agg(commonest.alias("term"), F.sum("n").alias("n"))
 
 
 def _likelihood_ratio(both: Column, first: Column, second: Column, total: Column) -> Column:

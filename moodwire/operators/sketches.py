@@ -1,19 +1,19 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
 import math
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Row, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.execution import broadcast_if_small
 from moodwire.functions import text
-from moodwire.operators.words import CLOUD_WORDS, without_stop_words
-from moodwire.sources.tables import small_table
+from moodwire.operators.joins import lookup_join
+from moodwire.operators.words import CLOUD_WORDS
 
-# A frequent-items sketch with m counters is off by at most this many times total / m.
-_FREQUENT_ITEMS_ERROR = 3.5
-# Sketches merge in this many groups first, so that no task receives those of all others.
-_MERGE_GROUPS = 256
+# A task reads this many words per counter between two prunings of its counters.
+_WORDS_PER_COUNTER = 20
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
@@ -27,38 +27,35 @@ def approx_top_words(
 ) -> DataFrame:
     """About the `k` most frequent content words, without a count for every word.
 
-    Each ``estimate`` is off by at most `relative_error` times the number of all content words.
+    Each task reads its words once into a Misra-Gries summary of a fixed number of counters, and
+    the summaries are added up. An ``estimate`` is never too high, and too low by at most
+    `relative_error` times the number of all content words. Counters that fall to zero keep their
+    words, so even a vocabulary without any frequent word fills the list.
     """
-    every_word = df.select(F.explode(text.words(F.col(column))).alias("word"))
-    occurrences = without_stop_words(every_word, broadcast_if_small(stop_words))
-
-    counters = F.lit(max(k, math.ceil(_FREQUENT_ITEMS_ERROR / relative_error)))
-    accumulated = F.call_function("approx_top_k_accumulate", F.col("word"), counters)
-    combined = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    frequent = (
-        occurrences.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .groupBy("group")
-        .agg(accumulated.alias("sketch"))
-        # Under a constant key, no input gives no row. Without one, it is an error.
-        .groupBy(F.lit("all"))
-        .agg(combined.alias("sketch"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))))
-        .collect()
-    )
-    if len(frequent) < k:
-        frequent += _any_other_words(occurrences, [row[0] for row in frequent], k - len(frequent))
-    return small_table(df.sparkSession, frequent, "word STRING, estimate BIGINT")
+    counters = max(k, math.ceil(1 / relative_error))
 
+    def pruned(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(parts).group_by("word", use_threads=False)
+        ranked = sums.aggregate([("n", "sum")]).sort_by([("n_sum", "descending")])
+        toll = ranked["n_sum"][counters] if len(ranked) > counters else 0
+        kept = ranked.slice(0, counters)
+        return pa.table({"word": kept["word"], "n": pc.subtract(kept["n_sum"], toll)}).to_batches()
 
-def _any_other_words(occurrences: DataFrame, found: list[str], wanted: int) -> list[Row]:
-    """Exact counts of `wanted` further words.
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(pa.record_batch(batch.columns, ["word", "n"]))
+            if sum(map(len, held)) > _WORDS_PER_COUNTER * counters:
+                held = pruned(held)
+        yield from pruned(held) if held else []
 
-    A sketch reports only the words that stand out from its error. If those are too few, all
-    others are tied within that error and any of them will do.
-    """
-    others = occurrences.where(~F.col("word").isin(found)).distinct()
-    chosen = [row.word for row in others.orderBy("word").take(wanted)]
-    return occurrences.where(F.col("word").isin(chosen)).groupBy("word").count().collect()
+    texts = df.select(F.col(column).alias("text"), F.xxhash64(column).alias("text_hash"))
+    every_word = texts.select("text_hash", F.explode(text.words(F.col("text"))).alias("word"))
+    content = lookup_join(every_word, stop_words, "word", ["text_hash"], "left_anti")
+    ones = content.select("word", F.lit(1).cast("long").alias("n"))
+    totals = ones.mapInArrow(summarize, "word STRING, n BIGINT").groupBy("word")
+    estimates = totals.agg(F.greatest(F.sum("n"), F.lit(1)).alias("estimate"))
+    return estimates.orderBy(F.desc("estimate"), "word").limit(k)
 
 
 def approx_daily_reach(mentions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from moodwire.plans import tweet_collection, word_clouds
 from moodwire.plans.shared_sql import prose
 from moodwire.plans.tweet_collection_sql import EXACT_DAILY_REACH
 from moodwire.plans.word_clouds_sql import EXACT_STATUS_WORD_COUNTS
-from tests.helpers import assert_rows, run_sql, table
+from tests.helpers import assert_rows, physical_plan, run_sql, table
 
 
 @pytest.fixture
@@ -45,6 +45,16 @@ def test_cloud_merges_plurals_and_casings_and_joins_set_phrases(spark, stop_word
     )
 
 
+@pytest.mark.parametrize("is_large", [False, True], ids=["broadcast", "shuffled"])
+def test_a_word_in_two_overlapping_phrases_is_taken_away_once(spark, request, stop_words, is_large):
+    if is_large:
+        request.getfixturevalue("without_broadcasts")
+    texts = ["stay home now"] * 40 + ["the home"] * 35 + [f"filler{n}" for n in range(300)]
+    df = spark.createDataFrame([(text,) for text in texts], "text STRING")
+    terms = phrases.cloud_terms(df, "text", stop_words, k=4).select("term", "n")
+    assert_rows(terms, [("stay home", 40), ("home now", 40), ("home", 35), ("filler0", 1)])
+
+
 def cloud_by_brute_force(texts: list[str], stop_list: set[str]) -> list[tuple]:
     def is_content(run: str) -> bool:
         return len(run) > 1 and not run.isdigit() and run.lower() not in stop_list
@@ -63,7 +73,7 @@ def cloud_by_brute_force(texts: list[str], stop_list: set[str]) -> list[tuple]:
     for pair in (pair for text in runs for pair in pairwise(text) if all(map(is_content, pair))):
         spellings[tuple(map(stem, pair))][" ".join(pair)] += 1
 
-    counts = {key: spellings[key].total() for key in spellings if len(key) == 1}
+    counts = Counter()
     for key in [key for key in spellings if len(key) == 2]:
         both, a, b = (spellings[k].total() for k in (key, key[:1], key[1:]))
         cells = [(both, a, b), (a - both, a, total - b), (b - both, total - a, b)]
@@ -71,8 +81,11 @@ def cloud_by_brute_force(texts: list[str], stop_list: set[str]) -> list[tuple]:
         g2 = 2 * sum(n * math.log(n * total / (row * column)) for n, row, column in cells if n > 0)
         if both * total > a * b and g2 > 30:
             counts[key] = both
-            counts[key[:1]] -= both
-            counts[key[1:]] -= both
+    for text in runs:
+        stems = [None, *(stem(run) if is_content(run) else None for run in text), None]
+        for before, word, after in zip(stems, stems[1:], stems[2:]):
+            if word and (before, word) not in counts and (word, after) not in counts:
+                counts[word,] += 1
 
     def term(key: tuple) -> str:
         return max(spellings[key], key=lambda spelling: (spellings[key][spelling], spelling))
@@ -108,10 +121,13 @@ def test_estimated_top_words_keep_their_error_bound(spark, request, tables):
     assert_near_top(estimates, dict(run_sql(data_dir, EXACT_STATUS_WORD_COUNTS)[1]), 150, 0.0001)
 
 
-def test_an_overflowing_sketch_still_fills_the_list(spark, stop_words):
-    true = {"hot": 3000, "warm": 500} | {f"rare{n}": 1 for n in range(6000)}
+@pytest.mark.parametrize("frequent", [{"hot": 3000, "warm": 500}, {}], ids=["skewed", "flat"])
+def test_an_overflowing_sketch_fills_the_list_in_one_scan(spark, settings, stop_words, frequent):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    true = frequent | {f"rare{n}": 1 for n in range(6000)}
     df = spark.createDataFrame([(f"the {w}",) for w in Counter(true).elements()], "text STRING")
-    estimates = sketches.approx_top_words(df, "text", stop_words, k=20, relative_error=0.01)
+    estimates = sketches.approx_top_words(df.coalesce(2), "text", stop_words, 20, 0.01)
+    assert physical_plan(estimates).count("Scan ExistingRDD[text") == 1
     assert_near_top(dict(estimates.collect()), true, 20, 0.01)
 
 
