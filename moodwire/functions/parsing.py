@@ -17,9 +17,9 @@ def parse_count(text: Column) -> Column:
     return F.when(is_number, F.substring_index(text, ".", 1).try_cast("int"))
 
 
-def parse_integer(text: Column) -> Column:
-    """A 32-bit integer written as an optional sign and digits, with nothing around them."""
-    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("int"))
+def parse_integer(text: Column, data_type: str = "int") -> Column:
+    """An integer that fits the type, written as an optional sign and digits and nothing else."""
+    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(data_type))
 
 
 def parse_day(text: Column) -> Column:
@@ -34,6 +34,11 @@ def parse_status_time(text: Column) -> Column:
     return F.when(text.rlike(_STATUS_TIME), F.expr(_EPOCH) + since_epoch)
 
 
+def start_of_hour(time: Column) -> Column:
+    """A time without zone cut down to its hour. `date_trunc` would go through the session's."""
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
 def epoch_seconds(time: Column) -> Column:
     """The exact seconds from 1970 to a time without zone, as a decimal."""
     return (time - F.expr(_EPOCH)).cast("decimal(18, 6)")

@@ -2,11 +2,13 @@
 
 The scans take one document per row in a ``body`` column and keep the other columns. A document
 that is invalid or differently shaped gives no rows; an absent or wrongly typed field is null.
+Spark's parser also takes for invalid a document that nests over 1,000 deep, has a number of over
+1,000 digits or has a string of over 20 million characters.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -16,13 +18,18 @@ from moodwire.functions.json_values import JsonValue, convert_fields
 _END_MARK = uuid.uuid4().hex
 
 
+def file_time() -> Column:
+    """When the file that a row is read from was last changed, in UTC."""
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return F.convert_timezone(None, F.lit("UTC"), modified)
+
+
 def read_json_documents(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read landed responses, one per file, in the shape of the ``feed_documents`` table."""
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("fetch_id"),
         F.lit(feed).alias("feed"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
+        file_time().alias("fetched_at"),
         F.col("value").alias("body"),
     )
 

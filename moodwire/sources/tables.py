@@ -1,13 +1,14 @@
 """The stored Parquet tables: their schemas, and reading and writing them."""
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from moodwire.workspace import replacing_writer
+from moodwire.workspace import glob_paths, replacing_writer
 
 # Times carry no zone and mean UTC.
 TABLE_SCHEMAS = {
@@ -59,3 +60,24 @@ def store_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write `df` as Parquet and return the stored rows. Without `replace`, `path` must be new."""
     (replacing_writer(df, path) if replace else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_missing(
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    write_options: Mapping[str, str] | None = None,
+    read_options: Mapping[str, str] | None = None,
+) -> None:
+    """Append those of `rows` that the folder does not hold yet.
+
+    Repeating the call, even after a crash halfway, doubles nothing and replaces nothing. Equal
+    rows count separately: given three times and held once, a row is added twice.
+    """
+    spark = rows.sparkSession
+    reader = spark.read.format(file_format).options(**(read_options or {})).schema(rows.schema)
+    if glob_paths(spark, f"{path}/[^_.]*"):
+        rows = rows.exceptAll(reader.load(path).select(rows.columns))
+    # Under an attempt number of its own, the commit ignores the task files of a crashed write.
+    attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+    rows.write.options(**(write_options or {}), **attempt).save(path, file_format, "append")

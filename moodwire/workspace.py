@@ -7,12 +7,17 @@ them is left to the storage's retention rules.
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes a result and returns the stored rows. A job that logs counts takes one, so that it can
+# observe the very write that its caller wants.
+Store = Callable[[DataFrame], DataFrame]
+
 _SPARK_OUTPUT = re.compile(r"/\.?(part-\d|_SUCCESS|_temporary)[^/]*$")
 
 
@@ -80,6 +85,25 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def move_own_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that the caller wrote in this run an unused path."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
