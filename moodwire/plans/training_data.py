@@ -10,24 +10,50 @@ from pyspark.sql import functions as F
 from moodwire.ml import features, labels, splits
 from moodwire.operators.relational import completeness_counts, drop_nulls, row_count
 from moodwire.plans.inputs import all_examples, labelled_posts
-from moodwire.sources.tables import read_table, store_table
-from moodwire.sources.training_file import parse_training_lines
-from moodwire.workspace import new_folder
+from moodwire.sources.imports import import_files
+from moodwire.sources.tables import read_table
+from moodwire.sources.training_file import parse_training_lines, read_training_lines
+from moodwire.workspace import Store, checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
 
-def training_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the complete lines of the labelled CSV file. Logs the rows before and after."""
-    counts = Observation()
-    needed = ["text", "target"]
-    parsed = parse_training_lines(read_table(spark, data_dir, "training_lines"))
-    complete = drop_nulls(parsed.observe(counts, *completeness_counts(needed)), needed)
-    loaded = store_table(complete, output or new_folder(spark, "training-file"))
+def training_file_load(
+    spark: SparkSession, data_dir: str, training_csv: str | None = None, store: Store = checkpointed
+) -> DataFrame:
+    """Load the complete lines of the labelled CSV file. Logs the rows before and after.
+
+    The lines come from the files at `training_csv`, by default from ``training_lines``.
+    """
+    if training_csv:
+        lines = read_training_lines(spark, training_csv)
+    else:
+        lines = read_table(spark, data_dir, "training_lines")
+    counts, needed = Observation(), ["text", "target"]
+    target = F.col("polarity").alias("target")
+    parsed = parse_training_lines(lines).select("line_id", "text", target)
+    loaded = store(drop_nulls(parsed.observe(counts, *completeness_counts(needed)), needed))
     log.info("read %(rows_before)d lines and kept %(rows_after)d complete ones", counts.get)
     return loaded
 
 
+def labelled_file_import(
+    spark: SparkSession, data_dir: str, training_csv: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Import a labelled CSV file as ``training_posts``, and set its rejected lines aside.
+
+    The file is `training_csv`, by default a new export of ``training_lines``. The training jobs
+    take `output` as their folder of tables. Logs the rows stored and rejected.
+    """
+    if not training_csv:
+        training_csv = new_folder(spark, "training-csv")
+        payloads = read_table(spark, data_dir, "training_lines").select("payload")
+        drop_nulls(payloads).write.text(training_csv)
+    output = output or new_folder(spark, "tables")
+    import_files(spark, "training_csv", training_csv, output, skip_stored=True)
+    return read_table(spark, output, "training_posts")
+
+
 def training_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many labelled rows there are before and after dropping those without text or target."""
     return row_count(labels.text_and_target(read_table(spark, data_dir, "training_posts")))

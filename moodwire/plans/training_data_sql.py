@@ -15,7 +15,7 @@ def _scrambled(block: str) -> str:
     return _times(_rotated(_times(block, 0xCC9E2D51), 15), 0x1B873593)
 
 
-def _tokens(rows: str, column: str) -> str:
+def token_rows(rows: str, column: str) -> str:
     """One row per token of `rows`, with its ``position``."""
     return rf"""(
         SELECT *, unnest(tokens) AS token, generate_subscripts(tokens, 1)::INT AS position
@@ -35,7 +35,7 @@ def _tokens(rows: str, column: str) -> str:
         ))"""
 
 
-def _buckets(tokens: str) -> str:
+def token_buckets(tokens: str) -> str:
     """Each distinct ``token`` with its ``bucket``: 32-bit MurmurHash3, seed 42, modulo 2**18."""
     block = "bytes[4*i+1] + (bytes[4*i+2] << 8) + (bytes[4*i+3] << 16) + (bytes[4*i+4] << 24)"
     step = f"({_rotated('xor(h, k)', 13)} * 5 + {0xE6546B64}) % 4294967296"
@@ -63,10 +63,10 @@ def term_counts(name: str, rows: str, column: str) -> str:
     """Common table expressions: `name` numbers `rows`, and `name`_tf counts their buckets."""
     return f"""
         {name} AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM {rows}),
-        {name}_tokens AS MATERIALIZED (SELECT row_id, token FROM {_tokens(name, column)}),
+        {name}_tokens AS MATERIALIZED (SELECT row_id, token FROM {token_rows(name, column)}),
         {name}_tf AS MATERIALIZED (
             SELECT row_id, bucket, count(*)::INT AS tf
-            FROM {name}_tokens JOIN {_buckets(f"{name}_tokens")} USING (token)
+            FROM {name}_tokens JOIN {token_buckets(f"{name}_tokens")} USING (token)
             GROUP BY row_id, bucket
         )"""
 
@@ -99,6 +99,26 @@ SELECT * FROM (
 WHERE text IS NOT NULL AND target IS NOT NULL
 """
 
+_UNQUOTED = """nullif(CASE WHEN field LIKE '"%'
+    THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE field END, '')"""
+
+LABELLED_FILE_IMPORT = rf"""
+SELECT * FROM (
+    SELECT TRY_CAST(regexp_extract(fields[2], '^[+-]?[0-9]+$') AS BIGINT) AS post_id,
+           TRY_CAST(regexp_extract(fields[1], '^[+-]?[0-9]+$') AS INT) AS polarity,
+           fields[3] AS posted, fields[4] AS search_term, fields[5] AS screen_name,
+           fields[6] AS text
+    FROM (
+        SELECT list_transform(
+            regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?|[^,]*)', 1),
+            lambda field: {_UNQUOTED}
+        ) AS fields
+        FROM (SELECT unnest(regexp_split_to_array(payload, '[\r\n]')) AS line FROM training_lines)
+    )
+)
+WHERE post_id IS NOT NULL
+"""
+
 TRAINING_ROW_COUNTS = """
 SELECT count(*) AS rows_before, count(*) - count(text) AS null_text,
        count(*) - count(polarity) AS null_target,
@@ -115,7 +135,7 @@ WHERE text IS NOT NULL AND polarity IS NOT NULL
 GROUP BY polarity
 """
 
-TOKENIZE_POSTS = f"SELECT post_id, position, token FROM {_tokens(USABLE_POSTS, 'text')}"
+TOKENIZE_POSTS = f"SELECT post_id, position, token FROM {token_rows(USABLE_POSTS, 'text')}"
 
 HASHED_TERM_COUNTS = f"""
 WITH {FITTED_FEATURES}

@@ -5,11 +5,13 @@ backslashes are ordinary, and nothing is trimmed.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.text import count_character
+from moodwire.functions.parsing import parse_integer
+from moodwire.sources.tables import append_missing
 from moodwire.workspace import replacing_writer
 
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -31,6 +33,9 @@ _READ_OPTIONS = {
     "nullValue": uuid.uuid4().hex,
 }
 
+# A comma and the field after it. Of a quoted field the group has the opening quote only.
+_FIELD = ',("(?:[^"]++|"")*+|[^,]*+)[^,]*+'
+
 # The columns of a file of collected tweets: our name, the name in the header, the type.
 _TWEET_FIELDS = (
     ("tweet", "Tweet", "STRING"),
@@ -73,15 +78,24 @@ def csv_positional_scan(spark: SparkSession, path: str, schema: str | None = Non
     return spark.read.options(**_QUOTING).csv(path, schema=schema, inferSchema=schema is None)
 
 
-def csv_fields(line: Column, schema: str) -> Column:
-    """The positional fields of one CSV line. Empty and missing fields are null.
+def csv_fields(line: Column, names: Sequence[str]) -> Column:
+    """The first fields of one CSV line, as a struct of strings. Empty and missing ones are null.
 
-    An unclosed quote runs to the end of the line. It is closed here because Spark's parser
-    would otherwise let it affect the row that follows.
+    An unclosed quote runs to the end of the line. Unlike with `from_csv`, no character cuts a
+    line short and no number of fields is too many.
     """
-    is_unclosed = count_character(line, '"') % 2 == 1
-    closed = F.when(is_unclosed, F.concat(line, F.lit('"'))).otherwise(line)
-    return F.from_csv(closed, schema, _QUOTING)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+        value = F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(~field.isin("", '"'), value)
+
+    def named(fields: Column) -> Column:
+        return F.struct(*(unquoted(F.get(fields, at)).alias(name) for at, name in enumerate(names)))
+
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    # As the element of an array, the line is split once and not once per field.
+    return F.transform(F.array(found), named)[0]
 
 
 def with_tweet_header(tweets: DataFrame) -> DataFrame:
@@ -94,7 +108,31 @@ def write_tweets(tweets: DataFrame, path: str) -> None:
     csv_sink(with_tweet_header(tweets), path)
 
 
+def append_tweets(tweets: DataFrame, path: str) -> None:
+    """Add the collected tweets that a CSV folder does not hold yet."""
+    read_options = {**_READ_OPTIONS, "header": "true", "multiLine": "true"}
+    append_missing(with_tweet_header(tweets), path, "csv", WRITE_OPTIONS, read_options)
+
+
 def read_tweets(spark: SparkSession, path: str) -> DataFrame:
     """Read collected tweets from CSV, typed and under their table names."""
     schema = ", ".join(f"`{header}` {data_type}" for _, header, data_type in _TWEET_FIELDS)
-    return csv_header_scan(spark, path, schema).toDF(*TWEET_COLUMNS)
+    return _under_table_names(csv_header_scan(spark, path, schema))
+
+
+def read_checked_tweets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The tweets in a CSV from elsewhere, and as text the records with a bad id or date.
+
+    A spreadsheet turns an id into ``1.25E+18`` and a date into ``4/30/2020 12:00``.
+    """
+    schema = ", ".join(f"`{header}` STRING" for _, header, _ in _TWEET_FIELDS)
+    records = _under_table_names(csv_header_scan(spark, path, schema))
+    tweet_id = parse_integer(F.col("tweet_id"), "bigint")
+    time = F.col("created_at").try_cast("timestamp_ntz")
+    is_sound = tweet_id.isNotNull() & (time.isNotNull() | (F.concat_ws("", "created_at") == ""))
+    tweets = records.where(is_sound).withColumns({"tweet_id": tweet_id, "created_at": time})
+    return tweets, records.where(~is_sound)
+
+
+def _under_table_names(tweets: DataFrame) -> DataFrame:
+    return tweets.select(*(F.col(header).alias(name) for name, header, _ in _TWEET_FIELDS))

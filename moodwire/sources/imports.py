@@ -1,41 +1,71 @@
 """Bringing downloaded and hand-kept files into the stored tables."""
 
+import logging
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodwire.functions.text import lower_case
 from moodwire.sources import csv_files, feeds
 from moodwire.sources.json_documents import read_json_documents
-from moodwire.sources.tables import TABLE_SCHEMAS, table_path
+from moodwire.sources.tables import TABLE_SCHEMAS, append_missing, table_path
 from moodwire.sources.training_file import read_training_file
 
+log = logging.getLogger(__name__)
+
+# Returns the rows to store and, if it can reject any, the rejected records.
+Reader = Callable[[SparkSession, str], tuple[DataFrame, DataFrame | None]]
+
 
 def _read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    words = spark.read.text(path).select(F.lower(F.trim("value")).alias("word"))
+    words = spark.read.text(path).select(lower_case(F.trim("value")).alias("word"))
     return words.where(F.col("word") != "").distinct()
 
 
+def _taking_all(read: Callable[..., DataFrame], **options) -> Reader:
+    return lambda spark, path: (read(spark, path, **options), None)
+
+
 # For each kind of file, the table that it belongs in and its reader.
-FILE_KINDS: dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]] = {
+FILE_KINDS: dict[str, tuple[str, Reader]] = {
     **{
-        f"{feed}_json": ("feed_documents", partial(read_json_documents, feed=feed))
+        f"{feed}_json": ("feed_documents", _taking_all(read_json_documents, feed=feed))
         for feed in feeds.RECORDS_KEY
     },
     **{
-        f"{table}_csv": (table, partial(csv_files.csv_header_scan, schema=TABLE_SCHEMAS[table]))
+        f"{table}_csv": (table, _taking_all(csv_files.csv_header_scan, schema=TABLE_SCHEMAS[table]))
         for table in ("country_codes", "state_codes")
     },
-    "tweets_csv": ("tweet_archive", csv_files.read_tweets),
+    "tweets_csv": ("tweet_archive", csv_files.read_checked_tweets),
     "training_csv": ("training_posts", read_training_file),
-    "stop_words_text": ("stop_words", _read_stop_words),
+    "stop_words_text": ("stop_words", _taking_all(_read_stop_words)),
 }
 
 
-def import_files(spark: SparkSession, kind: str, path: str, data_dir: str) -> None:
-    """Append the files at `path` to their table. Importing a file twice repeats its rows."""
+def import_files(
+    spark: SparkSession, kind: str, path: str, data_dir: str, skip_stored: bool = False
+) -> None:
+    """Append the files at `path` to their table, and log how many rows they held.
+
+    Records that would break the table's promises go, unchanged, to ``rejected/<kind>`` beside
+    the tables. Importing a file twice repeats its rows, unless `skip_stored` is set, which
+    compares them with the whole table first.
+    """
+
+    def append(df: DataFrame, folder: str) -> int:
+        counted = Observation()
+        observed = df.observe(counted, F.count("*").alias("rows"))
+        if skip_stored:
+            append_missing(observed, folder)
+        else:
+            observed.write.mode("append").parquet(folder)
+        return counted.get["rows"]
+
     table, read = FILE_KINDS[kind]
-    rows = read(spark, path).to(StructType.fromDDL(TABLE_SCHEMAS[table]))
-    rows.write.mode("append").parquet(table_path(data_dir, table))
+    rows, rejected = read(spark, path)
+    typed = rows.to(StructType.fromDDL(TABLE_SCHEMAS[table]))
+    n_stored = append(typed, table_path(data_dir, table))
+    n_rejected = 0 if rejected is None else append(rejected, f"{data_dir}/rejected/{kind}")
+    log.info("stored %d rows in %s and rejected %d", n_stored, table, n_rejected)

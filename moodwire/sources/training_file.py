@@ -5,32 +5,29 @@ from pyspark.sql import functions as F
 
 from moodwire.execution import compute_once
 from moodwire.functions.parsing import parse_integer
-from moodwire.sources.csv_files import csv_fields, csv_positional_scan
+from moodwire.sources.csv_files import csv_fields
 
-# All text, so that a bad value in a field nobody uses cannot cost the line.
-TRAINING_FILE_SCHEMA = (
-    "polarity STRING, id STRING, date STRING, query STRING, user STRING, text STRING"
-)
+TRAINING_FILE_FIELDS = ("polarity", "post_id", "posted", "search_term", "screen_name", "text")
 
 
-def read_training_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read labelled files in the shape of ``training_posts``. A post without an id gets one."""
-    fields = csv_positional_scan(spark, path, TRAINING_FILE_SCHEMA)
-    return fields.select(
-        F.coalesce(F.col("id").try_cast("bigint"), F.xxhash64(*fields.columns)).alias("post_id"),
-        parse_integer(F.col("polarity")).alias("polarity"),
-        F.col("date").alias("posted"),
-        F.col("query").alias("search_term"),
-        F.col("user").alias("screen_name"),
-        "text",
-    )
+def read_training_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of labelled files in the shape of ``training_lines``. CR, LF or CRLF ends one."""
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return spark.read.text(path).select(line_id, F.col("value").alias("payload"))
 
 
 def parse_training_lines(lines: DataFrame) -> DataFrame:
-    """Replace each line's ``payload`` by its ``text`` and integer ``target``, null if unusable."""
-    fields = csv_fields(F.col("payload"), TRAINING_FILE_SCHEMA)
-    return (
-        compute_once(lines, "fields", fields)
-        .select("*", "fields.text", parse_integer(F.col("fields.polarity")).alias("target"))
-        .drop("payload", "fields")
-    )
+    """Add the columns of ``training_posts`` to each ``payload``. An unusable field is null."""
+    fields = compute_once(lines, "fields", csv_fields(F.col("payload"), TRAINING_FILE_FIELDS))
+    numbers = {
+        "post_id": parse_integer(F.col("post_id"), "bigint"),
+        "polarity": parse_integer(F.col("polarity")),
+    }
+    return fields.select("*", "fields.*").drop("fields").withColumns(numbers)
+
+
+def read_training_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The posts in labelled files, and as ``payload`` the non-empty lines without a valid id."""
+    parsed = parse_training_lines(spark.read.text(path).toDF("payload").where("payload != ''"))
+    posts = parsed.select("post_id", *(name for name in TRAINING_FILE_FIELDS if name != "post_id"))
+    return posts.dropna(subset="post_id"), parsed.where("post_id IS NULL").select("payload")

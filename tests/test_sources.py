@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql.types import StructType
 
-from moodwire.plans import case_reports, tweet_collection
+from moodwire.plans import case_reports, training_data, tweet_collection
 from moodwire.sources import csv_files
 from moodwire.sources.imports import import_files
 from moodwire.sources.json_documents import json_object_scan
@@ -56,7 +56,7 @@ def test_fields_of_a_line_do_not_depend_on_quoting_or_on_the_line_before(spark):
         lines.append((line, *[value or None for value in [*values, "", ""][:3]]))
 
     after_garbage = [text for line in lines for text in (next(texts) + next(texts), line[0])]
-    parse = partial(csv_files.csv_fields, schema="a STRING, b STRING, c STRING")
+    parse = partial(csv_files.csv_fields, names=["a", "b", "c"])
     assert evaluate(spark, parse, after_garbage)[1::2] == [line[1:] for line in lines]
 
 
@@ -114,6 +114,37 @@ def test_headerless_file_gets_positional_names_and_inferred_types(spark, tmp_pat
     assert df.first()._c5 == 'a "b", c'
 
 
+def test_no_character_or_number_of_fields_cuts_a_labelled_line(spark, tmp_path):
+    lines = ["4,1,d,q,u,ab\uffffcd", "0,2,d,q,u\uffff,kept", "4,3,d,q,u,wide" + ",x" * 21_000]
+    lines.append('0,4,d,q,u,"' + '""a' * 50_000)
+    (tmp_path / "training.csv").write_text("\n".join(lines), encoding="utf-8")
+    loaded = training_data.training_file_load(spark, "unread", str(tmp_path)).drop("line_id")
+    assert_rows(loaded, [("ab\uffffcd", 4), ("kept", 0), ("wide", 4), ('"a' * 50_000, 0)])
+
+
+def test_importing_a_labelled_file_again_doubles_neither_posts_nor_rejects(spark, tmp_path):
+    content = b'polarity,id\r\n4,1,d,q,u,a\r4,1,d,q,u,a\n\nx,"+2"\n0,1.17E+16,d,q,u,b\n \n'
+    (tmp_path / "training.csv").write_bytes(content)
+    file, output = f"{tmp_path}/training.csv", f"{tmp_path}/tables"
+    for _ in range(2):
+        posts = training_data.labelled_file_import(spark, "unread", file, output)
+    assert_rows(posts, [(1, 4, "d", "q", "u", "a")] * 2 + [(2, *[None] * 5)])
+    rejected = spark.read.parquet(f"{output}/rejected/training_csv")
+    assert_rows(rejected, zip(["polarity,id", "0,1.17E+16,d,q,u,b", " "]))
+
+
+def test_tweets_that_a_spreadsheet_mangled_are_set_aside(spark, tmp_path):
+    (tmp_path / "tweets.csv").write_text(
+        "Tweet,Matched Keywords,Date,User,Source,Tweet ID,Tweet URL\n"
+        "a,,2020-04-30 12:00:00,,,7,\nb,,,,,1.25E+18,\nc,,4/30/2020 12:00,,,8,\nd,,,,,,\n"
+    )
+    import_files(spark, "tweets_csv", f"{tmp_path}/tweets.csv", str(tmp_path))
+    stored = read_table(spark, str(tmp_path), "tweet_archive").select("tweet_id", "created_at")
+    assert_rows(stored, [(7, datetime(2020, 4, 30, 12))])
+    rejected = spark.read.parquet(f"{tmp_path}/rejected/tweets_csv").select(stored.columns)
+    assert_rows(rejected, [("1.25E+18", None), ("8", "4/30/2020 12:00"), (None, None)])
+
+
 def test_world_map_from_landed_files(spark, tmp_path):
     records = [{"Country": name, "TotalConfirmed": 3, "Date": "2020"} for name in ("Avon", "Brook")]
     (tmp_path / "summary.json").write_text(json.dumps({"Countries": records}, indent=2))
