@@ -13,7 +13,7 @@ from moodwire.plans.inputs import feed_documents, lookup_from_csv
 from moodwire.sources import feeds
 from moodwire.sources.keyed_table import KeyedTable
 from moodwire.sources.tables import read_table, store_table
-from moodwire.workspace import checkpointed, new_folder
+from moodwire.workspace import Store, checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,10 @@ def timeline_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_confirmed_report(
-    spark: SparkSession, data_dir: str, dates_like: str = REPORTED_DATES
+    spark: SparkSession,
+    data_dir: str,
+    dates_like: str = REPORTED_DATES,
+    store: Store = checkpointed,
 ) -> DataFrame:
     """Each country's confirmed total dated 2020, per summary response. Logs the records loaded."""
     loaded = Observation()
@@ -61,7 +64,7 @@ def country_confirmed_report(
         .select("fetch_id", *_CONFIRMED)
         .observe(loaded, F.count("*").alias("rows"))
     )
-    report = checkpointed(like_filter(records, "report_date", dates_like).drop("report_date"))
+    report = store(like_filter(records, "report_date", dates_like).drop("report_date"))
     log.info("loaded %d country records", loaded.get["rows"])
     return report
 
@@ -184,7 +187,7 @@ def _merge_all(
     batches: Sequence[DataFrame], path: str, keys: Sequence[str], recency: Sequence[str]
 ) -> DataFrame:
     """The newest row wins each merge, so the order and repetition of batches do not matter."""
-    table = KeyedTable(batches[0].sparkSession, path, batches[0].schema, keys)
+    table = KeyedTable(batches[0].sparkSession, path, batches[0].schema, keys, recency)
     for batch in batches:
-        table.merge_latest(batch, recency)
+        table.upsert(batch)
     return table.read()

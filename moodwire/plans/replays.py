@@ -3,20 +3,16 @@
 A replay backfills a new output from history, and shows what the live job would have produced.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.collection import collect_tweets
-from moodwire.operators.relational import cut_into_batches
 from moodwire.plans.sentiment import fit_naive_bayes
 from moodwire.sources.csv_files import read_tweets
 from moodwire.sources.statuses import STATUS_COLUMNS, from_stored
 from moodwire.sources.tables import read_table
 from moodwire.streaming import collector, live_tables
 from moodwire.streaming.sinks import Schedule, parquet_stream_sink
-from moodwire.streaming.sources import deliver, folder_stream, replay_table
+from moodwire.streaming.sources import replay_table, replay_with_stops
 from moodwire.workspace import new_folder
 
 DELIVERIES = 2
@@ -49,22 +45,33 @@ def collect_tweets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_tweets_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect into one CSV folder across stops and restarts, the last with nothing new to read."""
     output, schedule = _new_run(spark, "resumed")
+    for arrived in replay_with_stops(spark, data_dir, "statuses", DELIVERIES):
+        collector.collect_to_csv(from_stored(arrived), output, schedule).awaitTermination()
+    collector.collect_to_csv(from_stored(arrived), output, schedule).awaitTermination()
+    return read_tweets(spark, output)
 
-    def start(statuses: DataFrame) -> StreamingQuery:
-        return collector.collect_to_csv(statuses, output, schedule)
 
-    all_read = _restart_for_each_delivery(spark, data_dir, start)
-    start(all_read).awaitTermination()
-    return read_tweets(spark, output)
+def monitored_collection(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Collect and quarantine across a restart, and account for every line, hour by hour.
+
+    The new folder `output` gets ``tweets_csv``, ``quarantine`` and ``counts``.
+    """
+    working, schedule = _new_run(spark, "monitored")
+    folders = (f"{output or working}/{name}" for name in ("tweets_csv", "quarantine", "counts"))
+    collection = collector.MonitoredCollection(*folders)
+    for lines in replay_with_stops(spark, data_dir, "status_lines", DELIVERIES):
+        collection.start(lines, schedule).awaitTermination()
+    return collection.hourly_outcomes(spark)
 
 
 def stream_tweet_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge streamed tweets into the archive by id, so redeliveries and restarts add nothing."""
     output, schedule = _new_run(spark, "archive")
     archive = collector.open_archive(spark, output, read_table(spark, data_dir, "tweet_archive"))
-    _restart_for_each_delivery(
-        spark, data_dir, lambda statuses: collector.collect_to_archive(statuses, archive, schedule)
-    )
+    for arrived in replay_with_stops(spark, data_dir, "statuses", DELIVERIES):
+        collector.collect_to_archive(from_stored(arrived), archive, schedule).awaitTermination()
     return archive.read()
 
 
@@ -111,15 +118,3 @@ def _caught_up(live: live_tables.LiveTable) -> DataFrame:
     table, query = live
     query.awaitTermination()
     return table.read()
-
-
-def _restart_for_each_delivery(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery]
-) -> DataFrame:
-    """Deliver the statuses in parts, running a query to its end after each. Returns the stream."""
-    inbox = new_folder(spark, "inbox")
-    for rows in cut_into_batches(read_table(spark, data_dir, "statuses"), "status_id", DELIVERIES):
-        deliver(rows, inbox)
-        statuses = from_stored(folder_stream(spark, inbox, "statuses"))
-        start(statuses).awaitTermination()
-    return statuses

@@ -50,6 +50,20 @@ COLLECT_TWEETS_STREAM = collected(f"({STATUS_STREAM})")
 
 COLLECT_TWEETS_RESUME = COLLECT_TWEETS_BATCH
 
+MONITORED_COLLECTION = f"""
+WITH decoded AS {_DECODED_LINES},
+by_line AS (SELECT * REPLACE (line_id AS status_id) FROM decoded WHERE reason IS NULL),
+accepted AS ({collected("by_line")})
+SELECT date_trunc('hour', line.received_at) AS hour_start,
+       CASE WHEN decoded.line_id IS NULL THEN 'keep_alive'
+            WHEN reason IS NOT NULL THEN reason
+            WHEN line.line_id IN (SELECT tweet_id FROM accepted) THEN 'accepted'
+            ELSE 'filtered' END AS outcome,
+       count(*) AS n
+FROM status_lines AS line LEFT JOIN decoded ON decoded.line_id = line.line_id
+GROUP BY 1, 2
+"""
+
 STREAM_TWEET_UPSERT = f"""
 WITH arrived AS ({COLLECT_TWEETS_BATCH})
 SELECT * FROM arrived

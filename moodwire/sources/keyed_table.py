@@ -1,106 +1,113 @@
-"""Upserts into plain Parquet folders."""
+"""Upserts into plain Parquet folders, at a cost that follows the change and not the table."""
 
 import re
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodwire.execution import cached
 from moodwire.operators.ranking import latest_per_key
 from moodwire.sources.tables import small_table
-from moodwire.workspace import glob_paths
+from moodwire.workspace import folder_bytes, glob_paths, remove_own_folder
 
-_FOLDER = re.compile(r"/version=(?P<version>\d+)(/shard=(?P<shard>-?\d+)|/_SUCCESS)?$")
+MAX_LIVE_FOLDERS = 8
+
+_FOLDER = re.compile(r"/batches-(\d+)-(\d+)$")
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A stored table that one writer merges batches into.
 
-    Each merge writes a new ``version=N`` folder, which counts only once Spark has marked it
-    complete. A failed merge therefore leaves the table as it was, and both kinds of merge can
-    be repeated without changing the result.
+    A batch is appended as a folder of its own, which counts only once Spark has marked it
+    complete, and reading takes the newest rows of each key. So a failed merge leaves the table as
+    it was, and a repeated one changes nothing. When folders pile up, the newest are compacted
+    into one. A large old folder joins them only once they have grown to half its size.
 
-    A large table names a `shard`: an integer expression of the key, never null, with at most a
-    few thousand values. A merge then reads and rewrites only the shards its batch touches.
+    With `recency` columns, each key keeps its greatest row by them, whichever batch brought it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     keys: Sequence[str]
-    shard: Column | None = None
+    recency: Sequence[str] = ()
+    _written: set[tuple[int, int]] = field(default_factory=set, init=False)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(list(self._current_folders().values()))
+        """The current rows. The result stays readable until the second compaction after it."""
+        return self._merged(self._live_folders())
 
     def is_empty(self) -> bool:
-        """Whether no row was ever stored."""
-        return not self._current_folders()
+        """Whether no batch was ever stored."""
+        return not self._live_folders()
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of every key in `rows` by the rows given for it."""
-
-        def replace(stored: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(rows[key]) for key in self.keys]
-            return stored.join(rows, same_key, "left_anti").unionByName(self._clustered(rows))
-
-        # The first batch, which may be a whole archive, is read only once.
-        with nullcontext() if self.is_empty() else cached(rows):
-            self._rewrite(rows, replace)
-
-    def merge_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Keep each key's greatest row by `order`, whether it is stored or in `rows`."""
-
-        def keep_latest(stored: DataFrame) -> DataFrame:
-            return self._clustered(latest_per_key(stored.unionByName(rows), self.keys, order))
-
-        self._rewrite(rows, keep_latest)
+        batch = 1 + max((_span(folder)[1] for folder in self._glob("batches-*")), default=0)
+        changes = latest_per_key(rows, self.keys, self.recency) if self.recency else rows
+        self._write(changes, batch, batch)
+        if len(live := self._live_folders()) > MAX_LIVE_FOLDERS:
+            self._compact(live)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that newer versions have replaced, for a retention job to expire."""
-        newest = {shard: _version(folder) for shard, folder in self._current_folders().items()}
-        folders = self._glob("version=*/shard=*")
-        return [folder for folder in folders if _version(folder) < newest.get(_shard(folder), 0)]
-
-    def _rewrite(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        current = self._current_folders()
-        if self.shard is None:
-            merged = merge(self._read(list(current.values()))).withColumn("shard", F.lit(0))
-        else:
-            touched = rows.select(F.collect_set(self.shard)).first()[0] if current else []
-            stored = self._read([current[shard] for shard in touched if shard in current])
-            merged = merge(stored).withColumn("shard", self.shard)
-        version = 1 + max(map(_version, self._glob("version=*")), default=0)
-        writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy("shard").parquet(f"{self.path}/version={version}")
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Equally large partitions that each span few shards, so a write makes few files."""
-        return rows if self.shard is None else rows.repartitionByRange(self.shard, *self.keys)
-
-    def _current_folders(self) -> dict[int, str]:
-        complete = set(map(_version, self._glob("version=*/_SUCCESS")))
-        oldest_first = sorted(self._glob("version=*/shard=*"), key=_version)
-        return {_shard(folder): folder for folder in oldest_first if _version(folder) in complete}
+        """The folders that compaction replaced or that were never finished.
+
+        This object removes those that it wrote itself. Any others are for a retention job.
+        """
+        live = self._live_folders()
+        newest = _span(live[-1])[1] if live else 0
+        return [f for f in self._glob("batches-*") if f not in live and _span(f)[1] <= newest]
+
+    def _compact(self, live: list[str]) -> None:
+        for folder in self.superseded_folders():
+            if _span(folder) in self._written:
+                remove_own_folder(self.spark, folder)
+                self._written.remove(_span(folder))
+        sizes = [folder_bytes(self.spark, folder) for folder in live]
+        first = len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._write(self._merged(live[first:]), _span(live[first])[0], _span(live[-1])[1])
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        if len(folders) <= 1:
+            return self._read(folders).drop("_batch")
+        if self.recency:
+            return latest_per_key(self._read(folders).drop("_batch"), self.keys, self.recency)
+        # The oldest folder is by far the largest. It is only filtered, and never sorted.
+        oldest, changes = self._read(folders[:1]), self._read(folders[1:])
+        same_key = [oldest[key].eqNullSafe(changes[key]) for key in self.keys]
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        newest = changes.withColumn("_batch", age).where(F.col("_batch") == 1)
+        return oldest.join(changes, same_key, "left_anti").unionByName(newest).drop("_batch")
+
+    def _live_folders(self) -> list[str]:
+        """The complete folders that no wider one covers, oldest first."""
+        complete = [path.removesuffix("/_SUCCESS") for path in self._glob("batches-*/_SUCCESS")]
+        live = []
+        for folder in sorted(complete, key=lambda f: (_span(f)[0], -_span(f)[1])):
+            if not live or _span(folder)[1] > _span(live[-1])[1]:
+                live.append(folder)
+        return live
 
     def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        nothing = small_table(self.spark, [], self.schema).withColumn("_batch", F.lit(0))
+        return self.spark.read.schema(nothing.schema).parquet(*folders) if folders else nothing
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        writer = rows.withColumn("_batch", F.lit(last)).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/batches-{first}-{last}")
+        self._written.add((first, last))
 
     def _glob(self, pattern: str) -> list[str]:
         return glob_paths(self.spark, f"{self.path}/{pattern}")
 
 
-def _version(path: str) -> int:
-    return int(_FOLDER.search(path)["version"])
-
-
-def _shard(path: str) -> int:
-    return int(_FOLDER.search(path)["shard"])
+def _span(folder: str) -> tuple[int, int]:
+    """The first and the last batch that a folder holds."""
+    first, last = _FOLDER.search(folder).groups()
+    return int(first), int(last)

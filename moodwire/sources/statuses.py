@@ -67,6 +67,11 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def keep_alives(lines: DataFrame) -> DataFrame:
+    """The raw lines that `decode_lines` drops."""
+    return lines.where(~F.col("payload").rlike(r"\S").eqNullSafe(True))
+
+
 def good_records(decoded: DataFrame) -> DataFrame:
     """The statuses among decoded lines."""
     return decoded.where(F.col("reason").isNull()).drop("reason", "payload")

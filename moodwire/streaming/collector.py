@@ -2,24 +2,37 @@
 
 import logging
 from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.execution import cached
-from moodwire.operators.collection import DEFAULT_RULES, CollectorRules, collect_tweets
-from moodwire.sources.csv_files import TWEET_COLUMNS, TWEET_SCHEMA, with_tweet_header
+from moodwire.functions.parsing import start_of_hour
+from moodwire.operators.collection import (
+    DEFAULT_RULES,
+    CollectorRules,
+    collect_tweets,
+    with_outcome,
+)
+from moodwire.sources.csv_files import TWEET_COLUMNS, TWEET_SCHEMA, append_tweets, with_tweet_header
 from moodwire.sources.keyed_table import KeyedTable
-from moodwire.sources.statuses import FAILURE_REASONS, bad_records, decode_lines, good_records
+from moodwire.sources.statuses import (
+    FAILURE_REASONS,
+    bad_records,
+    decode_lines,
+    good_records,
+    keep_alives,
+)
+from moodwire.sources.tables import append_missing, small_table
 from moodwire.streaming.sinks import Schedule, csv_stream_sink
+from moodwire.workspace import glob_paths
 
 log = logging.getLogger(__name__)
 
 FAILED_LINES_METRIC = "failed_lines"
 
-_ARCHIVE_SHARDS = 1024
-
 
 def status_stream(lines: DataFrame) -> DataFrame:
     """The statuses in a stream of raw lines.
@@ -63,24 +76,52 @@ def quarantine_bad_records(
     """Decode raw lines once, into a folder of statuses and one of failing lines with reasons."""
 
     def route(decoded: DataFrame, batch_id: int) -> None:
-        # A micro-batch that is run again replaces its own earlier output.
         with cached(decoded):
             for select, path in ((good_records, good_path), (bad_records, quarantine_path)):
-                select(decoded).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+                append_missing(select(decoded), f"{path}/batch={batch_id}")
 
     return schedule.writer(decode_lines(lines)).foreachBatch(route).start()
 
 
-def open_archive(
-    spark: SparkSession, path: str, initial: DataFrame | None = None, shard_bits: int = 48
-) -> KeyedTable:
-    """The tweet archive at `path`, with one row per id. A new one starts with `initial`.
+@dataclass(frozen=True)
+class MonitoredCollection:
+    """One job that stores accepted tweets, quarantines failing lines and counts every line.
 
-    Ids grow with time, so runs of ``2**shard_bits`` ids share a shard and new tweets touch few
-    of them. Choose it so that a run is about a day, and keep it for the life of the archive.
+    Each of the three folders gets a ``batch=N`` subfolder per micro-batch. A micro-batch that is
+    run again after a crash adds only what it had not yet written.
     """
-    shard = F.pmod(F.shiftright("tweet_id", shard_bits), F.lit(_ARCHIVE_SHARDS))
-    archive = KeyedTable(spark, path, TWEET_SCHEMA, ["tweet_id"], shard)
+
+    tweets_csv: str
+    quarantine: str
+    counts: str
+
+    def start(
+        self, lines: DataFrame, schedule: Schedule, rules: CollectorRules = DEFAULT_RULES
+    ) -> StreamingQuery:
+        """Collect from lines with ``payload`` and ``received_at``. Call it again to resume."""
+
+        def route(batch: DataFrame, batch_id: int) -> None:
+            with cached(decode_lines(batch)) as decoded:
+                tweets = collect_tweets(good_records(decoded), rules)
+                append_tweets(tweets, f"{self.tweets_csv}/batch={batch_id}")
+                append_missing(bad_records(decoded), f"{self.quarantine}/batch={batch_id}")
+                counted = _count_outcomes(batch, decoded, rules)
+                append_missing(counted, f"{self.counts}/batch={batch_id}")
+
+        return schedule.writer(lines).foreachBatch(route).start()
+
+    def hourly_outcomes(self, spark: SparkSession) -> DataFrame:
+        """The lines so far, per hour of arrival and outcome."""
+        schema = "hour_start TIMESTAMP_NTZ, outcome STRING, n BIGINT"
+        if not glob_paths(spark, self.counts):
+            return small_table(spark, [], schema)
+        by_hour = spark.read.schema(schema).parquet(self.counts).groupBy("hour_start", "outcome")
+        return by_hour.agg(F.sum("n").alias("n"))
+
+
+def open_archive(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
+    """The tweet archive at `path`, with one row per id. A new one starts with `initial`."""
+    archive = KeyedTable(spark, path, TWEET_SCHEMA, ["tweet_id"])
     if initial is not None and archive.is_empty():
         archive.upsert(_without_redeliveries(initial))
     return archive
@@ -104,5 +145,14 @@ def collect_to_archive(
     return schedule.writer(collect_tweets(statuses, rules)).foreachBatch(merge).start()
 
 
+def _count_outcomes(lines: DataFrame, decoded: DataFrame, rules: CollectorRules) -> DataFrame:
+    verdict = F.when(F.col("outcome") == "accepted", "accepted").otherwise("filtered")
+    judged = with_outcome(decoded, rules).select("received_at", F.coalesce("reason", verdict))
+    outcomes = judged.union(keep_alives(lines).select("received_at", F.lit("keep_alive")))
+    hour = start_of_hour(F.col("received_at")).alias("hour_start")
+    by_hour = outcomes.toDF("received_at", "outcome").groupBy(hour, "outcome")
+    return by_hour.agg(F.count("*").alias("n"))
+
+
 def _without_redeliveries(tweets: DataFrame) -> DataFrame:
     return tweets.select(*TWEET_COLUMNS).dropDuplicates(["tweet_id"])

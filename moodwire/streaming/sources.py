@@ -1,6 +1,7 @@
 """Streams over folders that files are delivered to, and replays of stored tables."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +9,25 @@ from pyspark.sql.streaming import DataStreamReader
 
 from moodwire.execution import spread_if_small
 from moodwire.operators.relational import batch_number
+from moodwire.sources.json_documents import file_time
 from moodwire.sources.tables import TABLE_SCHEMAS, read_table, table_path
-from moodwire.workspace import new_folder
+from moodwire.workspace import glob_paths, move_own_folder, new_folder
 
 # A long backlog is worked off in several micro-batches, so that a failure repeats only one.
 MAX_FILES_PER_BATCH = 10_000
 
+# By default Spark silently skips files that are a week older than the newest it has seen. The
+# price of taking them all is that a query remembers the name of every file it has read.
+_MAX_FILE_AGE = "365000d"
+
 
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that a stream client drops into `folder`, as ``payload``."""
-    lines = _file_reader(spark).text(folder)
-    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload"))
+    return _file_reader(spark).text(folder).select(
+        F.col("_metadata.file_path").alias("file"),
+        file_time().alias("received_at"),
+        F.col("value").alias("payload"),
+    )
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -41,16 +50,33 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, deliveries: int
     files = len(rows.inputFiles())
     if files < deliveries:
         path = new_folder(spark, f"{table}-deliveries")
-        cut = rows.withColumn("delivery", batch_number(rows.columns[0], deliveries))
-        cut.write.partitionBy("delivery").parquet(path)
+        rows_per_file = math.ceil(rows.count() / deliveries)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    elif glob_paths(spark, path, only_files=True):
+        # A file stream takes a folder or a glob, so a table that is one file is named by a glob.
+        path = f"{path[:-1]}[{path[-1]}]"
 
     per_delivery = min(max(1, math.ceil(files / deliveries)), MAX_FILES_PER_BATCH)
-    reader = _file_reader(spark, per_delivery).schema(rows.schema)
-    # A file stream takes a folder or a glob, so a table that is one file is named by a glob.
-    stream = reader.option("recursiveFileLookup", True).parquet(f"{path[:-1]}[{path[-1]}]")
+    stream = _file_reader(spark, per_delivery).schema(rows.schema).parquet(path)
     return spread_if_small(stream, scan=rows)
 
 
+def replay_with_stops(
+    spark: SparkSession, data_dir: str, table: str, deliveries: int
+) -> Iterator[DataFrame]:
+    """Yield a stream of a stored table `deliveries` times, each time with one more part arrived.
+
+    The parts are cut in one pass, and a part arrives by being moved into the stream's folder.
+    """
+    rows, folder = read_table(spark, data_dir, table), new_folder(spark, f"{table}-deliveries")
+    cut = rows.withColumn("delivery", batch_number(rows.columns[0], deliveries))
+    cut.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    for number in range(deliveries):
+        for part in glob_paths(spark, f"{folder}/waiting/delivery={number}"):
+            move_own_folder(spark, part, f"{folder}/inbox/{number}")
+        yield folder_stream(spark, f"{folder}/inbox/*", table)
+
+
 def _file_reader(spark: SparkSession, max_files: int = MAX_FILES_PER_BATCH) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", max_files)
+    return spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=_MAX_FILE_AGE)

@@ -1,8 +1,7 @@
 import pytest
-from pyspark.sql import functions as F
 
 from moodwire.plans import case_reports, case_reports_sql
-from moodwire.sources.keyed_table import KeyedTable
+from moodwire.sources.keyed_table import MAX_LIVE_FOLDERS, KeyedTable
 from tests.helpers import assert_matches_sql, assert_rows
 
 SCHEMA = "id INT, value STRING"
@@ -18,21 +17,40 @@ def test_upsert_replaces_all_rows_of_a_key_including_the_null_key(spark, tmp_pat
     assert_rows(table.read(), [(1, None), (2, "c"), (3, "f"), (None, "e")])
 
 
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], F.floor(F.col("id") / 10))
-    table.upsert(spark.createDataFrame([(-1, "a"), (11, "b"), (12, "c")], SCHEMA))
-    table.upsert(spark.createDataFrame([(12, "d"), (21, "e")], SCHEMA))
+def test_small_batches_never_rewrite_a_large_table_and_folders_stay_few(spark, tmp_path):
+    def rows(ids: range, value: str):
+        numbers = spark.range(ids.start, ids.stop, numPartitions=1)
+        return numbers.selectExpr("int(id) AS id", f"'{value}' AS value")
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(rows(range(100_000), "old"))
+    table.upsert(rows(range(1), "new"))
+    assert spark.read.parquet(f"{tmp_path}/batches-2-2").count() == 1
+    for batch in range(50):
+        table.upsert(rows(range(batch % 20, batch % 20 + 1), f"{batch}"))
+        assert len(list(tmp_path.iterdir())) <= 2 * MAX_LIVE_FOLDERS + 1
+
+    assert (tmp_path / "batches-1-1").exists() and len(list(tmp_path.glob("batches-1-*"))) == 1
+    assert_rows(table.read().where("value != 'old'"), [(n % 20, f"{n}") for n in range(30, 50)])
+    assert table.read().count() == 100_000
 
-    assert_rows(table.read(), [(-1, "a"), (11, "b"), (12, "d"), (21, "e")])
-    assert {path.name for path in tmp_path.glob("version=2/shard=*")} == {"shard=1", "shard=2"}
-    assert table.superseded_folders() == [f"file:{tmp_path}/version=1/shard=1"]
+
+def test_folders_of_an_earlier_run_are_listed_for_expiry_but_not_removed(spark, tmp_path):
+    row = spark.range(1, numPartitions=1).selectExpr("int(id) AS id", "'a' AS value")
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]).upsert(row)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    for _ in range(2 * MAX_LIVE_FOLDERS):
+        table.upsert(row)
+    assert not (tmp_path / "batches-2-2").exists()
+    assert f"file:{tmp_path}/batches-1-1" in table.superseded_folders()
+    assert_rows(table.read(), [(0, "a")])
 
 
 def test_an_unfinished_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
-    # What a writer leaves behind that dies before it marks its version complete.
-    spark.createDataFrame([(1, "half")], SCHEMA).write.parquet(f"{tmp_path}/version=2/shard=0")
+    # What a writer leaves behind that dies before it marks its folder complete.
+    spark.createDataFrame([(1, "half")], SCHEMA).write.parquet(f"{tmp_path}/batches-2-2")
     assert_rows(table.read(), [(1, "a"), (2, "b")])
     assert table.superseded_folders() == []
 
@@ -41,9 +59,9 @@ def test_an_unfinished_merge_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_a_late_older_row_does_not_replace_a_newer_one(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], recency=["value"])
     for batch in ([(1, "2020-04-02"), (2, None)], [(1, "2020-04-01"), (1, None), (2, "2020")]):
-        table.merge_latest(spark.createDataFrame(batch, SCHEMA), ["value"])
+        table.upsert(spark.createDataFrame(batch, SCHEMA))
     assert_rows(table.read(), [(1, "2020-04-02"), (2, "2020")])
 
 

@@ -1,20 +1,23 @@
 """Stops, crashes and late rows. All statuses and lines here are made up for the tests."""
 
 import json
+import os
+import time
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from moodwire.operators.collection import collect_tweets
-from moodwire.plans import replays_sql
+from moodwire.plans import replays, replays_sql
+from moodwire.plans.catalog import JOBS
 from moodwire.sources.csv_files import read_tweets
 from moodwire.sources.statuses import STATUS_COLUMNS, from_stored
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_table, table_path
 from moodwire.streaming import collector, live_tables
 from moodwire.streaming.sinks import Schedule, parquet_stream_sink
 from moodwire.streaming.sources import deliver, folder_stream, line_stream, replay_table
-from tests.helpers import assert_matches_sql, assert_rows, table
+from tests.helpers import assert_matches_sql, assert_rows, stated_result, table
 
 NOON = datetime(2020, 4, 9, 12)
 
@@ -147,3 +150,57 @@ def test_a_table_of_one_file_is_replayed_whole_in_several_deliveries(spark, site
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 2
     assert_rows(spark.read.parquet(site.output), read_table(spark, tiny_data, "state_reports"))
+
+
+@pytest.fixture(scope="module")
+def partitioned_data(spark, tiny_data, tmp_path_factory) -> str:
+    """The tiny tables, with those that are streamed split into folders by one of their columns."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    hour = "hour(received_at) AS hour"
+    for name, column in [("statuses", "lang"), ("state_reports", "province"), ("status_lines", "")]:
+        rows = read_table(spark, tiny_data, name)
+        writer = (rows if column else rows.selectExpr("*", hour)).write
+        writer.partitionBy(column or "hour").parquet(table_path(str(folder), name))
+    for path in Path(tiny_data).iterdir():
+        if not (folder / path.name).exists():
+            (folder / path.name).symlink_to(path)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if JOBS[job].__module__ == replays.__name__])
+def test_a_partitioned_table_streams_the_same_rows(spark, tiny_data, partitioned_data, job):
+    assert assert_matches_sql(JOBS[job](spark, partitioned_data), tiny_data, stated_result(job))
+
+
+def test_a_month_old_file_delivered_after_a_restart_is_collected_once(spark, site):
+    Path(site.inbox).mkdir()
+    for tweet_id, age_in_days in [(1, 0), (2, 30), (3, 6)]:
+        record = {"id": tweet_id, "text": "covid19", "user": {"screen_name": "ann"}, "lang": "en"}
+        file = Path(site.inbox, f"{tweet_id}.jsonl")
+        file.write_text(json.dumps(record))
+        os.utime(file, (time.time() - age_in_days * 86_400,) * 2)
+        statuses = collector.status_stream(line_stream(spark, site.inbox))
+        collector.collect_to_csv(statuses, site.output, site.schedule).awaitTermination()
+    assert_rows(read_tweets(spark, site.output).select("tweet_id"), [(1,), (2,), (3,)])
+
+
+def test_all_three_outputs_of_a_monitored_collection_survive_a_crash(spark, site, awkward_data):
+    folders = [f"{site.output}/{name}" for name in ("csv", "quarantine", "counts")]
+    collection = collector.MonitoredCollection(*folders)
+    lines = replay_table(spark, awkward_data, "status_lines", deliveries=2)
+    collection.start(lines, site.schedule).awaitTermination()
+    site.lose_last_commit()
+    # As if the job had died with these task files written but not yet moved into place.
+    unfinished = Path(site.output, "counts/batch=1/_temporary/0/task_1_0001_m_000000")
+    unfinished.mkdir(parents=True)
+    for file in Path(site.output, "counts/batch=1").glob("part-*"):
+        file.rename(unfinished / file.name)
+    collection.start(lines, site.schedule).awaitTermination()
+
+    set_aside = spark.read.parquet(collection.quarantine).select("line_id", "reason", "payload")
+    for stored, sql in [
+        (read_tweets(spark, collection.tweets_csv), replays_sql.COLLECT_TWEETS_STREAM),
+        (set_aside, replays_sql.QUARANTINE_BAD_RECORDS),
+        (collection.hourly_outcomes(spark), replays_sql.MONITORED_COLLECTION),
+    ]:
+        assert assert_matches_sql(stored, awkward_data, sql)
