@@ -30,8 +30,13 @@ def tokenize(df: DataFrame, column: str = "text") -> DataFrame:
 
 def hashing_tf(df: DataFrame, column: str = "text") -> DataFrame:
     """Add ``tf``, the sparse vector of token counts per bucket. Rows without text are dropped."""
+    return hash_tokens(tokenize(df.where(F.col(column).isNotNull()), column))
+
+
+def hash_tokens(df: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by ``tf``."""
     hasher = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_BUCKETS)
-    return hasher.transform(tokenize(df.where(F.col(column).isNotNull()), column)).drop("tokens")
+    return hasher.transform(df).drop("tokens")
 
 
 def as_examples(posts: DataFrame) -> DataFrame:

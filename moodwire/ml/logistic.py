@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import product
 
@@ -12,17 +13,13 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.execution import map_concurrently
+from moodwire.execution import cached, map_concurrently
 from moodwire.ml.batches import TermBatch
 from moodwire.ml.features import TrainingSet, vector_parts
 from moodwire.ml.models import Classifier, LinearModel
-from moodwire.workspace import checkpointed
 
 INTERCEPT_BUCKET = -1
 
-# An optimizer step takes under a microsecond per row. Smaller tasks would be all overhead.
-_MIN_ROWS_PER_TASK = 100_000
-
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel(LinearModel):
@@ -45,12 +42,18 @@ class LogisticModel(LinearModel):
 
 @dataclass(frozen=True)
 class LogisticRegression(Classifier):
-    """`l1_share` of the `penalty` is on the coefficients' sizes, the rest on their squares."""
+    """`l1_share` of the `penalty` is on the coefficients' sizes, the rest on their squares.
+
+    An optimizer step takes under a microsecond per row, so tasks of fewer than `rows_per_task`
+    would be all overhead. The tasks only change the order in which gradients are summed: fits of
+    the same rows agree to about nine decimals, however those are laid out.
+    """
 
     penalty: float = 0.01
     l1_share: float = 0.1
     max_iterations: int = 10
     tolerance: float = 1e-6
+    rows_per_task: int = 100_000
 
     @property
     def name(self) -> str:
@@ -69,16 +72,24 @@ class LogisticRegression(Classifier):
         its own copy of the features in the cache.
         """
         spark = training_sets[0].examples.sparkSession
-        inputs = list(zip(training_sets, map_concurrently(spark, _packed_features, training_sets)))
-        tasks = max(map(_task_count, training_sets))
-        models = map_concurrently(
-            spark,
-            lambda job: job[0]._optimize(*job[1]),
-            list(product(settings, inputs)),
-            parallelism=math.ceil(2 * spark.sparkContext.defaultParallelism / tasks),
-        )
+        tasks = max((s.tasks_for(t) for s in settings for t in training_sets), default=1)
+        with ExitStack() as caches:
+            packed = [cached(_packed_features(training, tasks)) for training in training_sets]
+            features = list(map(caches.enter_context, packed))
+            map_concurrently(spark, DataFrame.count, features)
+            inputs = list(zip(training_sets, features))
+            models = map_concurrently(
+                spark,
+                lambda job: job[0]._optimize(*job[1]),
+                list(product(settings, inputs)),
+                parallelism=math.ceil(2 * spark.sparkContext.defaultParallelism / tasks),
+            )
         return [models[at : at + len(inputs)] for at in range(0, len(models), len(inputs))]
 
+    def tasks_for(self, training: TrainingSet) -> int:
+        """The most tasks that share each step of a fit."""
+        return 1 + training.size // self.rows_per_task
+
     def _optimize(self, training: TrainingSet, features: DataFrame) -> LogisticModel:
         statistics = training.statistics
         buckets = statistics.frequent_buckets
@@ -93,7 +104,7 @@ class LogisticRegression(Classifier):
             maxIter=self.max_iterations,
             tol=self.tolerance,
             # Enough levels that no task adds up more than about a hundred gradients.
-            aggregationDepth=max(2, math.ceil(math.log(_task_count(training), 100))),
+            aggregationDepth=max(2, math.ceil(math.log(self.tasks_for(training), 100))),
         ).fit(features)
         objectives = np.array(fitted.summary.objectiveHistory)
         return LogisticModel(
@@ -101,7 +112,7 @@ class LogisticRegression(Classifier):
         )
 
 
-def _packed_features(training: TrainingSet) -> DataFrame:
+def _packed_features(training: TrainingSet, tasks: int) -> DataFrame:
     """``label`` and TF-IDF ``features``, with a place for the frequent buckets only.
 
     The others are always 0, yet would cost the optimizer as much in each of its steps.
@@ -114,12 +125,7 @@ def _packed_features(training: TrainingSet) -> DataFrame:
         return TermBatch.of(buckets, counts).as_vectors(frequent, idf)
 
     features = pack(*vector_parts("tf")).alias("features")
-    packed = checkpointed(training.in_full_batches().select("label", features))
-    return packed.coalesce(_task_count(training))
-
-
-def _task_count(training: TrainingSet) -> int:
-    return 1 + training.size // _MIN_ROWS_PER_TASK
+    return training.examples.coalesce(tasks).select("label", features)
 
 
 def _fit_intercept(class_sizes: np.ndarray) -> tuple[float, float]:

@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import product
 from operator import add, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodwire.execution import map_concurrently
@@ -17,7 +17,7 @@ from moodwire.ml.models import Classifier, SentimentModel
 from moodwire.ml.naive_bayes import NaiveBayes
 from moodwire.ml.splits import fold_number
 from moodwire.operators.curves import TIE_DECIMALS, best_worst_model, mean_fold_auc, score_auc
-from moodwire.operators.tallies import hard_label_areas
+from moodwire.operators.tallies import CONFUSION_CELLS, hard_label_areas
 from moodwire.sources.tables import small_table
 from moodwire.workspace import checkpointed
 
@@ -34,9 +34,16 @@ class SearchResult:
     """The leaderboard, and its best candidate refitted on all the examples of the search."""
 
     leaderboard: DataFrame
-    winner: Classifier
     model: SentimentModel
 
+    @property
+    def best(self) -> Row:
+        return self.leaderboard.where("is_best").first()
+
+    @property
+    def worst(self) -> Row:
+        return self.leaderboard.where("is_worst").first()
+
 
 def logistic_grid() -> list[LogisticRegression]:
     """A logistic regression for each penalty and L1 share."""
@@ -53,15 +60,15 @@ def cross_validate(
 ) -> SearchResult:
     """Rank `candidates` by their mean held-out ROC area and refit the best.
 
-    `examples` need a ``draw``. All candidates see the same folds. Texts are hashed and counted
-    once, and a fold's IDF weights come from the counts of the other folds. Areas are those of
-    probabilities, since raw scores do not compare across model families.
+    `examples` need a ``draw`` and are read many times, so store them first. All candidates see
+    the same folds. Terms are counted once, and a fold's IDF weights come from the counts of the
+    other folds. Areas are those of probabilities, since raw scores do not compare across families.
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     spark = examples.sparkSession
     candidates = list(candidates or param_grid())
-    folded = checkpointed(examples.select("draw", "label", "tf", fold_number(folds).alias("fold")))
+    folded = examples.select("draw", "label", "tf", fold_number(folds).alias("fold"))
     statistics = fold_statistics(folded, folds)
 
     def without(fold: int) -> TrainingSet:
@@ -74,11 +81,13 @@ def cross_validate(
         held_out = folded.where(F.col("fold") == fold)
         return _score_with_each(held_out, [models[candidate][fold] for candidate in candidates])
 
-    scored = reduce(DataFrame.union, map_concurrently(spark, score, range(folds)))
-    leaderboard = model_leaderboard(checkpointed(scored), candidates)
+    scored = checkpointed(reduce(DataFrame.union, map_concurrently(spark, score, range(folds))))
+    each = scored.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
+    predictions = each.withColumn("candidate", F.col("candidate") + 1)
+    leaderboard = model_leaderboard(predictions, candidates)
     winner = candidates[leaderboard.where("is_best").first().candidate - 1]
     refitted = winner.fit(TrainingSet(folded, reduce(add, statistics)))
-    return SearchResult(leaderboard, winner, refitted)
+    return SearchResult(leaderboard, refitted)
 
 
 def model_leaderboard(predictions: DataFrame, candidates: Sequence[Classifier]) -> DataFrame:
@@ -91,20 +100,32 @@ def model_leaderboard(predictions: DataFrame, candidates: Sequence[Classifier])
     return ranked.orderBy("position").drop("position")
 
 
-def holdout_report(model: SentimentModel, examples: DataFrame) -> DataFrame:
-    """One row of curve areas and tallies for `model` on examples that it has not seen."""
+def evaluate(model: SentimentModel, examples: DataFrame) -> DataFrame:
+    """One row of confusion counts and curve areas for `model` on labelled examples."""
     scores = checkpointed(model.predict(examples, "score").select("label", "score"))
     predictions = scores.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
-    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     return hard_label_areas(predictions).select(
-        (tp + fp + fn + tn).alias("test_rows"),
+        (F.col("tp") + F.col("fn")).alias("actual_1"),
+        (F.col("fp") + F.col("tn")).alias("actual_0"),
+        *CONFUSION_CELLS,
         score_auc(predictions).select("auc").scalar().alias("auc"),
         F.col("roc_area").alias("hard_roc"),
         F.col("pr_area").alias("hard_pr"),
+    )
+
+
+def holdout_report(model: SentimentModel, examples: DataFrame) -> DataFrame:
+    """One row of curve areas and tallies for `model` on examples that it has not seen."""
+    tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
+    return evaluate(model, examples).select(
+        (tp + fp + fn + tn).alias("test_rows"),
+        "auc",
+        "hard_roc",
+        "hard_pr",
         (tp + tn).alias("correct"),
         (fp + fn).alias("incorrect"),
-        (tp + fn).alias("actual_1"),
-        (fp + tn).alias("actual_0"),
+        "actual_1",
+        "actual_0",
         (tp + fp).alias("predicted_1"),
         (fn + tn).alias("predicted_0"),
         tp.alias("true_positives"),
@@ -125,9 +146,8 @@ def _fit_candidates(
 
 
 def _score_with_each(examples: DataFrame, models: Sequence[SentimentModel]) -> DataFrame:
-    """One row per example and ``candidate``, numbered from 1, from a single pass."""
+    """Each example with the ``scores`` of all models, from a single pass."""
     outputs = [f"score_{index}" for index in range(len(models))]
     for model, output in zip(models, outputs):
         examples = model.predict(examples, output)
-    scores = examples.select("fold", "label", F.posexplode(F.array(*outputs)).alias("at", "score"))
-    return scores.select((F.col("at") + 1).alias("candidate"), "fold", "label", "score")
+    return examples.select("fold", "label", F.array(*outputs).alias("scores"))

@@ -4,7 +4,8 @@ from dataclasses import fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.ml.features import NUM_BUCKETS
 from moodwire.ml.forest import ForestModel
@@ -12,6 +13,7 @@ from moodwire.ml.labels import POLARITIES, SENTIMENTS
 from moodwire.ml.logistic import LogisticModel
 from moodwire.ml.models import SentimentModel
 from moodwire.ml.naive_bayes import NaiveBayesModel
+from moodwire.ml.search import SearchResult
 from moodwire.sources.tables import store_table
 
 _FAMILIES = {family.__name__: family for family in (ForestModel, LogisticModel, NaiveBayesModel)}
@@ -28,10 +30,24 @@ def save_model(
     spark: SparkSession, model: SentimentModel, path: str, replace: bool = False
 ) -> None:
     """Store `model` with its feature weights and class meanings."""
-    columns = {name: [value] for name, value in _CONVENTIONS.items()}
-    columns["family"] = [type(model).__name__]
-    columns |= {field.name: _as_cell(getattr(model, field.name)) for field in fields(model)}
-    store_table(spark.createDataFrame(pa.table(columns)), path, replace)
+    store_table(_as_row(spark, model), path, replace)
+
+
+def save_search(
+    spark: SparkSession, searched: SearchResult, path: str, replace: bool = False
+) -> None:
+    """Store the winner of a search as `save_model` does, with the leaderboard that names it."""
+    leaderboard = searched.leaderboard.select(F.collect_list(F.struct("*"))).scalar()
+    row = _as_row(spark, searched.model).withColumn("leaderboard", leaderboard)
+    store_table(row, path, replace)
+
+
+def load_search(spark: SparkSession, path: str) -> SearchResult:
+    """Load what `save_search` stored."""
+    stored = spark.read.parquet(path)
+    if "leaderboard" not in stored.columns:
+        raise ValueError(f"the model at {path} did not come from a search")
+    return SearchResult(stored.select(F.inline("leaderboard")), load_model(spark, path))
 
 
 def load_model(spark: SparkSession, path: str) -> SentimentModel:
@@ -44,6 +60,13 @@ def load_model(spark: SparkSession, path: str) -> SentimentModel:
     return family(**{field.name: np.array(stored[field.name]) for field in fields(family)})
 
 
+def _as_row(spark: SparkSession, model: SentimentModel) -> DataFrame:
+    columns = {name: [value] for name, value in _CONVENTIONS.items()}
+    columns["family"] = [type(model).__name__]
+    columns |= {field.name: _as_cell(getattr(model, field.name)) for field in fields(model)}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def _as_cell(value: np.ndarray | float) -> pa.Array:
     """A one-row column, typed explicitly because an empty array would not tell its type."""
     array = np.asarray(value)

@@ -1,5 +1,6 @@
 """The case reports, collection, cleaning, word cloud and sentiment jobs as one run."""
 
+import inspect
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -7,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.execution import map_concurrently
-from moodwire.ml.store import save_model
+from moodwire.ml.store import save_search
 from moodwire.plans import case_reports, replays, sentiment, training_data, word_clouds
 from moodwire.plans.inputs import archived_tweets
 from moodwire.sources.csv_files import write_tweets
 from moodwire.sources.tables import store_table
-from moodwire.workspace import new_folder
+from moodwire.workspace import Store, new_folder
+
+
+def run_and_store(job: Callable[..., DataFrame], store: Store, *arguments, **options) -> DataFrame:
+    """Run a job and write its result once: a job that has to write anyway is given `store`."""
+    if "store" in inspect.signature(job).parameters:
+        return job(*arguments, store=store, **options)
+    return store(job(*arguments, **options))
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,18 +35,24 @@ def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None)
     write_tweets(archived_tweets(spark, data_dir), tweets_csv)
 
     def store(name: str, result: DataFrame) -> DataFrame:
-        stored = store_table(result, f"{output}/{name}", replace=True)
+        return store_table(result, f"{output}/{name}", replace=True)
+
+    def counted(name: str, stored: DataFrame) -> DataFrame:
         return stored.select(F.lit(name).alias("job"), F.count("*").alias("output_rows"))
 
+    def keep(name: str, result: DataFrame) -> DataFrame:
+        return counted(name, store(name, result))
+
     def run(job: Callable[..., DataFrame], **options) -> DataFrame:
-        return store(job.__name__, job(spark, data_dir, **options))
+        name = job.__name__
+        return counted(name, run_and_store(job, partial(store, name), spark, data_dir, **options))
 
     def run_sentiment_jobs() -> DataFrame:
-        searched = sentiment.search_models(spark, data_dir)
-        save_model(spark, searched.model, model_path, replace=True)
+        searched, report = sentiment.search_and_report(spark, data_dir)
+        save_search(spark, searched, model_path, replace=True)
         return (
-            store("sentiment_model_search", searched.leaderboard)
-            .union(run(sentiment.sentiment_holdout_report, searched=searched))
+            keep("sentiment_model_search", searched.leaderboard)
+            .union(keep("sentiment_holdout_report", report))
             .union(run(sentiment.score_tweets, tweets_csv=tweets_csv, model_path=model_path))
         )
 

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.ml import search
+from moodwire.ml.explain import token_effects
 from moodwire.ml.features import TrainingSet, as_examples
 from moodwire.ml.forest import RandomForest
-from moodwire.ml.labels import SENTIMENTS, polarity_of
+from moodwire.ml.labels import POLARITIES, SENTIMENTS, polarity_of
 from moodwire.ml.logistic import LogisticRegression
 from moodwire.ml.models import Classifier
 from moodwire.ml.naive_bayes import NaiveBayes, NaiveBayesModel
 from moodwire.ml.search import SearchResult
 from moodwire.ml.splits import random_split
-from moodwire.ml.store import load_model, save_model
+from moodwire.ml.store import load_model, load_search, save_model, save_search
 from moodwire.operators.cleaning import original_prose
 from moodwire.operators.words import top_words
 from moodwire.plans.inputs import all_examples, archive_from_csv, archived_tweets, labelled_posts
+from moodwire.plans.training_data import training_file_load
 from moodwire.sources.tables import read_table, small_table
 from moodwire.workspace import checkpointed, new_folder
 
@@ -26,7 +28,21 @@ log = logging.getLogger(__name__)
 
 def search_models(spark: SparkSession, data_dir: str) -> SearchResult:
     """Cross-validate the standard candidates on the train split and refit the best."""
-    return search.cross_validate(_examples_of_split(spark, data_dir, "train"))
+    train = split_examples(spark, data_dir).where("split = 'train'")
+    return search.cross_validate(checkpointed(train))
+
+
+def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled posts as hashed examples, each with its ``split``."""
+    examples = as_examples(random_split(labelled_posts(spark, data_dir)))
+    return examples.select("split", "draw", "label", "tf")
+
+
+def search_and_report(spark: SparkSession, data_dir: str) -> tuple[SearchResult, DataFrame]:
+    """A search on the train split and its winner's report on the test split, split only once."""
+    examples = checkpointed(split_examples(spark, data_dir))
+    searched = search.cross_validate(examples.where("split = 'train'"))
+    return searched, _test_report(searched, examples)
 
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> NaiveBayesModel:
@@ -40,27 +56,56 @@ def sentiment_model_search(
     """Compare seven classifiers in three folds, and store the refitted winner for scoring."""
     searched = search_models(spark, data_dir)
     model_path = model_path or new_folder(spark, "best-model")
-    save_model(spark, searched.model, model_path)
-    log.info("stored %s at %s", searched.winner.name, model_path)
+    save_search(spark, searched, model_path)
+    log.info("stored the best model at %s", model_path)
     return searched.leaderboard
 
 
 def sentiment_holdout_report(
-    spark: SparkSession, data_dir: str, searched: SearchResult | None = None
+    spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """How the winning model does on the test split, which had no part in choosing it.
 
-    Pass the result of `search_models` as `searched` to spare another search.
+    Nothing is fitted if `model_path` holds the result of `sentiment_model_search`.
+    """
+    if not model_path:
+        return search_and_report(spark, data_dir)[1]
+    examples = checkpointed(split_examples(spark, data_dir))
+    return _test_report(load_search(spark, model_path), examples)
+
+
+def saved_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    training_csv: str | None = None,
+) -> DataFrame:
+    """How a stored winning model does on a later labelled file.
+
+    Nothing is fitted if `model_path` holds the result of `sentiment_model_search`. Without one,
+    that search runs first. The file is read as by `training_file_load`.
     """
-    searched = searched or search_models(spark, data_dir)
-    test = _examples_of_split(spark, data_dir, "test")
-    return search.holdout_report(searched.model, test).select(
-        F.lit(searched.winner.name).alias("model"),
-        labelled_posts(spark, data_dir).groupBy().count().scalar().alias("usable_rows"),
+    if not model_path:
+        model_path = new_folder(spark, "best-model")
+        sentiment_model_search(spark, data_dir, model_path)
+    stored = load_search(spark, model_path)
+    posts = training_file_load(spark, data_dir, training_csv)
+    examples = as_examples(posts.where(F.col("target").isin(*POLARITIES)))
+    best = stored.best
+    return search.evaluate(stored.model, examples).select(
+        F.lit(best.model).alias("model"),
+        F.lit(best.avg_auc).cast("double").alias("cv_auc"),
+        F.lit(stored.worst.model).alias("worst_model"),
         "*",
     )
 
 
+def sentiment_token_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each token of the archive pushes naive Bayes, and whether it was ever learned."""
+    model = fit_naive_bayes(spark, data_dir)
+    return token_effects(model, archived_tweets(spark, data_dir), labelled_posts(spark, data_dir))
+
+
 def score_tweets(
     spark: SparkSession,
     data_dir: str,
@@ -159,8 +204,12 @@ def _weighed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.weigh_tweets(archived_tweets(spark, data_dir))
 
 
-def _examples_of_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    return as_examples(random_split(labelled_posts(spark, data_dir)).where(F.col("split") == split))
+def _test_report(searched: SearchResult, examples: DataFrame) -> DataFrame:
+    return search.holdout_report(searched.model, examples.where("split = 'test'")).select(
+        F.lit(searched.best.model).alias("model"),
+        examples.groupBy().count().scalar().alias("usable_rows"),
+        "*",
+    )
 
 
 def _stored_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:

@@ -1,7 +1,7 @@
 """What the naive Bayes jobs return, stated a second time in DuckDB SQL for the tests to compare."""
 
 from moodwire.plans.shared_sql import cloud, prose
-from moodwire.plans.training_data_sql import FITTED_FEATURES, term_counts
+from moodwire.plans.training_data_sql import FITTED_FEATURES, term_counts, token_buckets, token_rows
 
 _FITTED_MODEL = f"""
     {FITTED_FEATURES},
@@ -52,6 +52,23 @@ SELECT polarity, bucket, log_prior, log_likelihood FROM likelihoods JOIN priors
 
 NAIVE_BAYES_SCORES = f"SELECT tweet_id, log_odds, sentiment FROM {weighed('tweet_archive')}"
 
+SENTIMENT_TOKEN_EFFECTS = f"""
+WITH {_FITTED_MODEL},
+used AS (SELECT token, count(*) AS n FROM {token_rows("tweet_archive", "tweet")} GROUP BY token),
+learned AS (SELECT token, count(DISTINCT row_id) AS posts FROM posts_tokens GROUP BY token),
+effects AS (
+    SELECT bucket, sum(idf.idf * log_likelihood * sign(polarity - 2)) AS push
+    FROM likelihoods JOIN idf USING (bucket)
+    GROUP BY bucket
+)
+SELECT token, n, coalesce(learned.posts, 0) AS training_rows,
+       CASE WHEN push IS NULL THEN 'ignored'
+            WHEN training_rows < 5 THEN 'borrowed' ELSE 'learned' END AS coverage,
+       coalesce(push, 0) AS effect
+FROM used JOIN {token_buckets("used")} USING (token)
+LEFT JOIN learned USING (token) LEFT JOIN effects USING (bucket)
+"""
+
 DAILY_SENTIMENT_TREND = f"""
 SELECT created_at::DATE AS day, count(*) AS tweets,
        count(*) FILTER (sentiment = 'positive') AS positive,

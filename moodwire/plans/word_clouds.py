@@ -18,7 +18,7 @@ from moodwire.plans.inputs import (
     stored_statuses,
 )
 from moodwire.sources.tables import read_table
-from moodwire.workspace import checkpointed
+from moodwire.workspace import Store, checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,14 @@ def original_archived_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_tag_spam(cleaning.drop_retweets(archive))
 
 
-def clean_tweets(spark: SparkSession, data_dir: str, tweets_csv: str | None = None) -> DataFrame:
+def clean_tweets(
+    spark: SparkSession, data_dir: str, tweets_csv: str | None = None, store: Store = checkpointed
+) -> DataFrame:
     """Clean a CSV of tweets of links, retweets and special characters. Logs the rows loaded."""
     loaded = Observation()
     tweets = archive_from_csv(spark, data_dir, tweets_csv).select("tweet_id", "tweet")
     counted = tweets.observe(loaded, F.count("*").alias("rows"))
-    cleaned = checkpointed(cleaning.clean_tweets(counted).toDF("tweet_id", "cleaned"))
+    cleaned = store(cleaning.clean_tweets(counted).toDF("tweet_id", "cleaned"))
     log.info("loaded %d tweets", loaded.get["rows"])
     return cleaned
 

@@ -150,6 +150,14 @@ def test_batch_steps_load_where_the_package_cannot_be_imported():
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(TermBatch), check=True)
 
 
+def test_a_logistic_fit_by_several_tasks_agrees_under_any_layout(training):
+    in_one_task = LogisticRegression().fit(training)
+    for layout in (training.examples.repartition(5), training.examples.repartition(3, "draw")):
+        fitted = LogisticRegression(rows_per_task=300).fit(TrainingSet(layout, training.statistics))
+        assert fitted.coefficients == pytest.approx(in_one_task.coefficients, abs=1e-9)
+        assert fitted.intercept == pytest.approx(in_one_task.intercept, abs=1e-9)
+
+
 def test_cross_validation_never_shows_a_model_the_fold_it_is_scored_on(training):
     seen = []
 

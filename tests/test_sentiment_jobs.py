@@ -1,16 +1,18 @@
 """The jobs that train models, judged by held-out accuracy and by their own objectives."""
 
 import math
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from moodwire.ml import search
 from moodwire.ml.store import load_model
 from moodwire.plans import sentiment, sentiment_sql, training_data
 from moodwire.plans.catalog import JOBS
 from moodwire.plans.daily_run import run_all_jobs
-from moodwire.plans.training_data_sql import FITTED_FEATURES
+from moodwire.plans.training_data_sql import FITTED_FEATURES, TRAINING_FILE_LOAD
 from tests.helpers import assert_rows, pairwise_auc, run_sql, stated_result
 
 TWEETS_WITH_TEXT = "SELECT tweet_id, tweet FROM tweet_archive WHERE tweet IS NOT NULL"
@@ -162,6 +164,24 @@ def test_report_describes_the_stored_winner_on_the_test_split(spark, sample_data
     assert 0.74 < report.auc < 0.95 and report.correct > 0.65 * report.test_rows
 
 
+def test_a_stored_winner_is_reported_on_without_any_fit(spark, sample_data, run, monkeypatch):
+    monkeypatch.delattr(search, "cross_validate")
+    model_path = str(run[0] / "model")
+    again = sentiment.sentiment_holdout_report(spark, sample_data, model_path)
+    assert_rows(again, stored(spark, run, "sentiment_holdout_report"))
+
+    (report,) = sentiment.saved_model_report(spark, sample_data, model_path).collect()
+    board = sorted(stored(spark, run, "sentiment_model_search"), key=lambda row: row.avg_auc)
+    assert report[:3] == (board[-1].model, board[-1].avg_auc, board[0].model)
+    _, later = run_sql(sample_data, f"FROM ({TRAINING_FILE_LOAD}) WHERE target IN (0, 4)")
+    posts = spark.createDataFrame(later, "line_id LONG, tweet STRING, target INT")
+    scored = load_model(spark, model_path).score_tweets(posts).collect()
+    cells = Counter((row.target == 4, row.p_positive > 0.5) for row in scored)
+    assert report[5:9] == tuple(cells[cell] for cell in [(1, 1), (0, 1), (1, 0), (0, 0)])
+    assert report.auc == pytest.approx(pairwise_auc((r.target == 4, r.p_positive) for r in scored))
+    assert 0.74 < report.auc < 0.95 and report.tp + report.tn > 0.65 * len(later)
+
+
 def test_the_winner_broadly_agrees_with_naive_bayes_on_tweets(spark, sample_data, run):
     _, by_naive_bayes = run_sql(sample_data, sentiment_sql.NAIVE_BAYES_SCORES)
     positive_ids = {tweet_id for tweet_id, log_odds, _ in by_naive_bayes if log_odds > 0}
