@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from moodwire.operators.collection import DEFAULT_RULES, CollectorRules
 from moodwire.plans.catalog import JOBS
-from moodwire.plans.daily_run import run_all_jobs
+from moodwire.plans.daily_run import run_all_jobs, run_and_store
 from moodwire.session import build_session
 from moodwire.sources.imports import FILE_KINDS, import_files
 from moodwire.sources.tables import store_table
@@ -61,11 +62,11 @@ def _list(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = arguments.jobs[arguments.job]
     options = _job_options(job, dict(arguments.option))
-    result = job(build_session(), arguments.data, **options)
     if arguments.output:
-        store_table(result, arguments.output)
+        store = partial(store_table, path=arguments.output)
+        run_and_store(job, store, build_session(), arguments.data, **options)
     else:
-        result.show(truncate=60)
+        job(build_session(), arguments.data, **options).show(truncate=60)
 
 
 def _job_options(job: Callable, given: Mapping[str, str]) -> dict[str, str | int]:
@@ -88,9 +89,15 @@ def _run_all(arguments: argparse.Namespace) -> None:
 
 def _collect(arguments: argparse.Namespace) -> None:
     rules = CollectorRules(arguments.keywords, arguments.languages, arguments.url_prefix)
-    statuses = collector.status_stream(line_stream(build_session(), arguments.lines))
+    lines = line_stream(build_session(), arguments.lines)
     schedule = Schedule(arguments.checkpoint, arguments.every)
-    collector.watch(collector.collect_to_csv(statuses, arguments.output, schedule, rules))
+    if arguments.monitor:
+        folders = (f"{arguments.monitor}/{name}" for name in ("quarantine", "counts"))
+        collection = collector.MonitoredCollection(arguments.output, *folders)
+        collection.start(lines, schedule, rules).awaitTermination()
+    else:
+        statuses = collector.status_stream(lines)
+        collector.watch(collector.collect_to_csv(statuses, arguments.output, schedule, rules))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -115,6 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--lines", required=True, help="the folder that the files arrive in")
     collect.add_argument("--output", required=True, help="the CSV folder to append to")
     collect.add_argument("--checkpoint", required=True, help="where progress is kept for restarts")
+    collect.add_argument(
+        "--monitor", help="gets failing lines and hourly counts; give it at every start or at none"
+    )
     collect.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     collect.add_argument("--keywords", nargs="+", default=DEFAULT_RULES.keywords)
     collect.add_argument("--languages", nargs="+", default=DEFAULT_RULES.languages)

@@ -54,6 +54,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         replays.quarantine_bad_records,
         replays.collect_tweets_stream,
         replays.collect_tweets_resume,
+        replays.monitored_collection,
         replays.stream_tweet_upsert,
         replays.stream_score_tweets,
         replays.stream_word_counts,
@@ -72,6 +73,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         word_clouds.words_by_polarity,
         word_clouds.approx_top_words,
         training_data.training_file_load,
+        training_data.labelled_file_import,
         training_data.training_row_counts,
         training_data.index_labels,
         training_data.random_split,
@@ -81,12 +83,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         training_data.tfidf_features,
         sentiment.sentiment_model_search,
         sentiment.sentiment_holdout_report,
+        sentiment.saved_model_report,
         sentiment.score_tweets,
         sentiment.logistic_regression_holdout,
         sentiment.random_forest_holdout,
         sentiment.naive_bayes_holdout,
         sentiment.naive_bayes_model,
         sentiment.naive_bayes_scores,
+        sentiment.sentiment_token_effects,
         sentiment.daily_sentiment_trend,
         sentiment.sentiment_word_clouds,
         sentiment.logistic_regression_weights,

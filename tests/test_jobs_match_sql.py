@@ -19,6 +19,7 @@ def test_other_jobs_survive_empty_tables(spark, empty_data, name):
     fixed_rows = {
         "sentiment_model_search": 7,
         "sentiment_holdout_report": 1,
+        "saved_model_report": 1,
         "tweet_csv_profile": 7,
         "run_all_jobs": 13,
     }

@@ -71,6 +71,21 @@ def test_collecting_twice_from_the_command_line_adds_nothing(spark, tmp_path):
     assert_rows(tweets.select("tweet_id", "matched_keywords"), [(7, "Mask")])
 
 
+def test_collecting_from_the_command_line_can_keep_the_failing_lines(spark, tmp_path):
+    # A made-up status, a keep-alive and a cut-off line.
+    status = {"id": 7, "text": "covid19", "user": {"screen_name": "ann"}, "lang": "en"}
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "first.jsonl").write_text(json.dumps(status) + '\n\n{"id": 8')
+    names = ("lines", "output", "checkpoint", "monitor")
+    main(["collect", *(f"--{name}={tmp_path / name}" for name in names)])
+
+    assert_rows(read_tweets(spark, f"{tmp_path}/output").select("tweet_id"), [(7,)])
+    quarantine = spark.read.parquet(f"{tmp_path}/monitor/quarantine")
+    assert_rows(quarantine.select("payload", "reason"), [('{"id": 8', "malformed")])
+    counts = spark.read.parquet(f"{tmp_path}/monitor/counts").select("outcome", "n")
+    assert_rows(counts, [("accepted", 1), ("keep_alive", 1), ("malformed", 1)])
+
+
 @pytest.mark.parametrize(
     ("job", "counted"),
     [
