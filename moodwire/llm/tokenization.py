@@ -2,8 +2,12 @@
 
 import json
 import os
-from dataclasses import dataclass
+import re
+from array import array
+from collections.abc import Collection
+from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import sha256
 from itertools import compress, repeat
 from operator import is_
 from pathlib import Path
@@ -12,6 +16,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -19,26 +24,32 @@ END_ID = 1
 WIDE_ID = np.dtype("<u4")
 
 _MAX_CACHED_WORDS = 1_000_000
-_MAX_CACHED_BYTES = 64 * 2**20
+_MAX_CACHED_BYTES = 32 * 2**20
 _WORDS_AT_A_TIME = 20_000
-# Steps of a tokenizer file that never look across white space, and those that also discard it.
+
+# The steps, as a tokenizer file states them, that cut text into lower-cased words. None looks
+# across white space, and a run of letters or of punctuation is one word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LOCAL_NORMALIZERS = (
-    *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORD_SPLITTERS = (
-    *({"type": kind} for kind in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    {"type": "Lowercase"},
+]
+_WORD_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-_LOCAL_PRE_TOKENIZERS = ("ByteLevel", "Digits", "Punctuation", "Split")
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"(?m)^[{_PLAIN_LETTERS}]++[{_PLAIN_MARKS}]?\n")
 
 
 @dataclass(frozen=True)
 class DocumentEncoder:
     """A tokenizer that tasks can use, the id that ends a document, and the narrowest id type."""
 
-    definition: Broadcast
+    definition: Broadcast = field(compare=False)
+    checksum: str
     end_id: int
     id_type: np.dtype
 
@@ -51,13 +62,13 @@ class DocumentEncoder:
         definition = file.read_text(encoding="utf-8")
         highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         id_type = np.dtype("<u2") if highest < 2**16 else WIDE_ID
-        return cls(spark.sparkContext.broadcast(definition), end_id, id_type)
+        checksum = sha256(definition.encode()).hexdigest()
+        return cls(spark.sparkContext.broadcast(definition), checksum, end_id, id_type)
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a whole UTF-8 text, without added special tokens, and then the end id."""
-        encoder = _worker_encoder(self.definition.value, self.id_type)
         end = self.end_id.to_bytes(self.id_type.itemsize, "little")
-        return np.frombuffer(encoder.encode(text) + end, self.id_type)
+        return np.frombuffer(_worker_encoder(self).encode(text) + end, self.id_type)
 
 
 class _TextEncoder:
@@ -69,24 +80,29 @@ class _TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, text: bytes) -> bytes:
-        return self._ids(text).astype(self._id_type).tobytes()
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoded.ids, np.int64)
+        return _ids(self._tokenizer, text.decode()).astype(self._id_type).tobytes()
 
 
 class _WordEncoder(_TextEncoder):
-    """Remembers the ids of recent words, for tokenizers that treat every word on its own.
+    """The same ids several times faster, for a tokenizer that treats every word on its own.
 
-    Over nine words in ten have been seen before, which makes this several times faster.
+    Over nine words in ten have been seen lately, and their ids are remembered. Most others are
+    plain: Latin-1 letters and perhaps one punctuation mark. The tokenizer's first steps change
+    those letter by letter, so a table does their work and only the model has to run.
     """
 
     def __init__(self, definition: str, id_type: np.dtype):
         super().__init__(definition, id_type)
-        # No word holds a line break, so as a token it marks where the ids of each word end.
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._word_end = self._tokenizer.token_to_id("\n")
+        tokenizer = self._tokenizer
+        # A line break, or among plain words a digit, marks where the ids of each word end.
+        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        spellings = {"\n": " 0 "} | {mark: f" {mark}" for mark in _PLAIN_MARKS}
+        for letter in _PLAIN_LETTERS:
+            normalized = tokenizer.normalizer.normalize_str(letter)
+            ((spellings[letter], _),) = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+        self._spellings = str.maketrans(spellings)
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -98,43 +114,55 @@ class _WordEncoder(_TextEncoder):
     def _encode_words(self, words: list[bytes]) -> bytes:
         encoded = list(map(self._known.get, words))
         if gaps := list(compress(range(len(words)), map(is_, encoded, repeat(None)))):
-            self._learn(list({words[gap] for gap in gaps}))
+            self._learn({words[gap] for gap in gaps})
             for gap in gaps:
                 encoded[gap] = self._known[words[gap]]
         return b"".join(encoded)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         if len(self._known) > _MAX_CACHED_WORDS or self._known_bytes > _MAX_CACHED_BYTES:
             self._known, self._known_bytes = {}, 0
-        lines = b"\n".join(words) + b"\n"
-        ids = self._ids(lines)
+        if plain := "".join(_PLAIN_WORD.findall(_as_lines(words))):
+            plain_words = plain.encode().split()
+            self._remember(plain_words, _ids(self._model, plain.translate(self._spellings)))
+            words = words.difference(plain_words)
+        if words:
+            self._remember(words, _ids(self._tokenizer, _as_lines(words)))
+
+    def _remember(self, words: Collection[bytes], ids: np.ndarray) -> None:
+        """Store the ids of each word. In `ids`, the same mark follows those of every word."""
         packed, width = ids.astype(self._id_type).tobytes(), self._id_type.itemsize
-        ends = (np.flatnonzero(ids == self._word_end) * width).tolist()
+        ends = ((ids == ids[-1]).nonzero()[0] * width).tolist()
         pieces = [packed[before + width : end] for before, end in zip([-width, *ends], ends)]
         self._known.update(zip(words, pieces, strict=True))
-        self._known_bytes += len(lines) + len(packed)
+        self._known_bytes += len(packed)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.frombuffer(array("I", encoded.ids), np.uintc)
+
+
+def _as_lines(words: Collection[bytes]) -> str:
+    return b"\n".join(words).decode() + "\n"
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(definition: str, id_type: np.dtype) -> _TextEncoder:
+def _worker_encoder(encoder: DocumentEncoder) -> _TextEncoder:
     """One encoder per worker process, which outlives its tasks."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return (_WordEncoder if encodes_words_alone(definition) else _TextEncoder)(definition, id_type)
+    definition = encoder.definition.value
+    kind = _WordEncoder if encodes_words_alone(definition) else _TextEncoder
+    return kind(definition, encoder.id_type)
 
 
 def encodes_words_alone(definition: str) -> bool:
     """Whether a tokenizer is known to give a text just the ids of its words, one after another."""
     settings = json.loads(definition)
-
-    def steps(part: str, members: str) -> list[dict]:
-        return settings[part].get(members, [settings[part]]) if settings.get(part) else []
-
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and first in _WORD_SPLITTERS
-        and all(step["type"] in _LOCAL_PRE_TOKENIZERS for step in later)
-        and all(t["content"].split() == [t["content"]] for t in settings.get("added_tokens", []))
+        (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )

@@ -31,7 +31,7 @@ ODD_TEXTS = [
     (2, ""),
     (3, " \t\n\v\f\r"),
     (4, "One"),
-    (5, "ÉCOLE İstanbul ΟΔΟΣ é ́x 😀 it's 12 <|endoftext|> \x1c\x00 #&|"),
+    (5, "ÉCOLE\xa0İstanbul ΟΔΟΣ e\u0301 \u0301x 😀\u2028it's 12 <|endoftext|> \x1c\x00 #&|"),
     (6, "\n".join(prose(40, line) for line in range(1800))),
     (7, prose(80, "first")),
     (7, prose(80, "second")),

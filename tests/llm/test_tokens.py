@@ -15,7 +15,7 @@ from moodwire.llm.tokenization import DocumentEncoder
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-AWKWARD_PIECES = [*" \t\n\v\f\r\x1c\x85 ́aΣİß1.'", "'s", "<|endoftext|>", "word"]
+AWKWARD_PIECES = [*" \t\n\v\f\r\x1c\x85\xa0\u0301aΣİß1.'", "'s", "<|endoftext|>", "word"]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -28,6 +28,11 @@ def test_remembering_words_changes_no_id(encoder, plain_ids, text):
     assert encoder.encode(text.encode()).tolist() == plain_ids(text)
 
 
+def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives(encoder, plain_ids):
+    text = " ".join(f"{chr(code)}Éx{chr(code)}" + end for code in range(600) for end in " .,!")
+    assert encoder.encode(text.encode()).tolist() == plain_ids(text)
+
+
 def test_forgetting_words_changes_no_id(encoder, plain_ids, monkeypatch):
     assert tokenization.encodes_words_alone(encoder.definition.value)
     monkeypatch.setattr(tokenization, "_MAX_CACHED_WORDS", 50)
