@@ -13,6 +13,7 @@ runs are last checked against what the page's own markup says of them.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 from math import ceil
 
@@ -39,6 +40,7 @@ _RESULT = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_repeated_
 _LAYOUT = np.dtype(
     [
         ("headline", "?"),
+        ("paragraph", "?"),
         ("furniture", "?"),
         ("mostly_links", "?"),
         ("article", "<i4"),
@@ -51,8 +53,9 @@ _LAYOUT = np.dtype(
 class RepeatRules:
     """What counts as boilerplate: `min_tokens` in a row on `min_share` of a host's pages.
 
-    That takes three pages at least, or both pages of a host that has two. Inside an article
-    element, where stories quote each other, it takes `article_share` and at least five pages.
+    That takes three pages at least, or both pages of a host that has two. Inside an article,
+    where stories quote each other, it takes `article_share`, and at least five pages if the
+    markup itself calls it an article.
     """
 
     min_tokens: int = 6
@@ -62,8 +65,9 @@ class RepeatRules:
     def min_pages(self, host_pages: int) -> int:
         return max(2, min(host_pages, 3), ceil(self.min_share * host_pages))
 
-    def min_pages_in_article(self, host_pages: int) -> int:
-        return max(5, ceil(self.article_share * host_pages))
+    def min_pages_in_article(self, host_pages: int, declared: bool) -> int:
+        least = 5 if declared else 0
+        return max(least, self.min_pages(host_pages), ceil(self.article_share * host_pages))
 
 
 def extract_main_text(
@@ -126,7 +130,7 @@ def _sliced_pages(pages: DataFrame, pages_per_slice: int) -> DataFrame:
 def _parse(html: str, *carried) -> Iterator[tuple]:
     """A line of tokens per block, the first being its tag, and the blocks' packed layout."""
     blocks = read_blocks(html)
-    layout = np.array([(block.tag == "h1", *block[2:]) for block in blocks], _LAYOUT)
+    layout = np.array([(b.tag == "h1", b.tag == "p", *b[2:]) for b in blocks], _LAYOUT)
     yield *carried, [f"<{block.tag}> {block.text}" for block in blocks], layout.tobytes()
 
 
@@ -153,18 +157,16 @@ class _Slice:
     def strip(self, repeats: pa.Table) -> pa.Table:
         coverage = self._streams.coverage(repeats["window"].to_numpy(), repeats["pages"].to_numpy())
         shared_by = _medians(coverage, self._streams.line_starts)
-        in_article = self._rules.min_pages_in_article(self._host_pages)
-        texts, n_blocks, n_repeated, first = [], [], [], 0
+        sizes = np.diff(self._streams.line_starts)
+        texts, n_blocks, n_repeated, end = [], [], [], 0
         for lines, packed in zip(self._pages["lines"], self._pages["layout"].to_pylist()):
             layout = np.frombuffer(packed, _LAYOUT)
-            limits = np.where(layout["article"] > 0, in_article, self._min_pages)
-            repeated, kept = _judge_blocks(layout, shared_by[first : first + len(layout)], limits)
-            sizes = np.diff(self._streams.line_starts[first : first + len(layout) + 1])
-            chosen = compress(lines.as_py(), _within_article(layout, sizes, kept))
+            start, end = end, end + len(layout)
+            repeated, kept = self._judge_page(layout, sizes[start:end], shared_by[start:end])
+            chosen = compress(lines.as_py(), kept)
             texts.append("\n".join(line.partition(" ")[2] for line in chosen))
             n_blocks.append(len(layout))
             n_repeated.append(np.count_nonzero(repeated))
-            first += len(layout)
         return (
             self._pages.select(["page_id", "url"])
             .append_column("text", pa.array(texts, pa.string()))
@@ -172,6 +174,21 @@ class _Slice:
             .append_column("n_repeated_blocks", pa.array(n_repeated, pa.int64()))
         )
 
+    def _judge_page(
+        self, layout: np.ndarray, sizes: np.ndarray, shared_by: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which blocks of a page are repeated boilerplate, and which make up its main text."""
+        in_article = partial(self._rules.min_pages_in_article, self._host_pages)
+        declared = layout["article"] > 0
+        prose = ~(layout["furniture"] | layout["mostly_links"] & ~declared & ~layout["headline"])
+        repeated = shared_by >= np.where(declared, in_article(declared=True), self._min_pages)
+        if prose.any() and repeated[prose].all():
+            repeated &= shared_by > shared_by[prose].min()
+        inside = _article_blocks(layout, sizes * (prose & ~repeated))
+        if not inside.all():
+            repeated &= ~(inside & layout["paragraph"] & (shared_by < in_article(declared=False)))
+        return repeated, inside & prose & ~repeated
+
     def _rows_for(self, windows: np.ndarray) -> pa.Table:
         zeros = np.zeros(len(windows), np.int64)
         return (
@@ -195,38 +212,23 @@ def _medians(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return medians
 
 
-def _judge_blocks(
-    layout: np.ndarray, shared_by: np.ndarray, limits: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks of a page are repeated boilerplate, and which are unique prose."""
-    link_list = layout["mostly_links"] & (layout["article"] == 0) & ~layout["headline"]
-    prose = ~(layout["furniture"] | link_list)
-    repeated = shared_by >= limits
-    if prose.any() and repeated[prose].all():
-        repeated &= shared_by > shared_by[prose].min()
-    return repeated, prose & ~repeated
-
-
-def _within_article(layout: np.ndarray, sizes: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """Narrow the kept blocks to the element that holds the article, where one stands out.
+def _article_blocks(layout: np.ndarray, unique_tokens: np.ndarray) -> np.ndarray:
+    """The blocks of the element that holds the article, or all if no element stands out.
 
-    That is the article element with the headline, or else one with much of the text, or else the
-    smallest element around the headline with much of the text.
+    That is the article element with the headline, or else one with much of the unique text, or
+    else the smallest element around the headline with much of it.
     """
-    sizes = sizes * kept
-    enough = _MIN_ARTICLE_SHARE * sizes.sum()
-    articles = layout["article"]
-    headlines = np.flatnonzero(kept & layout["headline"])
+    enough, articles = _MIN_ARTICLE_SHARE * unique_tokens.sum(), layout["article"]
+    headlines = np.flatnonzero(unique_tokens * layout["headline"])
     if article := next(filter(None, articles[headlines].tolist()), 0):
-        return kept & (articles == article)
-    by_article = np.bincount(articles, sizes, minlength=2)[1:]
+        return articles == article
+    by_article = np.bincount(articles, unique_tokens, minlength=2)[1:]
     if by_article.max() >= enough:
-        return kept & ((articles == by_article.argmax() + 1) | layout["headline"])
+        return (articles == by_article.argmax() + 1) | layout["headline"]
     if not len(headlines):
-        return kept
+        return np.ones(len(layout), bool)
     steps, at = layout["shared_depth"], headlines[0]
     before, after = np.minimum.accumulate(steps[at:0:-1]), np.minimum.accumulate(steps[at + 1 :])
     shared = np.concatenate([before[::-1], [steps.max()], after])
-    others = np.delete(shared, at)[np.delete(kept, at)]
-    depths = (depth for depth in np.unique(others)[::-1] if sizes[shared >= depth].sum() >= enough)
-    return kept & (shared >= next(depths, 0))
+    depths = np.unique(np.delete(shared, at)[np.delete(unique_tokens, at) > 0])[::-1]
+    return shared >= next((d for d in depths if unique_tokens[shared >= d].sum() >= enough), 0)

@@ -104,7 +104,7 @@ class _BlockReader:
     def add_text(self, text: str) -> None:
         if not self._stack[-1].hidden:
             if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
             self._pieces.append(text)
             if self._stack[-1].link:
                 self._link_chars += len(text.strip())
@@ -121,9 +121,10 @@ class _BlockReader:
             return
         _, block, furniture, hidden, link, article = self._stack[-1]
         kind = _kind(tag, attributes)
-        # An article in an article is a comment on it, and a header there holds its headline.
+        # An article in an article is a comment on it. A header there, or in main, is a title.
         furniture = furniture and tag != "main" or kind == "furniture"
-        furniture = furniture or kind == ("article" if article else "header")
+        is_banner = kind == "header" and not (article or self._places["main"])
+        furniture = furniture or is_banner or kind == "article" and article > 0
         if kind == "article" and not article:
             article = self._articles = self._articles + 1
         place = len(self._stack)

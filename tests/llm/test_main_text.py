@@ -34,7 +34,7 @@ def unmarked_page(*paragraphs: str) -> str:
         ("<ul><li>a<li>b</ul></div>c<table><tr><td>d<td>e", ["a", "b", "c", "d", "e"]),
         ("a<script>never closed <p>b", ["a"]),
         ("a<p class='cut off", ["a"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000 + "<a " * 50_000, ["deep"]),
     ],
     ids=range(8),
@@ -86,12 +86,14 @@ def test_repeats_alone_find_the_article_however_the_host_is_sliced(spark, pages_
     assert_rows(extracted(spark, rows, pages_per_slice=pages_per_slice), expected)
 
 
-def test_an_article_loses_only_what_nearly_every_page_of_its_host_has(spark):
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_loses_only_what_nearly_every_page_of_its_host_has(spark, tag):
     plea, credit = prose(12, "plea"), prose(12, "credit")
-    articles = [[prose(30, n % 12), *[credit] * (n % 2)] for n in range(20)]
+    articles = [[prose(4, -n), prose(30, n % 19), *[credit] * (n % 2)] for n in range(20)]
+    bodies = [f"<{tag}><h1>{own[0]}</h1><p>{'<p>'.join(own[1:])}<p>{plea}" for own in articles]
     rows = [
-        (n, "http://a.example/", f"<article><p>{'<p>'.join(own)}<p>{plea}</article>")
-        for n, own in enumerate(articles)
+        (n, "http://a.example/", f"{body}</{tag}><p>{prose(9, f'advert {n % 4}')}")
+        for n, body in enumerate(bodies)
     ]
     assert_rows(extracted(spark, rows), enumerate(map("\n".join, articles)))
 
