@@ -35,11 +35,6 @@ def folder_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return _file_reader(spark).schema(TABLE_SCHEMAS[table]).parquet(folder)
 
 
-def deliver(rows: DataFrame, folder: str) -> None:
-    """Add `rows` to a folder that `folder_stream` reads."""
-    rows.write.mode("append").parquet(folder)
-
-
 def replay_table(spark: SparkSession, data_dir: str, table: str, deliveries: int = 1) -> DataFrame:
     """A whole stored table as a stream that arrives in `deliveries` micro-batches or more.
 

@@ -51,6 +51,7 @@ def test_an_unfinished_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
     # What a writer leaves behind that dies before it marks its folder complete.
     spark.createDataFrame([(1, "half")], SCHEMA).write.parquet(f"{tmp_path}/batches-2-2")
+    (tmp_path / "batches-2-2" / "_SUCCESS").unlink()
     assert_rows(table.read(), [(1, "a"), (2, "b")])
     assert table.superseded_folders() == []
 

@@ -16,7 +16,7 @@ from moodwire.sources.statuses import STATUS_COLUMNS, from_stored
 from moodwire.sources.tables import read_table, table_path
 from moodwire.streaming import collector, live_tables
 from moodwire.streaming.sinks import Schedule, parquet_stream_sink
-from moodwire.streaming.sources import deliver, folder_stream, line_stream, replay_table
+from moodwire.streaming.sources import folder_stream, line_stream, replay_table
 from tests.helpers import assert_matches_sql, assert_rows, stated_result, table
 
 NOON = datetime(2020, 4, 9, 12)
@@ -27,6 +27,10 @@ def status(status_id: int, text: str = "covid19 news", created_at: datetime = NO
     return {"status_id": status_id, "text": text, "created_at": created_at, **fixed}
 
 
+def deliver(rows, folder: str) -> None:
+    rows.write.mode("append").parquet(folder)
+
+
 class Site:
     """The folders of one streaming job."""
 
