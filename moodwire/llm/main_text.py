@@ -3,12 +3,13 @@
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings
 that many distinct pages share. Blocks that those cover are dropped and the unique runs stay.
 
-A host of any size is cut into slices, each with a suffix array of its own. What is on a tenth of
-the host's pages is on a tenth of some slice's, so the slices together propose every repeat. All
-slices then count the proposals, and the result is that of one suffix array over the whole host.
+A host of any size is cut into slices, each with a suffix array of its own. A slice reports what is
+on over half the share of its pages that makes a repeat. What goes unreported then adds up to less
+than half a repeat, so the reports single out a bounded list that misses none. All slices count
+that list exactly, and the result is that of one suffix array over the whole host.
 
-Reader comments, rotating adverts and the menus of a host's only page repeat nowhere. So the unique
-runs are last checked against what the page's own markup says of them.
+Reader comments, an advert shown once and the menu of a host's only page repeat nowhere. So the
+unique runs are last checked against what the page's own markup says of them.
 """
 
 from collections.abc import Iterator
@@ -29,13 +30,15 @@ from moodwire.llm.workers import flat_map_rows
 from moodwire.operators.joins import lookup_join
 from moodwire.workspace import materialize
 
-PAGES_PER_SLICE = 512
+PAGES_PER_SLICE = 256
 
 _BYTES_PER_SLICE = 16 * 2**20
 _MIN_ARTICLE_SHARE = 0.4
+_MIN_COPIED_SHARE = 0.8
 _SLICED_PAGE = """
-    host STRING, slice BIGINT, slices BIGINT, host_pages BIGINT, page BIGINT, page_id BIGINT,
-    url STRING, lines ARRAY<STRING>, layout BINARY"""
+    host STRING, slice BIGINT, slices BIGINT, host_pages BIGINT, all_alike BOOLEAN, page BIGINT,
+    page_id BIGINT, url STRING, lines ARRAY<STRING>, layout BINARY"""
+_COUNT = "host STRING, slices BIGINT, min_pages BIGINT, window BIGINT, pages BIGINT"
 _RESULT = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_repeated_blocks BIGINT"
 _LAYOUT = np.dtype(
     [
@@ -53,17 +56,16 @@ _LAYOUT = np.dtype(
 class RepeatRules:
     """What counts as boilerplate: `min_tokens` in a row on `min_share` of a host's pages.
 
-    That takes three pages at least, or both pages of a host that has two. Inside an article,
-    where stories quote each other, it takes `article_share`, and at least five pages if the
-    markup itself calls it an article.
+    That takes two pages at least. Inside an article, where stories quote each other, it takes
+    `article_share`, and at least five pages if the markup itself calls it an article.
     """
 
     min_tokens: int = 6
-    min_share: float = 0.1
+    min_share: float = 0.01
     article_share: float = 0.8
 
     def min_pages(self, host_pages: int) -> int:
-        return max(2, min(host_pages, 3), ceil(self.min_share * host_pages))
+        return max(2, ceil(self.min_share * host_pages))
 
     def min_pages_in_article(self, host_pages: int, declared: bool) -> int:
         least = 5 if declared else 0
@@ -76,16 +78,17 @@ def extract_main_text(
     """For each row its `page_id`, `url` and main `text`, one block to a line.
 
     `n_blocks` counts all its visible blocks, and `n_repeated_blocks` those dropped because repeats
-    cover over half of their tokens. A page made only of repeats is a copy of others, and keeps
-    the blocks that are repeated least.
+    cover over half of their tokens. A page whose text within the host's template is nearly all
+    repeats is a copy of others, and keeps what it shares with no more pages than that text.
 
-    Null, empty and textless HTML gives an empty text. Pages without a host count as one host.
+    Null, empty and textless HTML gives an empty text. So does the bare template, unless its markup
+    calls it an article or the host has nothing else. Pages without a host count as one host.
     Repeated rows count as one page and each get a row. Other input columns are ignored, and an
     empty table gives no rows.
     """
 
-    def propose(part: pa.Table) -> pa.Table:
-        return _Slice(part, rules).propose()
+    def report(part: pa.Table) -> pa.Table:
+        return _Slice(part, rules).report()
 
     def count(part: pa.Table, proposals: pa.Table) -> pa.Table:
         return _Slice(part, rules).count(proposals)
@@ -100,11 +103,13 @@ def extract_main_text(
         copies = windows.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         return sliced.groupBy("host", "slice").cogroup(copies.groupBy("host", "slice"))
 
-    schema = "host STRING, slices BIGINT, min_pages BIGINT, window BIGINT"
-    proposals = sliced.groupBy("host", "slice").applyInArrow(propose, schema).distinct()
-    counts = with_every_slice(proposals).applyInArrow(count, f"{schema}, pages BIGINT")
-    totals = counts.groupBy(proposals.columns).agg(F.sum("pages").alias("pages"))
-    return with_every_slice(totals.where("pages >= min_pages")).applyInArrow(strip, _RESULT)
+    def totals(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(counts.columns[:-1]).agg(F.sum("pages").alias("pages"))
+
+    reported = totals(sliced.groupBy("host", "slice").applyInArrow(report, _COUNT))
+    proposals = with_every_slice(reported.where("2 * pages > min_pages"))
+    repeats = totals(proposals.applyInArrow(count, _COUNT)).where("pages >= min_pages")
+    return with_every_slice(repeats).applyInArrow(strip, _RESULT)
 
 
 def _sliced_pages(pages: DataFrame, pages_per_slice: int) -> DataFrame:
@@ -120,9 +125,10 @@ def _sliced_pages(pages: DataFrame, pages_per_slice: int) -> DataFrame:
     hosts = hosted.groupBy("host").agg(
         F.ceil(F.greatest(by_count, by_size)).alias("slices"),
         F.count_distinct("page").alias("host_pages"),
+        (F.min(F.xxhash64("html")) == F.max(F.xxhash64("html"))).alias("all_alike"),
     )
     placed = lookup_join(hosted, materialize(hosts, "hosts"), "host", ["page"]).select(
-        "html", "host", F.pmod("page", "slices"), "slices", "host_pages", "page", "page_id", "url"
+        "html", "host", F.pmod("page", "slices"), *hosts.columns[1:], "page", "page_id", "url"
     )
     return flat_map_rows(placed, _parse, _SLICED_PAGE)
 
@@ -140,19 +146,19 @@ class _Slice:
     def __init__(self, pages: pa.Table, rules: RepeatRules):
         self._pages, self._rules = pages, rules
         self._host_pages = pages["host_pages"][0].as_py() if len(pages) else 1
+        self._all_alike = len(pages) > 0 and pages["all_alike"][0].as_py()
         self._min_pages = rules.min_pages(self._host_pages)
         self._distinct, numbers = np.unique(pages["page"].to_numpy(), return_inverse=True)
         self._streams = PageStreams(pages["lines"].combine_chunks(), numbers, rules.min_tokens)
 
-    def propose(self) -> pa.Table:
-        """The windows of which this slice has its share of the pages that make a repeat."""
-        fair_share = -(-self._min_pages * len(self._distinct) // self._host_pages)
-        return self._rows_for(self._streams.repeated_windows(fair_share))
+    def report(self) -> pa.Table:
+        half_share = self._min_pages * len(self._distinct) // (2 * self._host_pages)
+        return self._as_counts(*self._streams.repeated_windows(half_share + 1))
 
     def count(self, proposals: pa.Table) -> pa.Table:
         windows = proposals["window"].to_numpy()
         pages = self._streams.pages_with(windows)
-        return self._rows_for(windows[pages > 0]).append_column("pages", pa.array(pages[pages > 0]))
+        return self._as_counts(windows[pages > 0], pages[pages > 0])
 
     def strip(self, repeats: pa.Table) -> pa.Table:
         coverage = self._streams.coverage(repeats["window"].to_numpy(), repeats["pages"].to_numpy())
@@ -182,20 +188,25 @@ class _Slice:
         declared = layout["article"] > 0
         prose = ~(layout["furniture"] | layout["mostly_links"] & ~declared & ~layout["headline"])
         repeated = shared_by >= np.where(declared, in_article(declared=True), self._min_pages)
-        if prose.any() and repeated[prose].all():
-            repeated &= shared_by > shared_by[prose].min()
+        template = shared_by >= in_article(declared=False)
+        if template[prose].all():
+            template &= ~(declared | self._all_alike)
+        own = sizes * (prose & ~template)
+        if own[repeated].sum() > _MIN_COPIED_SHARE * own.sum():
+            repeated &= shared_by > shared_by[np.argmax(own * repeated)]
         inside = _article_blocks(layout, sizes * (prose & ~repeated))
         if not inside.all():
-            repeated &= ~(inside & layout["paragraph"] & (shared_by < in_article(declared=False)))
+            repeated &= ~(inside & layout["paragraph"] & ~template)
         return repeated, inside & prose & ~repeated
 
-    def _rows_for(self, windows: np.ndarray) -> pa.Table:
+    def _as_counts(self, windows: np.ndarray, pages: np.ndarray) -> pa.Table:
         zeros = np.zeros(len(windows), np.int64)
         return (
             self._pages.select(["host", "slices"])
             .take(zeros)
             .append_column("min_pages", pa.array(zeros + self._min_pages))
             .append_column("window", pa.array(windows))
+            .append_column("pages", pa.array(pages))
         )
 
 

@@ -52,13 +52,14 @@ class PageStreams:
             windows[:-shift] += hashes[shift:]
         self._windows = windows.view(np.int64)
 
-    def repeated_windows(self, min_pages: int) -> np.ndarray:
-        """The hashes of the windows on at least `min_pages` distinct pages."""
+    def repeated_windows(self, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the windows on at least `min_pages` distinct pages, and on how many."""
         order, intervals = suffix_array(self._tokens, self._width)
         wide = (np.bincount(intervals)[intervals] >= min_pages) & self._fits[order]
         starts, intervals = order[wide], intervals[wide]
-        shared = self._count_pages(intervals, starts, 0)[intervals] >= min_pages
-        return np.unique(self._windows[starts[shared]])
+        pages = self._count_pages(intervals, starts, 0)[intervals]
+        shown = (np.diff(intervals, prepend=0) != 0) & (pages >= min_pages)
+        return self._windows[starts[shown]], pages[shown]
 
     def pages_with(self, windows: np.ndarray) -> np.ndarray:
         """On how many distinct pages each of some distinct window hashes occurs."""

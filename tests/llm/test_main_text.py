@@ -68,21 +68,22 @@ def test_repeats_count_distinct_pages_and_end_with_their_page():
         for at in range(len(page))
     ]
     streams = PageStreams(pa.array([[" ".join(page)] for page in pages]), np.arange(30), 5)
-    repeats = streams.repeated_windows(3)
-    assert streams.coverage(repeats, streams.pages_with(repeats)).tolist() == expected
+    repeats, n_pages = streams.repeated_windows(3)
+    assert streams.pages_with(repeats).tolist() == n_pages.tolist()
+    assert streams.coverage(repeats, n_pages).tolist() == expected
 
 
-@pytest.mark.parametrize("pages_per_slice", [512, 3])
+@pytest.mark.parametrize("pages_per_slice", [600, 250, 30])
 def test_repeats_alone_find_the_article_however_the_host_is_sliced(spark, pages_per_slice):
     advert, quotation = prose(20, "advert"), prose(20, "quotation")
-    articles = [[prose(40, n), *[quotation] * (n < 5), prose(2, -n)] for n in range(60)]
+    articles = [[prose(40, n), *[quotation] * (n < 5), prose(2, -n)] for n in range(600)]
     stamp = prose(15, "stamp")
     rows = [
-        (n, f"http://a.example/{n}", unmarked_page(*own, *[advert] * (n % 10 == 0), f"{stamp} {n}"))
+        (n, f"http://a.example/{n}", unmarked_page(*own, *[advert] * (n > 593), f"{stamp} {n}"))
         for n, own in enumerate(articles)
     ]
-    rows.append((60, "http://b.example/", f"<div>{advert}</div>"))
-    expected = [*enumerate(map("\n".join, articles)), (60, advert)]
+    rows.append((600, "http://b.example/", f"<div>{advert}</div>"))
+    expected = [*enumerate(map("\n".join, articles)), (600, advert)]
     assert_rows(extracted(spark, rows, pages_per_slice=pages_per_slice), expected)
 
 
@@ -120,10 +121,20 @@ def test_odd_pages_and_copies(spark):
     rows += [(4, "not an address", f"<p>{long}")] * 2
     rows += [(10 + n, "http://a.example/", unmarked_page(copied)) for n in range(4)]
     rows.append((20, "http://a.example/", unmarked_page(other)))
+    rows.append((21, "http://a.example/", unmarked_page()))
+    rows += [(page_id, "http://mirror.example/", f"<p>{copied}") for page_id in (30, 31)]
     expected = [(1, ""), (2, ""), (3, ""), (None, "bare"), (4, long), (4, long), (20, other)]
+    expected += [(21, ""), (30, copied), (31, copied)]
     assert_rows(extracted(spark, rows), expected + [(10 + n, copied) for n in range(4)])
 
 
+def test_near_copies_keep_their_common_text(spark):
+    articles = [[prose(90, "copied"), prose(5, n)] for n in range(2)]
+    articles += [[prose(40, n)] for n in range(2, 9)]
+    rows = [(n, "http://a.example/", unmarked_page(*own)) for n, own in enumerate(articles)]
+    assert_rows(extracted(spark, rows), enumerate(map("\n".join, articles)))
+
+
 def test_pages_are_parsed_and_shuffled_once(spark):
     result = extracted(spark, [(n, "http://a.example/", unmarked_page(f"{n}")) for n in range(3)])
     result.collect()
