@@ -86,7 +86,8 @@ def test_linear_models_agree_with_a_plain_mllib_pipeline(spark, tiny_data, famil
             classification.LogisticRegression(regParam=0.04, elasticNetParam=0.4, maxIter=10),
         ),
     }[family]
-    posts = labelled_posts(spark, tiny_data)
+    # MLlib cannot ship a logistic model from a session that has ever observed a metric.
+    posts = labelled_posts(spark.newSession(), tiny_data)
     expected = feature_pipeline(theirs).fit(posts).transform(posts)
     predicted = ours.fit(TrainingSet.of(as_examples(posts))).score_tweets(posts, "text")
     assert_rows(
