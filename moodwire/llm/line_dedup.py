@@ -124,7 +124,7 @@ class LineIndex:
         filters = self._spark.sparkContext.broadcast(self._load_filters())
         schema = f"{DOCUMENT_KEY}, position INT, line BINARY"
         probe = partial(_probe, filters, arrow_schema(schema))
-        suspects = map_batches(keyed_texts(docs, "binary"), probe, schema)
+        suspects = materialize(map_batches(keyed_texts(docs, "binary"), probe, schema), "suspects")
         frequent = materialize(self._frequent_lines(), "frequent-lines")
         confirmed = lookup_join(suspects, frequent, "line", ["document"], "left_semi")
         name = unused_name(docs, "dropped")
