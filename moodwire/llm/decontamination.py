@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from moodwire.execution import broadcast_if_small
 from moodwire.functions.text import lower_case
 from moodwire.llm.documents import (
     document_key,
@@ -25,7 +26,7 @@ from moodwire.llm.documents import (
     map_windows,
     text_or_empty,
 )
-from moodwire.operators.joins import lookup_join
+from moodwire.llm.screening import selective_join
 from moodwire.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -59,7 +60,8 @@ def benchmark_matches(
     texts = keyed_texts(docs)
     indexed = items.join(F.broadcast(partitions), ["width", "size_class"])
     candidates = materialize(_candidates(texts, indexed, tuned), "candidates")
-    suspects = keyed_texts(join_decisions(docs, candidates.select("document"), "left_semi"))
+    named = candidates.select("document")
+    suspects = selective_join(texts, named, "document", ["document"], "left_semi")
     return _verified(candidates, suspects, items, {partition.width for partition in tuned})
 
 
@@ -72,9 +74,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **search) -> Dat
         F.max("containment").alias("containment"),
         best["id"].alias("item_id"),
     )
-    rows = join_decisions(docs.select("doc_id", "text"), materialize(found, "matches"), "left")
-    return rows.select(
-        "doc_id",
+    keys = docs.select(document_key().alias("document"))
+    return keys.join(broadcast_if_small(materialize(found, "matches")), "document", "left").select(
+        F.col("document.id").alias("doc_id"),
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         F.coalesce("containment", F.lit(0.0)).alias("containment"),
@@ -130,7 +132,7 @@ def _candidates(texts: DataFrame, items: DataFrame, partitions: Sequence[Row]) -
     )
     sketch = let(_words(), lambda words: _document_sketch(words, partitions))
     probes = texts.select("document", F.explode(sketch).alias("hash"))
-    hits = lookup_join(probes, index, "hash", ["document"])
+    hits = selective_join(probes, index, "hash", ["document"])
     counted = hits.groupBy("document", "item", "min_hits").agg(F.count("*").alias("hits"))
     return counted.where(F.col("hits") >= F.col("min_hits")).select("document", "item")
 
@@ -165,7 +167,7 @@ def _verified(
     )
     wanted = items.select("item", "size", "may_lack", F.explode("shingles").alias("shingle"))
     return (
-        lookup_join(present, wanted, "shingle", ["document"])
+        selective_join(present, wanted, "shingle", ["document"])
         .groupBy("document", "item", "size", "may_lack")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= F.col("size") - F.col("may_lack"))

@@ -3,6 +3,7 @@ import random
 import regex
 
 from moodwire.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
+from moodwire.llm.screening import screen
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, corpus_table, documents, prose, with_clashes
 
@@ -46,6 +47,12 @@ def test_the_search_misses_no_match_of_any_size(spark, either_join):
     assert_rows(found.select("document.id", "item.id", "containment"), expected)
 
 
+def test_screening_keeps_every_match_and_hardly_anything_else(spark):
+    kept = screen(spark.range(300_000), spark.range(0, 300_000, 10), "id")
+    matches, others = kept.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert matches == 30_000 and others < 30
+
+
 ITEM = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
 EIGHT_OF_TEN = ITEM.removesuffix(" thirteen fourteen")
 LEAKS = [(20, f"Intro.\n{ITEM.upper().replace(' ', ', ')}!"), *[(None, EIGHT_OF_TEN)] * 2]
