@@ -11,7 +11,7 @@ from moodwire.execution import spread_if_small
 from moodwire.operators.relational import batch_number
 from moodwire.sources.json_documents import file_time
 from moodwire.sources.tables import TABLE_SCHEMAS, read_table, table_path
-from moodwire.workspace import glob_paths, move_own_folder, new_folder
+from moodwire.workspace import glob_paths, move_folder, new_folder
 
 # A long backlog is worked off in several micro-batches, so that a failure repeats only one.
 MAX_FILES_PER_BATCH = 10_000
@@ -69,7 +69,7 @@ def replay_with_stops(
     cut.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     for number in range(deliveries):
         for part in glob_paths(spark, f"{folder}/waiting/delivery={number}"):
-            move_own_folder(spark, part, f"{folder}/inbox/{number}")
+            move_folder(spark, part, f"{folder}/inbox/{number}")
         yield folder_stream(spark, f"{folder}/inbox/*", table)
 
 

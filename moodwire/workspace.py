@@ -55,14 +55,20 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at `path`, provided nothing else lies there."""
+    """A writer that replaces an earlier output at `path`, provided nothing else lies there.
+
+    The earlier output is not deleted. It is kept in the folder ``_replaced`` beside `path`.
+    """
     spark = df.sparkSession
     inside = glob_paths(spark, f"{path}/*")
     foreign = [found for found in inside if not _SPARK_OUTPUT.search(found)]
     foreign += glob_paths(spark, path, only_files=True)
     if foreign:
         raise FileExistsError(f"will not replace {path}: no job wrote {foreign[0]}")
-    return df.write.mode("overwrite")
+    if inside:
+        parent, name = qualified_path(spark, path).rsplit("/", 1)
+        move_folder(spark, path, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+    return df.write.mode("append")
 
 
 def glob_paths(spark: SparkSession, pattern: str, only_files: bool = False) -> list[str]:
@@ -91,8 +97,8 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def move_own_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder that the caller wrote in this run an unused path."""
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not in use."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
     if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
         raise OSError(f"could not move {source} to {target}")

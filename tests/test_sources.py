@@ -68,6 +68,8 @@ def test_exporting_twice_leaves_one_copy_under_the_header(spark, tiny_data, tmp_
     assert_rows(again, read_table(spark, tiny_data, "tweet_archive").select(*again.columns))
     headers = {path.read_text("utf-8").split("\n")[0] for path in output.glob("*.csv")}
     assert headers == {"Tweet,Matched Keywords,Date,User,Source,Tweet ID,Tweet URL"}
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert_rows(csv_files.read_tweets(spark, str(earlier)), again)
 
 
 @pytest.mark.parametrize("target", [".", "notes.txt"])
