@@ -78,7 +78,7 @@ def extract_main_text(
     """For each row its `page_id`, `url` and main `text`, one block to a line.
 
     `n_blocks` counts all its visible blocks, and `n_repeated_blocks` those dropped because repeats
-    cover over half of their tokens. A page whose text within the host's template is nearly all
+    cover over half of their words. A page whose text within the host's template is nearly all
     repeats is a copy of others, and keeps what it shares with no more pages than that text.
 
     Null, empty and textless HTML gives an empty text. So does the bare template, unless its markup
@@ -162,7 +162,7 @@ class _Slice:
 
     def strip(self, repeats: pa.Table) -> pa.Table:
         coverage = self._streams.coverage(repeats["window"].to_numpy(), repeats["pages"].to_numpy())
-        shared_by = _medians(coverage, self._streams.line_starts)
+        shared_by = _block_support(coverage, self._streams.line_starts, self._rules.min_tokens)
         sizes = np.diff(self._streams.line_starts)
         texts, n_blocks, n_repeated, end = [], [], [], 0
         for lines, packed in zip(self._pages["lines"], self._pages["layout"].to_pylist()):
@@ -193,9 +193,11 @@ class _Slice:
             template &= ~(declared | self._all_alike)
         own = sizes * (prose & ~template)
         if own[repeated].sum() > _MIN_COPIED_SHARE * own.sum():
+            # The page is a copy. Its longest repeat tells on how many pages its article is.
             repeated &= shared_by > shared_by[np.argmax(own * repeated)]
         inside = _article_blocks(layout, sizes * (prose & ~repeated))
         if not inside.all():
+            # In the article, a paragraph on only some of the pages is a quotation.
             repeated &= ~(inside & layout["paragraph"] & ~template)
         return repeated, inside & prose & ~repeated
 
@@ -210,17 +212,20 @@ class _Slice:
         )
 
 
-def _medians(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each run of mostly zero values, the greatest value that over half of them reach."""
-    places = np.flatnonzero(values)
-    runs = np.searchsorted(starts, places, side="right") - 1
-    descending = values[places][np.lexsort((-values[places], runs))]
-    firsts = np.searchsorted(places, starts)
-    middles = firsts[:-1] + np.diff(starts) // 2
-    medians = np.zeros(len(middles), np.int64)
-    reached = middles < firsts[1:]
-    medians[reached] = descending[middles[reached]]
-    return medians
+def _block_support(coverage: np.ndarray, starts: np.ndarray, min_words: int) -> np.ndarray:
+    """For each block, on how many pages over half of its words repeat.
+
+    That must be at least `min_words`, or else all: a repeat that merely runs on into a block
+    covers its tag and perhaps a common first word.
+    """
+    places = np.setdiff1d(np.flatnonzero(coverage), starts, assume_unique=True)
+    blocks = np.searchsorted(starts, places) - 1
+    descending = coverage[places][np.lexsort((-coverage[places], blocks))]
+    words, firsts = np.diff(starts) - 1, np.searchsorted(places, starts)
+    deciding = firsts[:-1] + np.maximum(words // 2, np.minimum(words, min_words) - 1)
+    support, reached = np.zeros(len(words), np.int64), deciding < firsts[1:]
+    support[reached] = descending[deciding[reached]]
+    return support
 
 
 def _article_blocks(layout: np.ndarray, unique_tokens: np.ndarray) -> np.ndarray:

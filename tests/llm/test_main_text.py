@@ -76,7 +76,7 @@ def test_repeats_count_distinct_pages_and_end_with_their_page():
 @pytest.mark.parametrize("pages_per_slice", [600, 250, 30])
 def test_repeats_alone_find_the_article_however_the_host_is_sliced(spark, pages_per_slice):
     advert, quotation = prose(20, "advert"), prose(20, "quotation")
-    articles = [[prose(40, n), *[quotation] * (n < 5), prose(2, -n)] for n in range(600)]
+    articles = [[f"Story {n}", prose(40, n), *[quotation] * (n < 5)] for n in range(600)]
     stamp = prose(15, "stamp")
     rows = [
         (n, f"http://a.example/{n}", unmarked_page(*own, *[advert] * (n > 593), f"{stamp} {n}"))
