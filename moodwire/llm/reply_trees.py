@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.documents import text_or_empty
 from moodwire.llm.ordering import with_running_total
-from moodwire.operators.joins import lookup_join
+from moodwire.operators.joins import MIN_HOT_ROWS, lookup_join
 from moodwire.workspace import materialize
 
 
@@ -27,7 +27,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     parent, role and text counts. A null score is 0, a null role or text is empty, and a null tree
     id is a tree like any other. Other input columns are ignored; an empty table gives no rows.
     """
-    nodes = materialize(_distinct_messages(messages), "messages")
+    nodes = materialize(_distinct_messages(messages), "nodes")
     rooted, jumps = _climb(nodes)
     parents = nodes.select(F.col("above").alias("node")).distinct()
     leaves = rooted.join(parents, "node", "left_anti").select(
@@ -48,7 +48,12 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
             {"node": F.col("above"), "turn": F.col("turn") - 2**level}
         )
         paths = paths.union(materialize(higher.select(paths.columns), "paths"))
-    turns = lookup_join(paths, nodes.select("node", "role", "text"), "node", ["branch"])
+    texts = _distinct_messages(messages, "role", "text").select("node", "role", "text")
+    if branches is not None and branches <= MIN_HOT_ROWS:
+        # No message is on many paths, so the texts can stay where they were made distinct.
+        turns = paths.join(texts, "node")
+    else:
+        turns = lookup_join(paths, materialize(texts, "texts"), "node", ["branch"])
     tree_id = F.col("node.tree").alias("tree_id")
     return turns.select(tree_id, "branch", "branch_score", "turn", "role", "text")
 
@@ -72,14 +77,13 @@ def threads_as_trees(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per `node`, with the node of its parent as `above`."""
+def _distinct_messages(messages: DataFrame, *strings: str) -> DataFrame:
+    """One row per `node`, with its `score`, the node of its parent as `above`, and `strings`."""
     tree = F.col("tree_id").alias("tree")
     content = F.struct(
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
         F.struct(tree, F.col("parent_id").alias("id")).alias("above"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
+        *(text_or_empty(name).alias(name) for name in strings),
     )
     node = F.struct(tree, F.col("message_id").alias("id")).alias("node")
     named = messages.where(F.col("message_id").isNotNull()).select(node, content.alias("content"))
