@@ -12,6 +12,7 @@ Reader comments, an advert shown once and the menu of a host's only page repeat
 unique runs are last checked against what the page's own markup says of them.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -37,7 +38,7 @@ _MIN_ARTICLE_SHARE = 0.4
 _MIN_COPIED_SHARE = 0.8
 _SLICED_PAGE = """
     host STRING, slice BIGINT, slices BIGINT, host_pages BIGINT, all_alike BOOLEAN, page BIGINT,
-    page_id BIGINT, url STRING, lines ARRAY<STRING>, layout BINARY"""
+    page_id BIGINT, url STRING, lines BINARY, layout BINARY"""
 _COUNT = "host STRING, slices BIGINT, min_pages BIGINT, window BIGINT, pages BIGINT"
 _RESULT = "page_id BIGINT, url STRING, text STRING, n_blocks BIGINT, n_repeated_blocks BIGINT"
 _LAYOUT = np.dtype(
@@ -120,10 +121,11 @@ def _sliced_pages(pages: DataFrame, pages_per_slice: int) -> DataFrame:
         "url",
         text_or_empty("html").alias("html"),
     )
-    by_count = F.count("*") / pages_per_slice
-    by_size = F.sum(F.octet_length("html")) / _BYTES_PER_SLICE
+    # Rounded down, because a slice of few pages would have to report nearly every window.
+    by_count = F.floor(F.count("*") / pages_per_slice)
+    by_size = 1 + F.floor(F.sum(F.octet_length("html")) / _BYTES_PER_SLICE)
     hosts = hosted.groupBy("host").agg(
-        F.ceil(F.greatest(by_count, by_size)).alias("slices"),
+        F.greatest(by_count, by_size).alias("slices"),
         F.count_distinct("page").alias("host_pages"),
         (F.min(F.xxhash64("html")) == F.max(F.xxhash64("html"))).alias("all_alike"),
     )
@@ -134,10 +136,14 @@ def _sliced_pages(pages: DataFrame, pages_per_slice: int) -> DataFrame:
 
 
 def _parse(html: str, *carried) -> Iterator[tuple]:
-    """A line of tokens per block, the first being its tag, and the blocks' packed layout."""
+    """A line of tokens per block, the first being its tag, and the blocks' packed layout.
+
+    The lines are read three times over the network, so they travel deflated.
+    """
     blocks = read_blocks(html)
     layout = np.array([(b.tag == "h1", b.tag == "p", *b[2:]) for b in blocks], _LAYOUT)
-    yield *carried, [f"<{block.tag}> {block.text}" for block in blocks], layout.tobytes()
+    lines = "\n".join(f"<{block.tag}> {block.text}" for block in blocks)
+    yield *carried, zlib.compress(lines.encode(), level=1), layout.tobytes()
 
 
 class _Slice:
@@ -149,7 +155,9 @@ class _Slice:
         self._all_alike = len(pages) > 0 and pages["all_alike"][0].as_py()
         self._min_pages = rules.min_pages(self._host_pages)
         self._distinct, numbers = np.unique(pages["page"].to_numpy(), return_inverse=True)
-        self._streams = PageStreams(pages["lines"].combine_chunks(), numbers, rules.min_tokens)
+        self._lines = [zlib.decompress(page).splitlines() for page in pages["lines"].to_pylist()]
+        lines = pa.array(self._lines, pa.list_(pa.binary()))
+        self._streams = PageStreams(lines, numbers, rules.min_tokens)
 
     def report(self) -> pa.Table:
         half_share = self._min_pages * len(self._distinct) // (2 * self._host_pages)
@@ -165,12 +173,11 @@ class _Slice:
         shared_by = _block_support(coverage, self._streams.line_starts, self._rules.min_tokens)
         sizes = np.diff(self._streams.line_starts)
         texts, n_blocks, n_repeated, end = [], [], [], 0
-        for lines, packed in zip(self._pages["lines"], self._pages["layout"].to_pylist()):
+        for lines, packed in zip(self._lines, self._pages["layout"].to_pylist()):
             layout = np.frombuffer(packed, _LAYOUT)
             start, end = end, end + len(layout)
             repeated, kept = self._judge_page(layout, sizes[start:end], shared_by[start:end])
-            chosen = compress(lines.as_py(), kept)
-            texts.append("\n".join(line.partition(" ")[2] for line in chosen))
+            texts.append(b"\n".join(line.partition(b" ")[2] for line in compress(lines, kept)))
             n_blocks.append(len(layout))
             n_repeated.append(np.count_nonzero(repeated))
         return (
