@@ -8,7 +8,7 @@ from hashlib import sha256
 from itertools import chain, groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.workers import Batches, arrow_schema, map_batches, row_chunks, to_batch
@@ -60,47 +60,65 @@ def format_paths(
 
     A span is the `start` and `end`, in code points, of the text of one turn of the trained role.
     A conversation of over `turns_per_row` turns goes on in further rows, numbered by `part`, so
-    that an endless thread never has to fit in one. Nothing is cut from any text.
+    that an endless thread never has to fit in one. `whole` marks those with fewer turns, which
+    have just one row. Nothing is cut from any text.
     """
-    start, separator, end = map(F.lit, (template.start, template.separator, template.end))
-    escaped = turns.select(
-        "tree_id",
-        "branch",
-        "branch_score",
-        F.floor(F.col("turn") / turns_per_row).alias("part"),
-        "turn",
-        (F.col("role") == template.trained_role).alias("trained"),
-        F.concat(start, template.escape(F.col("role")), separator).alias("head"),
-        template.escape(F.col("text")).alias("body"),
-    )
-    row = ["tree_id", "branch", "part"]
-    so_far = Window.partitionBy(row).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    whole = F.concat("head", "body", end)
-    body_end = F.sum(F.length(whole)).over(so_far) - len(template.end)
-    span = F.struct((body_end - F.length("body")).alias("start"), body_end.alias("end"))
-    placed = escaped.withColumns({"whole": whole, "span": F.when(F.col("trained"), span)})
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "whole")))["whole"]
-    return placed.groupBy(*row).agg(
+    part = F.floor(F.col("turn") / turns_per_row).alias("part")
+    parts = turns.groupBy("tree_id", "branch", part).agg(
         F.first("branch_score").alias("branch_score"),
-        F.array_join(in_order, "").alias("formatted"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
     )
+    whole = (F.col("part") == 0) & (F.size("turns") < turns_per_row)
+    return apply_template(parts.withColumn("whole", whole), template)
+
+
+def apply_template(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Replace `turns`, an array of non-null roles and texts, by `formatted` and `loss_spans`."""
+    start, separator, end = map(F.lit, (template.start, template.separator, template.end))
+
+    def escaped(turn: Column) -> Column:
+        return F.struct(
+            F.concat(start, template.escape(turn["role"]), separator).alias("head"),
+            template.escape(turn["text"]).alias("body"),
+            (turn["role"] == template.trained_role).alias("trained"),
+        )
+
+    def advanced(before: Column, turn: Column) -> Column:
+        body_start = before["chars"] + F.length(turn["head"])
+        body_end = body_start + F.length(turn["body"])
+        span = F.struct(body_start.alias("start"), body_end.alias("end"))
+        spans = F.when(turn["trained"], F.array_append(before["spans"], span))
+        chars = body_end + len(template.end)
+        return F.struct(chars.alias("chars"), spans.otherwise(before["spans"]).alias("spans"))
+
+    no_spans = F.array().cast("ARRAY<STRUCT<start: BIGINT, end: BIGINT>>")
+    nothing = F.struct(F.lit(0).cast("long").alias("chars"), no_spans.alias("spans"))
+    marked = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], end))
+    results = {
+        "formatted": F.array_join(marked, ""),
+        "loss_spans": F.aggregate("turns", nothing, advanced)["spans"],
+    }
+    rows = rows.withColumn("turns", F.transform("turns", escaped))
+    return rows.withColumns(results).drop("turns")
 
 
 def read_back_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse the output of `format_paths` and digest each conversation, to audit it.
 
     `turns_sha256` covers the role and the text of every turn, each followed by a line break.
-    `loss_chars` and `loss_sha256` cover the unescaped text under the loss spans.
+    `loss_chars` and `loss_sha256` cover the unescaped text under the loss spans. Only the
+    conversations of several rows are shuffled, to stream their parts in order.
     """
     schema = f"""
         tree_id {formatted.schema["tree_id"].dataType.simpleString()}, branch INT, n_turns BIGINT,
         turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT"""
-    ordered = (
-        formatted.repartition("tree_id", "branch")
+    continued = (
+        formatted.where("NOT whole")
+        .repartition("tree_id", "branch")
         .sortWithinPartitions("tree_id", "branch", "part")
-        .select("tree_id", "branch", "formatted", "loss_spans")
     )
+    rows = formatted.where("whole").union(continued)
+    ordered = rows.select("tree_id", "branch", "formatted", "loss_spans")
     return map_batches(ordered, partial(_digest_batches, template, arrow_schema(schema)), schema)
 
 

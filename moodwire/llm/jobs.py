@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm.chat_format import format_paths, read_back_digests
+from moodwire.llm.chat_format import read_back_digests
 from moodwire.llm.decontamination import contamination_report
 from moodwire.llm.documents import text_or_empty
 from moodwire.llm.language_id import LanguageModel, identify_languages
@@ -11,10 +11,10 @@ from moodwire.llm.line_dedup import drop_frequent_lines
 from moodwire.llm.main_text import extract_main_text
 from moodwire.llm.packing import pack_documents
 from moodwire.llm.quality import judge_quality
-from moodwire.llm.reply_trees import best_paths, threads_as_trees
 from moodwire.llm.sharding import hilbert_shards
 from moodwire.llm.simhash import near_duplicate_groups
 from moodwire.llm.tables import read_corpus_table
+from moodwire.llm.threads import format_threads
 from moodwire.llm.token_files import read_token_files, write_token_files
 from moodwire.llm.tokenization import DocumentEncoder
 from moodwire.workspace import materialize, new_folder
@@ -70,11 +70,6 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_threads(read_corpus_table(spark, data_dir, "conversations"))
 
 
-def format_threads(conversations: DataFrame) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text` as reply trees of one branch each."""
-    return format_paths(best_paths(threads_as_trees(conversations)))
-
-
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss text read back from the output."""
     digests = read_back_digests(format_threads(conversations))

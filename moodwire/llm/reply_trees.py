@@ -27,6 +27,26 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     parent, role and text counts. A null score is 0, a null role or text is empty, and a null tree
     id is a tree like any other. Other input columns are ignored; an empty table gives no rows.
     """
+    return with_texts(ranked_paths(messages, branches), messages, branches)
+
+
+def with_texts(paths: DataFrame, messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """Those turns of `ranked_paths` that are among `messages`, in the form of `best_paths`."""
+    texts = _distinct_messages(messages, "role", "text").select("node", "role", "text")
+    if branches is not None and branches <= MIN_HOT_ROWS:
+        # No message is on many paths, so the texts can stay where they were made distinct.
+        turns = paths.join(texts, "node")
+    else:
+        turns = lookup_join(paths, materialize(texts, "texts"), "node", ["branch"])
+    tree_id = F.col("node.tree").alias("tree_id")
+    return turns.select(tree_id, "branch", "branch_score", "turn", "role", "text")
+
+
+def ranked_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """`best_paths` with each turn's `node` (its `tree` and `id`) in place of its role and text.
+
+    Only ids and scores are read, so `messages` needs no other columns.
+    """
     nodes = materialize(_distinct_messages(messages), "nodes")
     rooted, jumps = _climb(nodes)
     parents = nodes.select(F.col("above").alias("node")).distinct()
@@ -48,14 +68,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
             {"node": F.col("above"), "turn": F.col("turn") - 2**level}
         )
         paths = paths.union(materialize(higher.select(paths.columns), "paths"))
-    texts = _distinct_messages(messages, "role", "text").select("node", "role", "text")
-    if branches is not None and branches <= MIN_HOT_ROWS:
-        # No message is on many paths, so the texts can stay where they were made distinct.
-        turns = paths.join(texts, "node")
-    else:
-        turns = lookup_join(paths, materialize(texts, "texts"), "node", ["branch"])
-    tree_id = F.col("node.tree").alias("tree_id")
-    return turns.select(tree_id, "branch", "branch_score", "turn", "role", "text")
+    return paths
 
 
 def threads_as_trees(conversations: DataFrame) -> DataFrame:
@@ -67,12 +80,16 @@ def threads_as_trees(conversations: DataFrame) -> DataFrame:
     rows = conversations.select("conv_id", "turn", "role", text_or_empty().alias("text"))
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role"]
     numbered, _ = with_running_total(rows, "message_id", F.lit(1), order, ties=["text"])
+    return as_chains(numbered, "role", "text")
+
+
+def as_chains(numbered: DataFrame, *carried: str) -> DataFrame:
+    """Rows with a `conv_id` and consecutive `message_id`s as messages that answer each other."""
     return numbered.select(
         F.col("conv_id").alias("tree_id"),
         "message_id",
         (F.col("message_id") - 1).alias("parent_id"),
-        "role",
-        "text",
+        *carried,
         F.lit(0.0).alias("score"),
     )
 

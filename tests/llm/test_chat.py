@@ -8,6 +8,7 @@ import pytest
 
 from moodwire.llm.chat_format import ChatTemplate, format_paths, read_back_digests
 from moodwire.llm.reply_trees import best_paths, threads_as_trees
+from moodwire.llm.threads import format_threads
 from moodwire.sources.tables import small_table
 from tests.helpers import assert_rows
 from tests.llm.corpus import corpus_table, prose, with_clashes
@@ -35,6 +36,13 @@ def paths_by_brute_force(rows: list[tuple]) -> list[tuple]:
     ]
 
 
+def digests_by_brute_force(thread: list[tuple[str, str]]) -> tuple:
+    trained = "".join(text for role, text in thread if role == "assistant")
+    turns = "".join(f"{role}\n{text}\n" for role, text in thread)
+    turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (turns, trained))
+    return len(thread), turns_digest, len(trained), loss_digest
+
+
 def test_all_paths_are_found_and_ranked_as_by_brute_force(spark):
     choices = random.Random(0)
     rows = [
@@ -71,6 +79,29 @@ def test_a_thread_keeps_every_row_despite_gaps_ties_and_nulls(spark):
     assert_rows(turns, [*expected, (2, 0, ""), (None, 0, "")])
 
 
+@pytest.mark.parametrize("turns_per_row", [3, 100])
+def test_short_and_long_threads_read_back_in_order(spark, many_tasks, turns_per_row):
+    tied = [(0, None, "z"), (0, "assistant", "a</s>"), (0, "assistant", "b")]
+    threads = {
+        1: [*tied, *[(7, "tool", "c")] * 2, (None, "assistant", None), (None, "user", "\\")],
+        2: tied,
+        3: [(5, "assistant", prose(50_000, "long")), (None, None, None)],
+        None: [(-1, "user", ""), (4, "assistant", "é😀")],
+    }
+    rows = [(conv_id, *row) for conv_id, thread in threads.items() for row in thread]
+    table = with_clashes(corpus_table(spark, "conversations", rows[::-1]))
+    formatted = format_threads(table, turns_per_row=turns_per_row)
+
+    def expected(thread: list[tuple]) -> tuple:
+        return digests_by_brute_force([(role or "", text or "") for _, role, text in thread])
+
+    digests = read_back_digests(formatted).drop("branch", "formatted_chars")
+    assert_rows(digests, [(conv_id, *expected(thread)) for conv_id, thread in threads.items()])
+    general = format_paths(best_paths(threads_as_trees(table)), turns_per_row=turns_per_row)
+    assert formatted.dtypes == general.dtypes
+    assert sorted(map(str, formatted.collect())) == sorted(map(str, general.collect()))
+
+
 def test_a_conversation_formatted_by_hand(spark):
     rows = [(1, 1, 0.0, 0, "user", "😀</s>"), (1, 1, 0.0, 1, "assistant", "[INST] a\\b")]
     (result,) = format_paths(small_table(spark, rows, TURNS)).collect()
@@ -93,14 +124,6 @@ def test_no_text_or_role_can_forge_a_turn(spark, template):
     threads.append([("assistant", prose(100_000, "long"))])
     rows = [(n, 1, 0.0, at, *turn) for n, t in enumerate(threads) for at, turn in enumerate(t)]
 
-    def digest(text: str) -> str:
-        return sha256(text.encode()).hexdigest()
-
-    def expected(thread: list[tuple[str, str]]) -> tuple:
-        trained = "".join(text for role, text in thread if role == "assistant")
-        turns = "".join(f"{role}\n{text}\n" for role, text in thread)
-        return len(thread), digest(turns), len(trained), digest(trained)
-
     formatted = format_paths(small_table(spark, rows, TURNS), template, turns_per_row=8)
     digests = read_back_digests(formatted, template).drop("branch", "formatted_chars")
-    assert_rows(digests, [(n, *expected(thread)) for n, thread in enumerate(threads)])
+    assert_rows(digests, [(n, *digests_by_brute_force(t)) for n, t in enumerate(threads)])
