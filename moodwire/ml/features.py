@@ -8,6 +8,7 @@ numbers, however many examples there are.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StringIndexer, Tokenizer
 from pyspark.ml.linalg import SparseVector
@@ -137,31 +138,25 @@ def term_statistics(examples: DataFrame) -> TermStatistics:
 
 
 def fold_statistics(examples: DataFrame, folds: int) -> list[TermStatistics]:
-    """Count the terms of each ``fold`` in one aggregate, of a row per fold, class and bucket."""
-    entries = examples.select(
-        "fold",
-        F.col("label").cast("int"),
-        F.posexplode_outer(vector_entries("tf")).alias("place", "entry"),
-    )
-    counts = (
-        entries.groupBy("fold", "label", F.zeroifnull("entry.bucket").alias("bucket"))
-        .agg(
-            # An example is counted at its first entry, which is a null one if it has no tokens.
-            F.count_if(F.zeroifnull("place") == 0).alias("examples"),
-            F.count("place").alias("doc_freq"),
-            F.sum(F.zeroifnull("entry.value")).alias("tokens"),
-        )
-        .toArrow()
-        .to_pandas()
-    )
-
-    def dense(name: str) -> np.ndarray:
-        cells = np.zeros((folds, 2, NUM_BUCKETS), dtype=np.int64)
-        cells[counts["fold"], counts["label"], counts["bucket"]] = counts[name]
-        return cells
-
-    per_fold = zip(dense("examples").sum(axis=2), dense("doc_freq").sum(axis=1), dense("tokens"))
-    return [TermStatistics(*arrays) for arrays in per_fold]
+    """Count the terms of each ``fold`` in one aggregate, of a row per bucket."""
+    # Every example gets one token in a bucket past the last, whose counts are the class sizes.
+    marker = F.struct(F.lit(NUM_BUCKETS).alias("bucket"), F.lit(1.0).alias("value"))
+    marked = F.array_append(F.coalesce(vector_entries("tf"), F.array()), marker)
+    entries = examples.select("fold", F.col("label").cast("int"), F.inline(marked))
+
+    def measures(fold: int) -> list[Column]:
+        inside, count = F.col("fold") == fold, F.col("value").cast("bigint")
+        classes = [F.when(inside & (F.col("label") == label), count) for label in (0, 1)]
+        return [F.count_if(inside), *(F.zeroifnull(F.sum(counts)) for counts in classes)]
+
+    # Most counts have one digit, so they are collected as text: two bytes each instead of eight.
+    line = F.concat_ws(" ", *(measure for fold in range(folds) for measure in measures(fold)))
+    buckets, lines = entries.groupBy("bucket").agg(line.alias("counts")).toArrow().columns
+    numbers = pc.list_flatten(pc.split_pattern(lines, " ")).cast("int64").to_numpy()
+
+    cells = np.zeros((folds, 3, NUM_BUCKETS + 1), dtype=np.int64)
+    cells[:, :, buckets.to_numpy()] = numbers.reshape(-1, folds, 3).transpose(1, 2, 0)
+    return [TermStatistics(fold[1:, -1], fold[0, :-1], fold[1:, :-1]) for fold in cells]
 
 
 def feature_pipeline(classifier: Estimator | None = None) -> Pipeline:

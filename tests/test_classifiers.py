@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from moodwire.ml import search
 from moodwire.ml.batches import TermBatch
-from moodwire.ml.features import TrainingSet, as_examples, feature_pipeline, term_statistics
+from moodwire.ml.features import (
+    NUM_BUCKETS,
+    TrainingSet,
+    as_examples,
+    feature_pipeline,
+    fold_statistics,
+    term_statistics,
+)
 from moodwire.ml.forest import RandomForest
 from moodwire.ml.logistic import LogisticRegression
 from moodwire.ml.naive_bayes import NaiveBayes
@@ -183,3 +190,37 @@ def test_cross_validation_never_shows_a_model_the_fold_it_is_scored_on(training)
 
     assert_rows(held_out_draws, training.examples.select("draw"))
     assert_rows(result.leaderboard, [(1, "NaiveBayes[1.0]", sum(areas) / 3, True, True)])
+
+
+def test_the_counts_of_all_folds_are_collected_in_a_few_bytes_per_bucket(spark, monkeypatch):
+    # Made-up posts, in which every word occurs in every fold and class.
+    texts = [" ".join(f"w{n // 2}" for n in range(at, at + 99)) for at in range(0, 9000, 50)]
+    posts = [(text, target, fold) for text in texts for target in (0, 4) for fold in range(3)]
+    posts += [("", 4, 0), (" ", 0, 1), ("often " * 70_000, 4, 2)]
+    examples = as_examples(spark.createDataFrame(posts, "text STRING, target INT, fold INT"))
+    to_arrow, collected = type(examples).toArrow, []
+
+    def watched(df):
+        collected.append(to_arrow(df))
+        return collected[-1]
+
+    monkeypatch.setattr(type(examples), "toArrow", watched)
+    statistics = fold_statistics(examples, 3)
+
+    sizes, doc_freq = np.zeros((3, 2)), np.zeros((3, NUM_BUCKETS))
+    term_counts = np.zeros((3, 2, NUM_BUCKETS))
+    for fold, label, tf in examples.select("fold", F.col("label").cast("int"), "tf").collect():
+        sizes[fold, label] += 1
+        doc_freq[fold, tf.indices] += 1
+        term_counts[fold, label, tf.indices] += tf.values
+    assert np.array_equal([fold.class_sizes for fold in statistics], sizes)
+    assert np.array_equal([fold.doc_freq for fold in statistics], doc_freq)
+    assert np.array_equal([fold.term_counts for fold in statistics], term_counts)
+    assert 0 < sum(table.nbytes for table in collected) < 32 * doc_freq.any(axis=0).sum()
+
+
+def test_no_examples_give_zero_counts(training):
+    statistics = term_statistics(training.examples.where("label > 1"))
+    assert statistics.class_sizes.tolist() == [0, 0]
+    assert np.array_equal(statistics.doc_freq, np.zeros(NUM_BUCKETS))
+    assert np.array_equal(statistics.term_counts, np.zeros((2, NUM_BUCKETS)))
