@@ -3,20 +3,17 @@
 import json
 import os
 import re
-from array import array
-from collections.abc import Collection
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import sha256
-from itertools import compress, repeat
-from operator import is_
 from pathlib import Path
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -41,7 +38,7 @@ _WORD_PRE_TOKENIZERS = [
 ]
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"(?m)^[{_PLAIN_LETTERS}]++[{_PLAIN_MARKS}]?\n")
+_PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]++[{_PLAIN_MARKS}]?")
 
 
 @dataclass(frozen=True)
@@ -80,7 +77,11 @@ class _TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, text: bytes) -> bytes:
-        return _ids(self._tokenizer, text.decode()).astype(self._id_type).tobytes()
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return self._pack(encoded.ids)
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._id_type.char}", *ids)
 
 
 class _WordEncoder(_TextEncoder):
@@ -88,63 +89,53 @@ class _WordEncoder(_TextEncoder):
 
     Over nine words in ten have been seen lately, and their ids are remembered. Most others are
     plain: Latin-1 letters and perhaps one punctuation mark. The tokenizer's first steps change
-    those letter by letter, so a table does their work and only the model has to run.
+    those letter by letter, so a table does their work and only the model has to run, once for
+    all the ways in which a word is capitalized and punctuated.
     """
 
     def __init__(self, definition: str, id_type: np.dtype):
         super().__init__(definition, id_type)
-        tokenizer = self._tokenizer
-        # A line break, or among plain words a digit, marks where the ids of each word end.
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        spellings = {"\n": " 0 "} | {mark: f" {mark}" for mark in _PLAIN_MARKS}
+        tokenizer, spellings = self._tokenizer, {}
         for letter in _PLAIN_LETTERS:
             normalized = tokenizer.normalizer.normalize_str(letter)
             ((spellings[letter], _),) = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
         self._spellings = str.maketrans(spellings)
-        self._model = Tokenizer(tokenizer.model)
-        self._model.pre_tokenizer = WhitespaceSplit()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._model = tokenizer.model
+        self._known = _KnownWords(self._encode_new_word)
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        starts = range(0, len(words), _WORDS_AT_A_TIME)
-        return b"".join(self._encode_words(words[at : at + _WORDS_AT_A_TIME]) for at in starts)
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        encoded = list(map(self._known.get, words))
-        if gaps := list(compress(range(len(words)), map(is_, encoded, repeat(None)))):
-            self._learn({words[gap] for gap in gaps})
-            for gap in gaps:
-                encoded[gap] = self._known[words[gap]]
-        return b"".join(encoded)
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self._known) > _MAX_CACHED_WORDS or self._known_bytes > _MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if plain := "".join(_PLAIN_WORD.findall(_as_lines(words))):
-            plain_words = plain.encode().split()
-            self._remember(plain_words, _ids(self._model, plain.translate(self._spellings)))
-            words = words.difference(plain_words)
-        if words:
-            self._remember(words, _ids(self._tokenizer, _as_lines(words)))
-
-    def _remember(self, words: Collection[bytes], ids: np.ndarray) -> None:
-        """Store the ids of each word. In `ids`, the same mark follows those of every word."""
-        packed, width = ids.astype(self._id_type).tobytes(), self._id_type.itemsize
-        ends = ((ids == ids[-1]).nonzero()[0] * width).tolist()
-        pieces = [packed[before + width : end] for before, end in zip([-width, *ends], ends)]
-        self._known.update(zip(words, pieces, strict=True))
-        self._known_bytes += len(packed)
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-    return np.frombuffer(array("I", encoded.ids), np.uintc)
-
-
-def _as_lines(words: Collection[bytes]) -> str:
-    return b"\n".join(words).decode() + "\n"
+        words, ids_of = text.split(), self._known.__getitem__
+        runs = (words[at : at + _WORDS_AT_A_TIME] for at in range(0, len(words), _WORDS_AT_A_TIME))
+        return b"".join(b"".join(map(ids_of, run)) for run in runs)
+
+    def _encode_new_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        # Small ASCII letters are already spelled as the model expects them.
+        if not (word.isalpha() and word.islower()):
+            if not _PLAIN_WORD.fullmatch(text):
+                return super().encode(word)
+            if text[-1] in _PLAIN_MARKS:
+                return self._known[word[:-1]] + self._known[word[-1:]]
+            if text != text.lower():
+                return self._known[text.lower().encode()]
+            text = text.translate(self._spellings)
+        return self._pack([token.id for token in self._model.tokenize(text)])
+
+
+class _KnownWords(dict):
+    """The ids of words, encoded when first asked for. All are forgotten once there are too many."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self._encode, self._bytes = encode, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > _MAX_CACHED_WORDS or self._bytes > _MAX_CACHED_BYTES:
+            self.clear()
+            self._bytes = 0
+        ids = self[word] = self._encode(word)
+        self._bytes += len(ids)
+        return ids
 
 
 @lru_cache(maxsize=1)

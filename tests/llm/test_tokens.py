@@ -1,6 +1,7 @@
 from collections import defaultdict
 from itertools import accumulate
 from math import ceil
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -33,6 +34,15 @@ def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives(encoder, plain_i
     assert encoder.encode(text.encode()).tolist() == plain_ids(text)
 
 
+def test_the_model_runs_once_for_all_spellings_of_a_plain_word(encoder, plain_ids):
+    words = tokenization._WordEncoder(encoder.definition.value, encoder.id_type)
+    words._model = Mock(wraps=words._model)
+    for text in ["Harbour,", "harbour", "HARBOUR!", "harbour.", "Été?", "été", "ÉTÉ", "été:"]:
+        ids = np.frombuffer(words.encode(text.encode()), encoder.id_type)
+        assert ids.tolist() == plain_ids(text)[:-1]
+    assert len(words._model.method_calls) == 2
+
+
 def test_forgetting_words_changes_no_id(encoder, plain_ids, monkeypatch):
     assert tokenization.encodes_words_alone(encoder.definition.value)
     monkeypatch.setattr(tokenization, "_MAX_CACHED_WORDS", 50)
