@@ -21,6 +21,7 @@ from moodwire.llm.workers import flat_map_rows
 
 PIECES_PER_POOL = 4096
 
+_PIECES_AT_A_TIME = 128
 _PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _PIECE_ORDER = [
     ("length", "descending"),
@@ -83,16 +84,19 @@ def pack_documents(
             part = ids[start : start + size]
             yield doc_id, piece, start, len(part), part.tobytes()
 
-    def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by(_PIECE_ORDER)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.Table.from_batches(batches).sort_by(_PIECE_ORDER)
         sequences, offsets = vector_best_fit(pool["length"].to_numpy(), rules)
-        narrow = (np.frombuffer(ids, encoder.id_type) for ids in pool["ids"].to_pylist())
-        return (
-            pool.drop_columns(["ids", "pool"])
-            .append_column("ids", pa.array([ids.astype(WIDE_ID).tobytes() for ids in narrow]))
+        placed = (
+            pool.drop_columns("pool")
             .append_column("sequence_id", pa.array(pool["pool"].to_numpy() << 32 | sequences))
             .append_column("offset", pa.array(offsets))
         )
+        # Widening copies the ids several times, so it is done for a few pieces at a time.
+        for batch in placed.to_batches(_PIECES_AT_A_TIME):
+            narrow = (np.frombuffer(ids, encoder.id_type) for ids in batch["ids"].to_pylist())
+            wide = pa.array([ids.astype(WIDE_ID).tobytes() for ids in narrow], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", wide)
 
     pool = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(ceil(most_pieces / pieces_per_pool)))
     pools = flat_map_rows(texts, cut, _PIECE).withColumn("pool", pool).groupBy("pool")

@@ -20,7 +20,8 @@ END_ID = 1
 # Ids leave the operators as binary values of this type.
 WIDE_ID = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 1_000_000
+# About 100 MB in every worker process. With fewer words, encoding gets markedly slower.
+_MAX_CACHED_WORDS = 690_000
 _MAX_CACHED_BYTES = 32 * 2**20
 _WORDS_AT_A_TIME = 20_000
 
@@ -123,7 +124,10 @@ class _WordEncoder(_TextEncoder):
 
 
 class _KnownWords(dict):
-    """The ids of words, encoded when first asked for. All are forgotten once there are too many."""
+    """The ids of words, encoded when first asked for.
+
+    Once there are too many, the later half is forgotten. Common words turn up early, so they stay.
+    """
 
     def __init__(self, encode: Callable[[bytes], bytes]):
         super().__init__()
@@ -131,12 +135,16 @@ class _KnownWords(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > _MAX_CACHED_WORDS or self._bytes > _MAX_CACHED_BYTES:
-            self.clear()
-            self._bytes = 0
+            self._forget_later_half()
         ids = self[word] = self._encode(word)
-        self._bytes += len(ids)
+        self._bytes += len(word) + len(ids)
         return ids
 
+    def _forget_later_half(self) -> None:
+        while 2 * len(self) > _MAX_CACHED_WORDS or 2 * self._bytes > _MAX_CACHED_BYTES:
+            word, ids = self.popitem()
+            self._bytes -= len(word) + len(ids)
+
 
 @lru_cache(maxsize=1)
 def _worker_encoder(encoder: DocumentEncoder) -> _TextEncoder:

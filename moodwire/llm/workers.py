@@ -14,7 +14,10 @@ from moodwire.workspace import new_folder, qualified_path, write_new_file
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ARCHIVE_NAME = "moodwire-sources.zip"
+_BATCH_BYTES = 2 * 2**20
 _ROWS_AT_A_TIME = 256
 
 
@@ -34,8 +37,16 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
-    """`mapInArrow` for a function of this package."""
-    ship_package(df.sparkSession)
+    """`mapInArrow` for a function of this package.
+
+    Spark's usual batch of 10,000 rows is tens of megabytes of documents, and a task holds it
+    several times over outside the heap. So a session without a byte limit of its own gets a small
+    one. It stays set, because Spark reads it only when the result is computed.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
     return df.mapInArrow(lambda batches: function(batches), schema)
 
 

@@ -4,9 +4,11 @@ from math import ceil
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 from moodwire.llm import tokenization
@@ -50,6 +52,24 @@ def test_forgetting_words_changes_no_id(encoder, plain_ids, monkeypatch):
         assert encoder.encode(text.encode()).tolist() == plain_ids(text)
 
 
+def test_long_words_count_towards_the_bytes_that_are_remembered(monkeypatch):
+    monkeypatch.setattr(tokenization, "_MAX_CACHED_BYTES", 10_000)
+    known = tokenization._KnownWords(lambda word: word[-2:])
+    for word in (b"%01000d" % number for number in range(100)):
+        assert known[word] == word[-2:]
+        assert sum(map(len, known)) <= 10_000 + len(word)
+
+
+def test_a_common_word_is_encoded_once_among_many_rare_ones(monkeypatch):
+    monkeypatch.setattr(tokenization, "_MAX_CACHED_WORDS", 50)
+    encode = Mock(side_effect=bytes.upper)
+    known = tokenization._KnownWords(encode)
+    for number in range(500):
+        assert (known[b"the"], known[b"rare%d" % number]) == (b"THE", b"RARE%d" % number)
+        assert len(known) <= 51
+    assert encode.call_count == 501
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark, tokenizer_dir):
     path, text = str(tokenizer_dir / "byte_bpe_50k.json"), "Two  words\n"
     wide = DocumentEncoder.load(spark, path, end_id=70_000)
@@ -106,6 +126,20 @@ def test_every_id_is_packed_once_whatever_the_layout(spark, encoder, plain_ids):
     assert {row.sequence_id: unpacked(row.ids) for row in again.collect()} == sequences
 
 
+def test_a_pool_of_full_pieces_leaves_its_task_in_small_batches(spark, encoder, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda pools, function, schema: function)
+    pack = pack_documents(documents(spark, [(1, "word")]), encoder)
+    ids = np.arange(4096, dtype=encoder.id_type)
+    piece = {"piece": 0, "start": 0, "length": len(ids), "ids": ids.tobytes(), "pool": 0}
+    pool = pa.Table.from_pylist([{"doc_id": number, **piece} for number in range(1000)])
+
+    batches = list(pack(reversed(pool.to_batches(300))))
+    assert max(batch.nbytes for batch in batches) < 3 * 2**20
+    packed = pa.Table.from_batches(batches).to_pydict()
+    assert packed["doc_id"] == packed["sequence_id"] == list(range(1000))
+    assert set(packed["ids"]) == {ids.astype("<u4").tobytes()}
+
+
 def test_token_files_read_back_in_order_of_ids(spark, many_tasks, encoder, plain_ids, tmp_path):
     rows = ODD_TEXTS + [(1000 - n, prose(n, n)) for n in range(100)]
     # What a task leaves behind that dies while it writes.
